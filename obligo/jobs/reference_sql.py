@@ -1,0 +1,236 @@
+"""Reference SQL (DuckDB dialect) stating what the jobs return.
+
+Each constant is a self-contained query over the source tables registered as
+views under their own names.  The test suite runs them in DuckDB and compares
+the results with the Spark jobs of the same name.  Shared pieces are
+composed from the fragments at the top.
+"""
+
+# -- fragments -------------------------------------------------------------
+
+KEY = "nit_enmascarado, num_oblig_enmascarado"
+
+
+def _nan_null(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+def _present(c: str, double: bool = True) -> str:
+    return f"({c} IS NOT NULL AND NOT isnan({c}))" if double else f"{c} IS NOT NULL"
+
+
+REQUIRED_VALUES = f"""
+SELECT src_seq, nit_enmascarado, num_oblig_orig_enmascarado, num_oblig_enmascarado,
+       fecha_var_rpta_alt, var_rpta_alt, producto, banca, segmento, rpc, cant_alter_posibles,
+       vlr_obligacion, pago_cuota, valor_cuota_mes, porc_pago_mes, cant_acuerdo, cant_gestiones
+FROM labelled_months
+WHERE {_present('vlr_obligacion')} AND {_present('pago_cuota')}
+  AND {_present('valor_cuota_mes')} AND rpc IS NOT NULL
+"""
+
+CLEAN_LABELLED = f"""
+SELECT src_seq, nit_enmascarado, num_oblig_orig_enmascarado, num_oblig_enmascarado,
+       fecha_var_rpta_alt, var_rpta_alt,
+       CASE WHEN upper(producto) = 'TARJETAS DE CREDITO' THEN 'TARJETA DE CREDITO'
+            ELSE upper(producto) END AS producto,
+       upper(banca) AS banca, upper(segmento) AS segmento, rpc, cant_alter_posibles,
+       vlr_obligacion, pago_cuota, valor_cuota_mes,
+       CASE WHEN porc_pago_mes IS NULL OR isnan(porc_pago_mes) THEN 0.0 ELSE porc_pago_mes END
+         AS porc_pago_mes,
+       coalesce(cant_acuerdo, 0) AS cant_acuerdo, coalesce(cant_gestiones, 0) AS cant_gestiones
+FROM ({REQUIRED_VALUES})
+"""
+
+ACTIVE_PAYMENTS = """
+SELECT * FROM payment_months
+WHERE NOT (valor_cuota_mes IS NOT DISTINCT FROM 0 AND pago_total IS NOT DISTINCT FROM 0)
+"""
+
+DATES_PER_OBLIGATION = f"""
+SELECT {KEY}, list_sort(list(DISTINCT fecha_corte)) AS fechas,
+       CAST(count(DISTINCT fecha_corte) AS INTEGER) AS n_fechas
+FROM ({ACTIVE_PAYMENTS}) GROUP BY {KEY}
+"""
+
+
+def _month(c: str) -> str:
+    return f"(({c} // 10000) * 12 + ({c} // 100) % 100)"
+
+
+MONTH_GAPS = f"""
+SELECT * FROM (
+  SELECT {KEY}, lag(fecha_corte) OVER w AS fecha_prev, fecha_corte AS fecha,
+         CAST({_month('fecha_corte')} - {_month('lag(fecha_corte) OVER w')} AS INTEGER) AS gap_months
+  FROM (SELECT DISTINCT {KEY}, fecha_corte FROM ({ACTIVE_PAYMENTS}))
+  WINDOW w AS (PARTITION BY {KEY} ORDER BY fecha_corte)
+) WHERE fecha_prev IS NOT NULL
+"""
+
+OBLIGATION_CADENCE = f"""
+SELECT d.nit_enmascarado, d.num_oblig_enmascarado, d.fechas, d.n_fechas,
+       CASE WHEN d.n_fechas < 2 THEN NULL
+            WHEN g.lo = g.hi THEN CAST(g.lo AS VARCHAR) ELSE 'Variable' END AS frecuencia_meses
+FROM ({DATES_PER_OBLIGATION}) d
+LEFT JOIN (SELECT {KEY}, min(gap_months) AS lo, max(gap_months) AS hi
+           FROM ({MONTH_GAPS}) GROUP BY {KEY}) g
+  USING (nit_enmascarado, num_oblig_enmascarado)
+"""
+
+CADENCE_COUNTS = f"""
+SELECT frecuencia_meses, count(*) AS n_obligations FROM ({OBLIGATION_CADENCE})
+GROUP BY frecuencia_meses
+"""
+
+MONTHLY_OBLIGATIONS = f"""
+SELECT {KEY} FROM ({OBLIGATION_CADENCE}) WHERE frecuencia_meses = '1'
+"""
+
+MONTHLY_PAYMENTS = f"""
+SELECT src_seq, nit_enmascarado, num_oblig_enmascarado, fecha_corte, valor_cuota_mes,
+       pago_total, porc_pago, ajustes_banco,
+       CASE WHEN upper(producto) = 'TARJETA DE CRÉDITO' THEN 'TARJETA DE CREDITO'
+            ELSE upper(producto) END AS producto,
+       fecha_pago_minima, fecha_pago_maxima, marca_pago, segmento, aplicativo, load_ts
+FROM ({ACTIVE_PAYMENTS})
+WHERE ({KEY}) IN (SELECT ({KEY}) FROM ({MONTHLY_OBLIGATIONS}))
+"""
+
+LATEST_LABEL_PER_OBLIGATION = f"""
+SELECT src_seq, nit_enmascarado, num_oblig_orig_enmascarado, num_oblig_enmascarado, producto,
+       fecha_var_rpta_alt, var_rpta_alt, banca, segmento, rpc, cant_alter_posibles
+FROM ({CLEAN_LABELLED})
+QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY fecha_var_rpta_alt DESC, src_seq) = 1
+"""
+
+LATEST_PAYMENT_PER_OBLIGATION = f"""
+SELECT {KEY}, src_seq, fecha_corte, {_nan_null('valor_cuota_mes')} AS valor_cuota_mes,
+       {_nan_null('pago_total')} AS pago_total, {_nan_null('porc_pago')} AS porc_pago,
+       ajustes_banco
+FROM ({MONTHLY_PAYMENTS})
+QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY fecha_corte DESC, src_seq) = 1
+"""
+
+LATEST_CUSTOMER_SNAPSHOT = f"""
+SELECT nit_enmascarado, src_seq, year, month, ingestion_day, cod_tipo_doc, tipo_cli, ctrl_terc,
+       {_nan_null('edad_cli')} AS edad_cli, nivel_academico, segm, subsegm, nicho, region_of
+FROM customer_loads
+QUALIFY row_number() OVER (PARTITION BY nit_enmascarado
+                           ORDER BY year DESC, month DESC, ingestion_day DESC, src_seq) = 1
+"""
+
+LATEST_SCORE_PER_OBLIGATION = f"""
+SELECT src_seq, {KEY}, fecha_corte, lote, {_nan_null('prob_propension')} AS prob_propension,
+       {_nan_null('prob_alrt_temprana')} AS prob_alrt_temprana,
+       {_nan_null('prob_auto_cura')} AS prob_auto_cura
+FROM model_probabilities
+QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY fecha_corte DESC, src_seq) = 1
+"""
+
+FIRST_SCORE_PER_OBLIGATION = f"""
+SELECT src_seq, {KEY}, fecha_corte, lote, prob_propension, prob_alrt_temprana, prob_auto_cura
+FROM model_probabilities
+QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY src_seq) = 1
+"""
+
+
+def _id(nit: str, orig: str, obl: str) -> str:
+    return f"(CAST({nit} AS VARCHAR) || '#' || CAST({orig} AS VARCHAR) || '#' || CAST({obl} AS VARCHAR))"
+
+
+COMPOSITE_ID = f"""
+SELECT src_seq, {_id('nit_enmascarado', 'num_oblig_orig_enmascarado', 'num_oblig_enmascarado')} AS ID
+FROM scoring_list
+"""
+
+
+def _band(p: str) -> str:
+    return (f"CASE WHEN {p} >= 0 AND {p} <= 0.4 THEN 'Baja' WHEN {p} > 0.4 AND {p} <= 0.7 THEN 'Media' "
+            f"WHEN {p} > 0.7 AND {p} <= 1 THEN 'Alta' END")
+
+
+def _payment_class(p: str) -> str:
+    return f"CASE WHEN {p} = 100 THEN 'IGUAL' WHEN {p} < 100 THEN 'PAGO_MENOS' ELSE 'PAGO_MAS' END"
+
+
+def _age_band(a: str) -> str:
+    return f"CASE WHEN {a} < 18 THEN 'MENOR' WHEN {a} > 40 THEN 'AULTO_MAYOR' ELSE 'ADULTO_JOVEN' END"
+
+
+BANDS = f"""
+SELECT {KEY}, {_band('prob_propension')} AS prob_pago_siguiente_mes,
+       {_band('prob_alrt_temprana')} AS prob_mora_siguiente_mes,
+       {_band('prob_auto_cura')} AS prob_ponerse_al_dia
+FROM ({LATEST_SCORE_PER_OBLIGATION})
+"""
+PROBABILITY_BANDS = BANDS
+
+PAYMENT_CLASS = f"""
+SELECT {KEY}, {_payment_class('porc_pago')} AS marca_pago FROM ({LATEST_PAYMENT_PER_OBLIGATION})
+"""
+
+AGE_BAND = f"""
+SELECT nit_enmascarado, {_age_band('edad_cli')} AS rangos_edades FROM ({LATEST_CUSTOMER_SNAPSHOT})
+"""
+
+TRAINING_FEATURES = f"""
+SELECT p.src_seq AS pay_src_seq,
+       {_id('l.nit_enmascarado', 'l.num_oblig_orig_enmascarado', 'l.num_oblig_enmascarado')} AS ID,
+       l.var_rpta_alt, l.producto, l.banca, l.segmento, l.rpc, l.cant_alter_posibles,
+       p.ajustes_banco, {_payment_class('p.porc_pago')} AS marca_pago,
+       c.cod_tipo_doc, c.tipo_cli, c.ctrl_terc, c.subsegm, c.region_of,
+       {_age_band('c.edad_cli')} AS rangos_edades,
+       b.prob_pago_siguiente_mes, b.prob_mora_siguiente_mes, b.prob_ponerse_al_dia
+FROM ({LATEST_LABEL_PER_OBLIGATION}) l
+JOIN ({MONTHLY_PAYMENTS}) p USING (nit_enmascarado, num_oblig_enmascarado)
+JOIN ({BANDS}) b USING (nit_enmascarado, num_oblig_enmascarado)
+LEFT JOIN ({LATEST_CUSTOMER_SNAPSHOT}) c ON c.nit_enmascarado = l.nit_enmascarado
+"""
+
+SCORING_FEATURES = f"""
+SELECT s.src_seq,
+       {_id('s.nit_enmascarado', 's.num_oblig_orig_enmascarado', 's.num_oblig_enmascarado')} AS ID,
+       l.producto, l.banca, l.segmento, l.rpc, l.cant_alter_posibles,
+       p.ajustes_banco, {_payment_class('p.porc_pago')} AS marca_pago,
+       c.cod_tipo_doc, c.tipo_cli, c.ctrl_terc, c.subsegm, c.region_of,
+       {_age_band('c.edad_cli')} AS rangos_edades,
+       b.prob_pago_siguiente_mes, b.prob_mora_siguiente_mes, b.prob_ponerse_al_dia
+FROM scoring_list s
+LEFT JOIN ({LATEST_LABEL_PER_OBLIGATION}) l
+  ON l.nit_enmascarado = s.nit_enmascarado AND l.num_oblig_enmascarado = s.num_oblig_enmascarado
+LEFT JOIN ({LATEST_PAYMENT_PER_OBLIGATION}) p
+  ON p.nit_enmascarado = s.nit_enmascarado AND p.num_oblig_enmascarado = s.num_oblig_enmascarado
+LEFT JOIN ({BANDS}) b
+  ON b.nit_enmascarado = s.nit_enmascarado AND b.num_oblig_enmascarado = s.num_oblig_enmascarado
+LEFT JOIN ({LATEST_CUSTOMER_SNAPSHOT}) c ON c.nit_enmascarado = s.nit_enmascarado
+"""
+
+TRAINING_ROWS_PER_ID = f"""
+SELECT ID, count(*) AS n_rows, max(var_rpta_alt) AS var_rpta_alt FROM ({TRAINING_FEATURES}) GROUP BY ID
+"""
+
+SCORING_COVERAGE = f"""
+SELECT (l.nit_enmascarado IS NOT NULL) AS has_label, (p.nit_enmascarado IS NOT NULL) AS has_payment,
+       (c.nit_enmascarado IS NOT NULL) AS has_customer, (b.nit_enmascarado IS NOT NULL) AS has_score,
+       count(*) AS n_rows
+FROM scoring_list s
+LEFT JOIN ({LATEST_LABEL_PER_OBLIGATION}) l
+  ON l.nit_enmascarado = s.nit_enmascarado AND l.num_oblig_enmascarado = s.num_oblig_enmascarado
+LEFT JOIN ({LATEST_PAYMENT_PER_OBLIGATION}) p
+  ON p.nit_enmascarado = s.nit_enmascarado AND p.num_oblig_enmascarado = s.num_oblig_enmascarado
+LEFT JOIN ({LATEST_SCORE_PER_OBLIGATION}) b
+  ON b.nit_enmascarado = s.nit_enmascarado AND b.num_oblig_enmascarado = s.num_oblig_enmascarado
+LEFT JOIN ({LATEST_CUSTOMER_SNAPSHOT}) c ON c.nit_enmascarado = s.nit_enmascarado
+GROUP BY ALL
+"""
+
+CANONICAL_PRODUCTS = """
+SELECT 'labelled_months' AS table_name, producto AS producto_raw,
+       CASE WHEN upper(producto) = 'TARJETAS DE CREDITO' THEN 'TARJETA DE CREDITO'
+            ELSE upper(producto) END AS producto, count(*) AS n_rows
+FROM labelled_months WHERE producto IS NOT NULL GROUP BY producto
+UNION ALL
+SELECT 'payment_months', producto,
+       CASE WHEN upper(producto) = 'TARJETA DE CRÉDITO' THEN 'TARJETA DE CREDITO'
+            ELSE upper(producto) END, count(*)
+FROM payment_months WHERE producto IS NOT NULL GROUP BY producto
+"""
