@@ -6,6 +6,8 @@ the results with the Spark jobs of the same name.  Shared pieces are
 composed from the fragments at the top.
 """
 
+from obligo.sources.tables import SCHEMAS
+
 # -- fragments -------------------------------------------------------------
 
 KEY = "nit_enmascarado, num_oblig_enmascarado"
@@ -234,3 +236,230 @@ SELECT 'payment_months', producto,
             ELSE upper(producto) END, count(*)
 FROM payment_months WHERE producto IS NOT NULL GROUP BY producto
 """
+
+# -- exploration reports ----------------------------------------------------
+
+_SOURCES = ["scoring_list", "labelled_months", "payment_months", "customer_loads",
+            "model_probabilities"]
+
+
+def _columns(table: str) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in SCHEMAS[table].fields]
+
+
+TABLE_OVERVIEW = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows, "
+    f"CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS n_columns FROM {t}"
+    for t in _SOURCES)
+
+PAYMENT_PREVIEW = "SELECT * FROM payment_months ORDER BY src_seq LIMIT 5"
+
+
+def _profile(table_label: str, source: str, columns: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table_label}' AS table_name, '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if t == 'double' else ''}) "
+        f"AS n_null, '{t}' AS data_type FROM ({source})"
+        for c, t in columns)
+
+
+_CLEAN_TYPES = dict(_columns("labelled_months"))
+COLUMN_PROFILE = "\nUNION ALL\n".join([
+    _profile("scoring_list", "SELECT * FROM scoring_list", _columns("scoring_list")),
+    _profile("labelled_months", "SELECT * FROM labelled_months", _columns("labelled_months")),
+    _profile("payment_months", "SELECT * FROM payment_months", _columns("payment_months")),
+    _profile("labelled_clean", CLEAN_LABELLED,
+             [(c, _CLEAN_TYPES[c]) for c in [
+                 "src_seq", "nit_enmascarado", "num_oblig_orig_enmascarado",
+                 "num_oblig_enmascarado", "fecha_var_rpta_alt", "var_rpta_alt", "producto",
+                 "banca", "segmento", "rpc", "cant_alter_posibles", "vlr_obligacion",
+                 "pago_cuota", "valor_cuota_mes", "porc_pago_mes", "cant_acuerdo",
+                 "cant_gestiones"]]),
+    _profile("payments_active", ACTIVE_PAYMENTS, _columns("payment_months")),
+])
+
+
+def _summary(table: str) -> str:
+    numeric = [c for c, t in _columns(table) if t in ("int", "bigint", "double") and c != "src_seq"]
+    parts = []
+    for c in numeric:
+        v = f"CAST({c} AS DOUBLE)"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(v) AS n, avg(v) AS mean, "
+            f"stddev_samp(v) AS std, min(v) AS min, quantile_cont(v, 0.25) AS q25, "
+            f"quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max "
+            f"FROM (SELECT {v} AS v FROM {table} WHERE {c} IS NOT NULL AND NOT isnan({v}))")
+    return "\nUNION ALL\n".join(parts)
+
+
+NUMERIC_SUMMARY = "\nUNION ALL\n".join(
+    _summary(t) for t in ["scoring_list", "labelled_months", "customer_loads",
+                          "model_probabilities"])
+
+DISTINCT_CUSTOMERS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(DISTINCT nit_enmascarado) AS n_customers FROM {t}"
+    for t in _SOURCES)
+
+
+def _non_seq(table: str) -> str:
+    return ", ".join(c for c, _ in _columns(table) if c != "src_seq")
+
+
+DUPLICATE_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(coalesce(sum(c - 1), 0) AS BIGINT) AS n_duplicates "
+    f"FROM (SELECT count(*) AS c FROM {t} GROUP BY {_non_seq(t)})"
+    for t in _SOURCES)
+
+_NATURAL_KEYS = {
+    "scoring_list": KEY,
+    "labelled_months": KEY + ", fecha_var_rpta_alt",
+    "payment_months": KEY + ", fecha_corte",
+    "customer_loads": "nit_enmascarado, year, month, ingestion_day",
+    "model_probabilities": KEY + ", fecha_corte",
+}
+REPEATED_KEYS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) FILTER (WHERE c > 1) AS n_keys, "
+    f"CAST(coalesce(sum(c - 1) FILTER (WHERE c > 1), 0) AS BIGINT) AS n_extra_rows "
+    f"FROM (SELECT count(*) AS c FROM {t} GROUP BY {k})"
+    for t, k in _NATURAL_KEYS.items())
+
+DISTINCT_DATES = """
+SELECT 'scoring_list' AS table_name, 'fecha_var_rpta_alt' AS column_name,
+       fecha_var_rpta_alt AS value, count(*) AS n_rows FROM scoring_list GROUP BY 3
+UNION ALL
+SELECT 'labelled_months', 'fecha_var_rpta_alt', fecha_var_rpta_alt, count(*)
+FROM labelled_months GROUP BY 3
+UNION ALL
+SELECT 'payment_months', 'fecha_corte', fecha_corte, count(*) FROM payment_months GROUP BY 3
+"""
+
+KEY_COVERAGE = f"""
+SELECT 'labelled_not_in_customers' AS "check", count(*) AS n_customers FROM (
+  SELECT DISTINCT nit_enmascarado FROM ({REQUIRED_VALUES})
+  EXCEPT SELECT nit_enmascarado FROM customer_loads)
+UNION ALL
+SELECT 'scoring_not_in_customers', count(*) FROM (
+  SELECT DISTINCT nit_enmascarado FROM scoring_list
+  EXCEPT SELECT nit_enmascarado FROM customer_loads)
+UNION ALL
+SELECT 'scoring_not_in_labelled', count(*) FROM (
+  SELECT DISTINCT nit_enmascarado FROM scoring_list
+  EXCEPT SELECT nit_enmascarado FROM ({REQUIRED_VALUES}))
+"""
+
+NULL_DATE_AUDIT = f"""
+SELECT 'fecha_pago_minima' AS date_column, pago_total, count(*) AS n_rows
+FROM ({ACTIVE_PAYMENTS}) WHERE fecha_pago_minima IS NULL GROUP BY pago_total
+UNION ALL
+SELECT 'fecha_pago_maxima', pago_total, count(*)
+FROM ({ACTIVE_PAYMENTS}) WHERE fecha_pago_maxima IS NULL GROUP BY pago_total
+"""
+
+PAYMENT_FLAG_AUDIT = f"""
+SELECT marca_pago, count(*) AS n_rows FROM ({ACTIVE_PAYMENTS})
+WHERE valor_cuota_mes IS NOT NULL AND pago_total IS NOT NULL AND NOT isnan(valor_cuota_mes)
+  AND NOT isnan(pago_total) AND valor_cuota_mes = pago_total AND marca_pago IS NOT NULL
+GROUP BY marca_pago
+"""
+
+SNAPSHOT_AUDIT = f"""
+WITH last AS (SELECT * FROM customer_loads WHERE year = 2023 AND month = 12 AND ingestion_day = 31),
+     latest AS ({LATEST_CUSTOMER_SNAPSHOT})
+SELECT (SELECT count(*) FROM last) AS last_load_rows,
+       (SELECT count(DISTINCT nit_enmascarado) FROM last) AS last_load_customers,
+       (SELECT count(*) FROM latest) AS latest_customers,
+       (SELECT count(*) FROM latest WHERE nit_enmascarado NOT IN
+          (SELECT nit_enmascarado FROM last)) AS missing_from_last_load
+"""
+
+LABEL_BALANCE = f"""
+SELECT fecha_var_rpta_alt, count(*) AS n_rows, count(*) FILTER (WHERE var_rpta_alt = 1) AS n_positive,
+       count(*) FILTER (WHERE var_rpta_alt = 1) / count(*) AS positive_share
+FROM ({CLEAN_LABELLED}) GROUP BY fecha_var_rpta_alt
+"""
+
+PRODUCT_COUNTS = f"""
+SELECT 'labelled_months' AS table_name, p AS producto, count(*) AS n_rows FROM (
+  SELECT CASE WHEN upper(producto) = 'TARJETAS DE CREDITO' THEN 'TARJETA DE CREDITO'
+              ELSE upper(producto) END AS p FROM ({REQUIRED_VALUES}))
+WHERE p IS NOT NULL GROUP BY p
+UNION ALL
+SELECT 'payment_months', p, count(*) FROM (
+  SELECT CASE WHEN upper(producto) = 'TARJETA DE CRÉDITO' THEN 'TARJETA DE CREDITO'
+              ELSE upper(producto) END AS p FROM ({ACTIVE_PAYMENTS}))
+WHERE p IS NOT NULL GROUP BY p
+"""
+
+CUSTOMERS_PER_GROUP = f"""
+SELECT 'labelled.segmento' AS grouping, upper(segmento) AS value,
+       count(DISTINCT nit_enmascarado) AS n_customers
+FROM ({REQUIRED_VALUES}) WHERE segmento IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'labelled.banca', upper(banca), count(DISTINCT nit_enmascarado)
+FROM ({REQUIRED_VALUES}) WHERE banca IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'payments.segmento', segmento, count(DISTINCT nit_enmascarado)
+FROM ({ACTIVE_PAYMENTS}) WHERE segmento IS NOT NULL GROUP BY 2
+"""
+
+PAYMENT_VALUE_COUNTS = f"""
+SELECT 'segmento' AS column_name, segmento AS value, count(*) AS n_rows
+FROM ({ACTIVE_PAYMENTS}) WHERE segmento IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'aplicativo', aplicativo, count(*) FROM ({ACTIVE_PAYMENTS}) WHERE aplicativo IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'ajustes_banco', ajustes_banco, count(*) FROM ({ACTIVE_PAYMENTS})
+WHERE ajustes_banco IS NOT NULL GROUP BY 2
+"""
+
+PRODUCTS_PER_SEGMENT = f"""
+SELECT segmento, list_sort(list(DISTINCT p) FILTER (WHERE p IS NOT NULL)) AS productos,
+       CAST(count(DISTINCT p) AS INTEGER) AS n_productos
+FROM (SELECT segmento, CASE WHEN upper(producto) = 'TARJETA DE CRÉDITO' THEN 'TARJETA DE CREDITO'
+                            ELSE upper(producto) END AS p
+      FROM ({ACTIVE_PAYMENTS}) WHERE segmento IS NOT NULL)
+GROUP BY segmento
+"""
+
+REGION_COUNTS_LATEST = f"""
+SELECT region_of, count(*) AS n_customers FROM ({LATEST_CUSTOMER_SNAPSHOT})
+WHERE region_of IS NOT NULL GROUP BY region_of
+"""
+
+LOAD_DATE_COUNTS = """
+SELECT year, month, ingestion_day, count(*) AS n_rows, count(DISTINCT nit_enmascarado) AS n_customers
+FROM customer_loads GROUP BY 1, 2, 3
+"""
+
+REVIEW_EXTRACT = """
+SELECT src_seq, nit_enmascarado, num_oblig_orig_enmascarado, num_oblig_enmascarado,
+       fecha_var_rpta_alt, var_rpta_alt, tipo_var_rpta_alt, banca, segmento, producto,
+       vlr_obligacion, vlr_vencido, saldo_capital, endeudamiento, cant_alter_posibles,
+       cant_gestiones_binario, cant_promesas_cumplidas_binario, cant_acuerdo_binario,
+       marca_alt_apli, valor_cuota_mes, pago_cuota, porc_pago_cuota, pago_mes, porc_pago_mes,
+       marca_alternativa, marca_alternativa_orig
+FROM labelled_months
+"""
+
+STAGE_ROW_COUNTS = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS stage, count(*) AS n_rows FROM {t}" for t in _SOURCES] + [
+        f"SELECT '{name}', count(*) FROM ({sql})" for name, sql in [
+            ("labelled_required", REQUIRED_VALUES), ("labelled_latest", LATEST_LABEL_PER_OBLIGATION),
+            ("payments_active", ACTIVE_PAYMENTS), ("monthly_obligations", MONTHLY_OBLIGATIONS),
+            ("monthly_payments", MONTHLY_PAYMENTS), ("customers_latest", LATEST_CUSTOMER_SNAPSHOT),
+            ("scores_latest", LATEST_SCORE_PER_OBLIGATION), ("training_rows", TRAINING_FEATURES)]]
+    + [f"SELECT 'training_ids', count(DISTINCT ID) FROM ({TRAINING_FEATURES})",
+       f"SELECT 'scoring_rows', count(*) FROM ({SCORING_FEATURES})"])
+
+LOAD_AND_CLEAN_SOURCES = f"""
+SELECT 'scoring_list' AS table_name, (SELECT count(*) FROM scoring_list) AS rows_read,
+       (SELECT count(*) FROM scoring_list) AS rows_kept
+UNION ALL SELECT 'labelled_months', (SELECT count(*) FROM labelled_months),
+       (SELECT count(*) FROM ({CLEAN_LABELLED}))
+UNION ALL SELECT 'payment_months', (SELECT count(*) FROM payment_months),
+       (SELECT count(*) FROM ({MONTHLY_PAYMENTS}))
+UNION ALL SELECT 'customer_loads', (SELECT count(*) FROM customer_loads),
+       (SELECT count(*) FROM ({LATEST_CUSTOMER_SNAPSHOT}))
+UNION ALL SELECT 'model_probabilities', (SELECT count(*) FROM model_probabilities),
+       (SELECT count(*) FROM model_probabilities)
+"""

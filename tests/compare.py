@@ -25,7 +25,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits)
+        return float(f"{v:.{digits + 4}g}") if v != 0 else 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
