@@ -463,3 +463,28 @@ UNION ALL SELECT 'customer_loads', (SELECT count(*) FROM customer_loads),
 UNION ALL SELECT 'model_probabilities', (SELECT count(*) FROM model_probabilities),
        (SELECT count(*) FROM model_probabilities)
 """
+
+_FEATURES = ["producto", "banca", "segmento", "rpc", "cant_alter_posibles", "ajustes_banco",
+             "marca_pago", "cod_tipo_doc", "tipo_cli", "ctrl_terc", "subsegm", "region_of",
+             "rangos_edades", "prob_pago_siguiente_mes", "prob_mora_siguiente_mes",
+             "prob_ponerse_al_dia"]
+
+COLLAPSED_TRAINING_ROWS = f"""
+SELECT var_rpta_alt, {', '.join(_FEATURES)}, count(*) AS weight
+FROM ({TRAINING_FEATURES}) GROUP BY ALL
+"""
+
+
+def _levels(source: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{f}' AS feature, CAST({f} AS VARCHAR) AS level, count(*) AS n_rows "
+        f"FROM ({source}) GROUP BY 2" for f in _FEATURES)
+
+
+ONE_HOT_LEVELS = _levels(TRAINING_FEATURES)
+
+UNSEEN_SCORING_LEVELS = f"""
+SELECT s.feature, s.level, s.n_rows FROM ({_levels(SCORING_FEATURES)}) s
+WHERE NOT EXISTS (SELECT 1 FROM ({ONE_HOT_LEVELS}) t
+                  WHERE t.feature = s.feature AND t.level IS NOT DISTINCT FROM s.level)
+"""
