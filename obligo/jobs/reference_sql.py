@@ -488,3 +488,12 @@ SELECT s.feature, s.level, s.n_rows FROM ({_levels(SCORING_FEATURES)}) s
 WHERE NOT EXISTS (SELECT 1 FROM ({ONE_HOT_LEVELS}) t
                   WHERE t.feature = s.feature AND t.level IS NOT DISTINCT FROM s.level)
 """
+
+# Latest active payment row per obligation, with no cadence filter.
+LATEST_ACTIVE_PAYMENT = f"""
+SELECT {KEY}, src_seq, fecha_corte, {_nan_null('valor_cuota_mes')} AS valor_cuota_mes,
+       {_nan_null('pago_total')} AS pago_total, {_nan_null('porc_pago')} AS porc_pago,
+       ajustes_banco
+FROM ({ACTIVE_PAYMENTS})
+QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY fecha_corte DESC, src_seq) = 1
+"""
