@@ -64,15 +64,19 @@ def replicate(lookup: DataFrame, hot: DataFrame | None, keys: list[str], salts:
 
 def lookup_joins(df: DataFrame, lookups: list[DataFrame], keys: list[str], how: str = "left",
                  salt_by: str = "src_seq", salts: int = 64, hot_share: float = 0.02,
-                 sample_fraction: float = 0.02, min_sampled: int = 50) -> DataFrame:
+                 sample_fraction: float = 0.02, min_sampled: int = 50,
+                 hot_from: DataFrame | None = None) -> DataFrame:
     """Join ``df`` to several lookup tables, each unique on ``keys``.
 
     ``how`` is ``'left'``, ``'inner'``, ``'left_semi'`` or ``'left_anti'``.
     Hot keys are found once; their rows are spread over ``salts`` tasks by a
     hash of ``salt_by`` and every join runs on (keys, salt), so the left side
     is shuffled once for the whole chain.  The result equals the plain joins.
+    ``hot_from`` is a cheaper DataFrame with the same key distribution (such
+    as the filtered source scan ``df`` derives from) to sample instead of ``df``.
     """
-    hot = hot_keys(df, keys, hot_share, sample_fraction, min_sampled)
+    hot = hot_keys(df if hot_from is None else hot_from, keys, hot_share, sample_fraction,
+                   min_sampled)
     if hot is None:
         out = df
         for lookup in lookups:
@@ -86,7 +90,8 @@ def lookup_joins(df: DataFrame, lookups: list[DataFrame], keys: list[str], how:
 
 def lookup_join(df: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
                 salt_by: str = "src_seq", salts: int = 64, hot_share: float = 0.02,
-                sample_fraction: float = 0.02, min_sampled: int = 50) -> DataFrame:
+                sample_fraction: float = 0.02, min_sampled: int = 50,
+                hot_from: DataFrame | None = None) -> DataFrame:
     """Join ``df`` to one lookup table unique on ``keys``; see ``lookup_joins``."""
     return lookup_joins(df, [lookup], keys, how, salt_by, salts, hot_share, sample_fraction,
-                        min_sampled)
+                        min_sampled, hot_from)

@@ -37,6 +37,7 @@ BANDED = {"prob_propension": "prob_pago_siguiente_mes",
 class Cleaned:
     """The cleaned and reduced inputs that both frames are assembled from."""
     latest_label: DataFrame
+    active_payments: DataFrame
     monthly_payments: DataFrame
     latest_payment: DataFrame
     latest_snapshot: DataFrame
@@ -44,9 +45,11 @@ class Cleaned:
 
 
 def prepare_inputs(sources: dict[str, DataFrame]) -> Cleaned:
-    monthly = P.monthly_payments(P.active_payments(sources["payment_months"]))
+    active = P.active_payments(sources["payment_months"])
+    monthly = P.monthly_payments(active)
     return Cleaned(
         latest_label=P.latest_label(P.clean_labelled(sources["labelled_months"])),
+        active_payments=active,
         monthly_payments=monthly,
         latest_payment=P.latest_payment(monthly),
         latest_snapshot=P.latest_snapshot(sources["customer_loads"]),
@@ -74,10 +77,16 @@ def training_features(c: Cleaned, skew_safe: bool = True) -> DataFrame:
     payments = c.monthly_payments.select(
         *KEY, F.col("src_seq").alias("pay_src_seq"), "ajustes_banco",
         payment_class("porc_pago").alias("marca_pago"))
-    join = (lambda l, r, k, how: lookup_join(l, r, k, how, salt_by="pay_src_seq")) if skew_safe \
-        else (lambda l, r, k, how: l.join(r, k, how))
-    rows = join(payments, per_key, KEY, "inner")
-    rows = join(rows, customer_features(c.latest_snapshot), [NIT], "left")
+    customers = customer_features(c.latest_snapshot)
+    if skew_safe:
+        # Monthly payments are a subset of the active rows, so the cheap
+        # filtered scan shows the same hot obligations and customers.
+        rows = lookup_join(payments, per_key, KEY, "inner", salt_by="pay_src_seq",
+                           hot_from=c.active_payments)
+        rows = lookup_join(rows, customers, [NIT], "left", salt_by="pay_src_seq",
+                           hot_from=c.active_payments)
+    else:
+        rows = payments.join(per_key, KEY, "inner").join(customers, [NIT], "left")
     return rows.select(
         "pay_src_seq",
         composite_id("_nit", "num_oblig_orig_enmascarado", "num_oblig_enmascarado").alias(ID),

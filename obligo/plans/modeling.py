@@ -30,12 +30,31 @@ ROW_KEY = "pay_src_seq"
 WEIGHT = "weight"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+# Rows per partition of the small weighted frames the optimiser scans many
+# times: few partitions keep each of its passes cheap, while large inputs
+# still spread over the cluster.
+ROWS_PER_PARTITION = 400_000
+# Optimiser settings: reported coefficients need a tight tolerance (the
+# all-levels one-hot design is nearly collinear, so L-BFGS converges slowly);
+# the strength search only compares accuracies.
+PRECISE = {"max_iter": 5000, "tol": 1e-12}
+SEARCH = {"max_iter": 300, "tol": 1e-6}
+
+
+def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder (cutting its lineage, so a
-    lost executor recomputes from stored data) and keep it cached."""
+    lost executor recomputes from stored data), with a partition count sized
+    to its row count, and keep it cached."""
     from obligo.session import checkpoint_dir
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = df.checkpoint(eager=True)
+    rows = stored.count()
+    wanted = max(1, min(-(-rows // rows_per_partition),
+                        4 * df.sparkSession.sparkContext.defaultParallelism))
+    have = stored.rdd.getNumPartitions()
+    sized = stored.coalesce(wanted) if wanted < have else (
+        stored.repartition(wanted) if wanted > have else stored)
+    return sized.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def collapsed_rows(training: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -43,8 +62,8 @@ def collapsed_rows(training: DataFrame, extra: list[str] | None = None) -> DataF
     return collapse(training, (extra or []) + [LABEL] + FEATURES, WEIGHT)
 
 
-def fit(weighted: DataFrame, c: float, max_iter: int = 1000, tol: float = 1e-10
-        ) -> OneHotLogistic:
+def fit(weighted: DataFrame, c: float, max_iter: int = PRECISE["max_iter"],
+        tol: float = PRECISE["tol"]) -> OneHotLogistic:
     """Encoder and classifier fitted on weighted rows at strength ``c``."""
     encoder = fit_encoder(weighted, FEATURES)
     encoded = encoder.transform(levels_frame(weighted, FEATURES)).select(
@@ -65,8 +84,8 @@ def folds(train_rows: DataFrame, k: int = N_FOLDS, seed: int = FOLD_SEED) -> Dat
 
 
 def cross_validate(train_with_folds: DataFrame, cs: list[float] = C_GRID, k: int = N_FOLDS,
-                   parallelism: int = 8, max_iter: int = 300, tol: float = 1e-7
-                   ) -> list[tuple[float, float]]:
+                   parallelism: int = 8, max_iter: int = SEARCH["max_iter"],
+                   tol: float = SEARCH["tol"]) -> list[tuple[float, float]]:
     """Mean held-out accuracy for each strength, levels taken from all train rows."""
     weighted = materialize(collapsed_rows(train_with_folds, ["fold"]))
     encoder = fit_encoder(weighted, FEATURES)
