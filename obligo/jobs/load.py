@@ -62,3 +62,22 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
         _count(scoring, "scoring_rows"),
     ]
     return union_all(stages)
+
+
+def csv_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None,
+                  table: str = "labelled_months") -> DataFrame:
+    """Write a source table as CSV with a header and read it back with its
+    declared schema, as the model job reads its CSV sources.
+
+    Missing values are written as empty fields and read back as null, so
+    the result equals the table with NaN shown as null.
+    """
+    from obligo.session import output_root
+    from obligo.sources.extract import read_csv
+    from obligo.sources.tables import SCHEMAS, read_table
+    path = (out_dir.rstrip("/") if out_dir else output_root(spark) + "/csv") + f"/{table}"
+    src = read_table(spark, root, table)
+    (src.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
+    return read_csv(spark, path, SCHEMAS[table])

@@ -6,24 +6,24 @@ large share of all obligations, so a plain shuffle join on the customer id
 sends that share to a single task.  ``lookup_join`` finds such hot keys from
 a small sample, spreads each hot key's rows over ``salts`` tasks and copies
 only the hot keys' lookup rows ``salts`` times.  The hot-key list is bounded
-by ``1 / hot_share`` entries, so broadcasting it is safe at any data size.
+by ``1 / hot_share`` entries and travels in the plan as a literal predicate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def hot_keys(df: DataFrame, keys: list[str], hot_share: float = 0.02,
              sample_fraction: float = 0.02, min_sampled: int = 50,
-             seed: int = 17) -> DataFrame | None:
+             seed: int = 17) -> list[tuple] | None:
     """Keys holding at least ``hot_share`` of the rows of ``df``, estimated
     from a Bernoulli sample; None when there are none.
 
     A key must also appear ``min_sampled`` times in the sample, so small
     inputs, where no task is overloaded, keep the plain join.  At most
-    ``1 / hot_share`` keys can qualify, so the result is small.
+    ``1 / hot_share`` keys can qualify, so the list is small.
     """
     sample = df.select(*keys).sample(fraction=sample_fraction, seed=seed)
     total = sample.count()
@@ -32,34 +32,39 @@ def hot_keys(df: DataFrame, keys: list[str], hot_share: float = 0.02,
     rows = (sample.groupBy(*keys).count()
             .filter(F.col("count") >= F.lit(max(hot_share * total, min_sampled)))
             .select(*keys).collect())
-    if not rows:
-        return None
-    spark = df.sparkSession
-    schema = df.select(*keys).schema
-    return spark.createDataFrame(rows, schema)
+    return [tuple(r) for r in rows] or None
+
+
+def is_hot(keys: list[str], hot: list[tuple]) -> Column:
+    """True for rows whose key is in the (small) hot-key list."""
+    if len(keys) == 1:
+        return F.col(keys[0]).isin([h[0] for h in hot])
+    cond = F.lit(False)
+    for h in hot:
+        match = F.lit(True)
+        for k, v in zip(keys, h):
+            match = match & (F.col(k) == F.lit(v))
+        cond = cond | match
+    return cond
 
 
-def spread(df: DataFrame, hot: DataFrame | None, keys: list[str], salt_by: str,
+def spread(df: DataFrame, hot: list[tuple] | None, keys: list[str], salt_by: str,
            salts: int) -> DataFrame:
     """Add ``_salt``: a hash of ``salt_by`` modulo ``salts`` for rows of hot keys, else 0."""
     if hot is None:
         return df.withColumn("_salt", F.lit(0))
-    flags = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    return (df.join(flags, keys, "left")
-            .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salts)))
-                        .otherwise(F.lit(0)).cast("int"))
-            .drop("_hot"))
+    salt = F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salts)).cast("int")
+    return df.withColumn("_salt", F.when(is_hot(keys, hot), salt).otherwise(F.lit(0)))
 
 
-def replicate(lookup: DataFrame, hot: DataFrame | None, keys: list[str], salts: int) -> DataFrame:
+def replicate(lookup: DataFrame, hot: list[tuple] | None, keys: list[str], salts: int
+              ) -> DataFrame:
     """Add ``_salt`` to a lookup: hot keys' rows copied once per salt value, others 0."""
     if hot is None:
         return lookup.withColumn("_salt", F.lit(0))
-    flags = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    return (lookup.join(flags, keys, "left")
-            .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                           .otherwise(F.array(F.lit(0)))))
-            .drop("_hot"))
+    copies = F.when(is_hot(keys, hot), F.sequence(F.lit(0), F.lit(salts - 1))) \
+        .otherwise(F.array(F.lit(0)))
+    return lookup.withColumn("_salt", F.explode(copies))
 
 
 def lookup_joins(df: DataFrame, lookups: list[DataFrame], keys: list[str], how: str = "left",

@@ -111,7 +111,8 @@ def read_csv(spark, path: str, schema: T.StructType, sep: str = ",") -> DataFram
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
-           .option("escape", '"').option("nullValue", None).schema(as_text).csv(path))
+           .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).schema(as_text).csv(path))
     return raw.select(*[
         F.when(F.col(f.name).isin(NULL_TOKENS), F.lit(None)).otherwise(F.col(f.name))
         .try_cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -52,3 +52,18 @@ def test_load_and_clean_writes_and_replaces(spark, sf001, tmp_path):
     assert sorted(again.collect()) == sorted(first.collect())
     kept = spark.read.parquet(out + "/labelled_months")
     assert kept.count() == dict((r.table_name, r.rows_kept) for r in first.collect())["labelled_months"]
+
+
+def test_csv_roundtrip_is_exact(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from obligo.jobs.load import csv_roundtrip
+    from obligo.sources.tables import read_table
+    back = csv_roundtrip(spark, odd, str(tmp_path / "csv"))
+    src = read_table(spark, odd, "labelled_months")
+    src = src.select(*[F.when(~F.isnan(f.name), F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
+                       for f in src.schema.fields])
+    assert back.schema == src.schema
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0

@@ -93,9 +93,23 @@ def test_salted_lookup_equals_plain_join(spark):
                                       .alias("k"), F.col("id").alias("src_seq"))
     lookup = spark.range(0, 40).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
     hot = joins.hot_keys(big, ["k"], hot_share=0.1, sample_fraction=0.5, min_sampled=10)
-    assert hot is not None and [r.k for r in hot.collect()] == [7]
+    assert hot == [(7,)]
     for how in ("left", "inner", "left_semi", "left_anti"):
         salted = joins.lookup_join(big, lookup, ["k"], how, hot_share=0.1, sample_fraction=0.5,
                                    min_sampled=10)
         plain = big.join(lookup, ["k"], how)
         assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
+
+
+def test_salted_lookup_on_two_key_columns(spark):
+    # Made-up rows where the key (1, 2) holds most of the table.
+    big = spark.range(0, 3000).select(
+        F.when(F.col("id") % 4 != 0, F.lit(1)).otherwise(F.col("id") % 9).alias("a"),
+        F.when(F.col("id") % 4 != 0, F.lit(2)).otherwise(F.col("id") % 5).alias("b"),
+        F.col("id").alias("src_seq"))
+    lookup = spark.createDataFrame([(a, b, a * 10 + b) for a in range(10) for b in range(6)],
+                                   "a long, b long, v long")
+    salted = joins.lookup_joins(big, [lookup], ["a", "b"], "left", hot_share=0.1,
+                                sample_fraction=0.5, min_sampled=10)
+    plain = big.join(lookup, ["a", "b"], "left")
+    assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
