@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the jobs return.
 
 Each constant is a self-contained query over the source tables registered as
 views under their own names.  The test suite runs them in DuckDB and compares

@@ -1,9 +1,9 @@
-"""Exploration reports and audits against the reference SQL."""
+"""Exploration reports and audits against the expected-result SQL."""
 
 import pytest
 
 from obligo.jobs import explore as E
-from obligo.jobs import reference_sql as R
+from obligo.jobs import expected_sql as R
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -33,12 +33,12 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_report_matches_reference_sql(spark, scale, job, sql):
+def test_report_matches_expected_sql(spark, scale, job, sql):
     root = data_root(scale)
     assert_same(job(spark, root), duck(root), sql)
 
 
-def test_stage_counts_match_reference_sql(spark, sf001):
+def test_stage_counts_match_expected_sql(spark, sf001):
     from obligo.jobs.load import stage_row_counts
     assert_same(stage_row_counts(spark, sf001), duck(sf001), R.STAGE_ROW_COUNTS)
 

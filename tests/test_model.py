@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obligo.jobs import model as J
-from obligo.jobs import reference_sql as R
+from obligo.jobs import expected_sql as R
 from obligo.operators.model import OneHotLogistic, binary_f1, fit_encoder, levels_frame
 from obligo.operators.sampling import exact_split, stratified_folds
 from obligo.plans import modeling as M
@@ -20,7 +20,7 @@ from tests.compare import assert_same, duck
     (J.one_hot_levels, R.ONE_HOT_LEVELS),
     (J.unseen_scoring_levels, R.UNSEEN_SCORING_LEVELS),
 ], ids=["collapsed_training_rows", "one_hot_levels", "unseen_scoring_levels"])
-def test_vocabulary_matches_reference_sql(spark, sf001, job, sql):
+def test_vocabulary_matches_expected_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 

@@ -1,9 +1,9 @@
-"""Cleaning, cadence, latest-row and assembly jobs against the reference SQL."""
+"""Cleaning, cadence, latest-row and assembly jobs against the expected-result SQL."""
 
 import pytest
 
 from obligo.jobs import assemble, prepare
-from obligo.jobs import reference_sql as R
+from obligo.jobs import expected_sql as R
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -34,7 +34,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, scale, job, sql):
+def test_job_matches_expected_sql(spark, scale, job, sql):
     from tests.conftest import data_root
     root = data_root(scale)
     assert_same(job(spark, root), duck(root), sql)
