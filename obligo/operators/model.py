@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +54,13 @@ def level_counts(df: DataFrame, features: list[str], weight_col: str | None = No
     return long.groupBy("feature", "level").agg(n.cast("bigint").alias("n_rows"))
 
 
+def levels_by_group(df: DataFrame, features: list[str], group: str) -> DataFrame:
+    """Distinct (group, feature, level text) triples, the missing level for null."""
+    lv = levels_frame(df, features).select(
+        group, *[F.col(f"_lvl_{c}").alias(c) for c in features])
+    return lv.unpivot([group], features, "feature", "level").distinct()
+
+
 def one_hot_pipeline(features: list[str]) -> Pipeline:
     """Index each feature's levels, one-hot encode them and assemble a vector.
 
@@ -75,40 +81,91 @@ def one_hot_pipeline(features: list[str]) -> Pipeline:
 
 @dataclass
 class OneHotLogistic:
-    """A fitted encoder and classifier."""
+    """A fitted one-hot logistic model as a coefficient table.
+
+    ``levels[j]`` are the level texts of feature ``j`` (the missing level for
+    null) and ``weights[j]`` their coefficients.  Scoring looks each row's
+    levels up in one small literal map per feature, so it runs inside
+    generated code with no vectors and no Python; a level absent from the
+    map contributes 0.
+    """
     features: list[str]
-    encoder: PipelineModel
-    classifier: LogisticRegressionModel
+    levels: list[list[str]]
+    weights: list[list[float]]
+    intercept: float
     c: float
 
-    def encode(self, df: DataFrame) -> DataFrame:
-        return self.encoder.transform(levels_frame(df, self.features))
+    def margin(self) -> Column:
+        """Linear predictor ``b + sum of the row's level coefficients`` over level columns."""
+        total = F.lit(self.intercept)
+        for f, levels, weights in zip(self.features, self.levels, self.weights):
+            if not levels:
+                continue
+            lookup = F.create_map(*[x for lvl, w in zip(levels, weights)
+                                    for x in (F.lit(lvl), F.lit(float(w)))])
+            total = total + F.coalesce(F.try_element_at(lookup, F.col(f"_lvl_{f}")), F.lit(0.0))
+        return total
 
     def predict(self, df: DataFrame, probability_col: str = "probability",
                 prediction_col: str = "prediction") -> DataFrame:
         """Input columns plus the probability of class 1 and the 0/1 class
         (1 when the probability exceeds 0.5)."""
-        scored = self.classifier.transform(self.encode(df))
-        p1 = vector_to_array(F.col("probability"))[1]
-        keep = [c for c in df.columns]
-        return scored.select(*keep, p1.alias("_p1")).select(
+        keep = list(df.columns)
+        p1 = F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin()))
+        return levels_frame(df, self.features).select(*keep, p1.alias("_p1")).select(
             *keep, F.col("_p1").alias(probability_col),
             (F.col("_p1") > 0.5).cast("int").alias(prediction_col))
 
     def coefficients(self) -> list[tuple[str, str | None, float]]:
         """(feature, level, coefficient) for every level, then the intercept."""
-        indexer = self.encoder.stages[0]
-        weights = self.classifier.coefficients.toArray()
-        out, pos = [], 0
-        for feature, labels in zip(self.features, indexer.labelsArray):
-            for label in labels:
-                level = None if label == MISSING_LEVEL else label
-                out.append((feature, level, float(weights[pos])))
-                pos += 1
-        out.append((INTERCEPT, None, float(self.classifier.intercept)))
+        out = [(f, None if lvl == MISSING_LEVEL else lvl, float(w))
+               for f, levels, weights in zip(self.features, self.levels, self.weights)
+               for lvl, w in zip(levels, weights)]
+        out.append((INTERCEPT, None, float(self.intercept)))
         return out
 
 
+def center_levels(levels: list[list[str]], weights: list[list[float]], intercept: float,
+                  present: set[tuple[int, str]] | None = None
+                  ) -> tuple[list[list[float]], float]:
+    """Move each feature's mean coefficient into the intercept.
+
+    Every fitting row has exactly one level of every feature (missing is a
+    level), so adding ``a`` to the intercept and subtracting it from all of a
+    feature's levels leaves every fitted margin, and so the loss, unchanged,
+    while the L2 term is smallest when the feature's coefficients sum to zero.
+    The exact minimiser therefore has zero-sum blocks, and this shift puts an
+    approximate solution on that subspace exactly.  Those are also the
+    directions in which the optimiser converges slowest (only the weak
+    penalty pins them), so the shift removes most of its remaining error.
+
+    ``present`` restricts the shift to (feature index, level) pairs that
+    occur in the fitting rows; levels absent there are left as they are.
+    """
+    centred = []
+    for j, (lv, ws) in enumerate(zip(levels, weights)):
+        idx = {k for k, lvl in enumerate(lv) if present is None or (j, lvl) in present}
+        shift = sum(ws[k] for k in idx) / len(idx) if idx else 0.0
+        centred.append([w - shift if k in idx else w for k, w in enumerate(ws)])
+        intercept += shift
+    return centred, intercept
+
+
+def from_classifier(features: list[str], encoder: PipelineModel,
+                    classifier: LogisticRegressionModel, c: float,
+                    present: set[tuple[int, str]] | None = None) -> OneHotLogistic:
+    """Coefficient table of an MLlib fit on ``encoder``'s slots, with
+    :func:`center_levels` applied."""
+    levels = [list(labels) for labels in encoder.stages[0].labelsArray]
+    flat = classifier.coefficients.toArray()
+    weights, pos = [], 0
+    for labels in levels:
+        weights.append([float(w) for w in flat[pos:pos + len(labels)]])
+        pos += len(labels)
+    weights, intercept = center_levels(levels, weights, float(classifier.intercept), present)
+    return OneHotLogistic(list(features), levels, weights, intercept, c)
+
+
 def fit_encoder(df: DataFrame, features: list[str]) -> PipelineModel:
     return one_hot_pipeline(features).fit(levels_frame(df, features))
 

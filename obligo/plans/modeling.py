@@ -8,6 +8,7 @@ same way MLlib's ``CrossValidator`` runs parallel fits.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obligo.operators.model import (OneHotLogistic, binary_f1, collapse, fit_classifier,
-                                    fit_encoder, levels_frame, weighted_accuracy)
+                                    fit_encoder, from_classifier, levels_by_group, levels_frame,
+                                    weighted_accuracy)
 from obligo.operators.sampling import exact_split, stratified_folds
 from obligo.plans.assemble import FEATURES, LABEL
 
@@ -71,7 +73,7 @@ def fit(weighted: DataFrame, c: float, max_iter: int = PRECISE["max_iter"],
     total = encoded.agg(F.sum(WEIGHT)).first()[0]
     model = fit_classifier(encoded, LABEL, WEIGHT, c, float(total), max_iter, tol)
     encoded.unpersist()
-    return OneHotLogistic(FEATURES, encoder, model, c)
+    return from_classifier(FEATURES, encoder, model, c)
 
 
 def split(training: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE
@@ -86,20 +88,30 @@ def folds(train_rows: DataFrame, k: int = N_FOLDS, seed: int = FOLD_SEED) -> Dat
 def cross_validate(train_with_folds: DataFrame, cs: list[float] = C_GRID, k: int = N_FOLDS,
                    parallelism: int = 8, max_iter: int = SEARCH["max_iter"],
                    tol: float = SEARCH["tol"]) -> list[tuple[float, float]]:
-    """Mean held-out accuracy for each strength, levels taken from all train rows."""
+    """Mean held-out accuracy for each strength, levels taken from all train rows.
+
+    A level that no fitting fold shows keeps its zero coefficient; the other
+    levels of each feature are centred as in a full fit.
+    """
     weighted = materialize(collapsed_rows(train_with_folds, ["fold"]))
     encoder = fit_encoder(weighted, FEATURES)
     encoded = materialize(encoder.transform(levels_frame(weighted, FEATURES))
-                          .select("fold", LABEL, WEIGHT, "features"))
+                          .select("fold", LABEL, WEIGHT, "features", *FEATURES))
     fold_weight = {r["fold"]: float(r["w"]) for r in
                    encoded.groupBy("fold").agg(F.sum(WEIGHT).alias("w")).collect()}
     total = sum(fold_weight.values())
+    position = {f: j for j, f in enumerate(FEATURES)}
+    seen_in = defaultdict(set)
+    for r in levels_by_group(weighted, FEATURES, "fold").collect():
+        seen_in[r["fold"]].add((position[r["feature"]], r["level"]))
 
     def held_out_accuracy(task: tuple[float, int]) -> tuple[float, int, float]:
         c, f = task
-        model = fit_classifier(encoded.filter(F.col("fold") != f), LABEL, WEIGHT, c,
-                               total - fold_weight.get(f, 0.0), max_iter, tol)
-        scored = model.transform(encoded.filter(F.col("fold") == f))
+        classifier = fit_classifier(encoded.filter(F.col("fold") != f), LABEL, WEIGHT, c,
+                                    total - fold_weight.get(f, 0.0), max_iter, tol)
+        present = set().union(*[v for g, v in seen_in.items() if g != f])
+        model = from_classifier(FEATURES, encoder, classifier, c, present)
+        scored = model.predict(encoded.filter(F.col("fold") == f))
         acc = scored.agg(weighted_accuracy(scored, LABEL, WEIGHT)).first()[0]
         return c, f, float(acc) if acc is not None else 0.0
 

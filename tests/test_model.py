@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from obligo.jobs import model as J
 from obligo.jobs import expected_sql as R
-from obligo.operators.model import OneHotLogistic, binary_f1, fit_encoder, levels_frame
+from obligo.operators.model import (OneHotLogistic, binary_f1, center_levels, fit_encoder,
+                                    levels_frame)
 from obligo.operators.sampling import exact_split, stratified_folds
 from obligo.plans import modeling as M
 from tests.compare import assert_same, duck
@@ -41,25 +42,71 @@ def _newton(X, y, w, c, iters=50):
     return beta
 
 
-def test_fixed_strength_fit_matches_newton_solve(spark, tiny):
-    coefs = J.fit_logistic_fixed_c(spark, tiny).collect()
-    weighted = J.collapsed_training_rows(spark, tiny).toPandas()
-    order = [(r.feature, r.level) for r in coefs if r.feature != "(intercept)"]
+def _level(f, v):
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return None
+    return str(int(v)) if f in ("rpc", "cant_alter_posibles") else v
+
+
+def _design(frame, order):
+    """One-hot matrix of a pandas frame over the (feature, level) columns ``order``;
+    a level outside ``order`` encodes as zeros."""
     col = {k: i for i, k in enumerate(order)}
-    X = np.zeros((len(weighted), len(order)))
-    for i, row in weighted.iterrows():
+    X = np.zeros((len(frame), len(order)))
+    for i, row in enumerate(frame.itertuples(index=False)):
         for f in M.FEATURES:
-            v = row[f]
-            level = None if v is None or (isinstance(v, float) and math.isnan(v)) else str(int(v)) \
-                if f in ("rpc", "cant_alter_posibles") else v
-            X[i, col[(f, level)]] = 1.0
+            j = col.get((f, _level(f, getattr(row, f))))
+            if j is not None:
+                X[i, j] = 1.0
+    return X
+
+
+def _exact_fit(spark, root):
+    coefs = J.fit_logistic_fixed_c(spark, root).collect()
+    weighted = J.collapsed_training_rows(spark, root).toPandas()
+    order = [(r.feature, r.level) for r in coefs if r.feature != "(intercept)"]
+    X = _design(weighted, order)
     beta = _newton(X, weighted["var_rpta_alt"].to_numpy(float), weighted["weight"].to_numpy(float), 1.0)
+    return coefs, order, beta
+
+
+@pytest.mark.parametrize("scale", ["tiny", "sf001"])
+def test_fixed_strength_fit_matches_newton_solve(spark, request, scale):
+    coefs, _, beta = _exact_fit(spark, request.getfixturevalue(scale))
     got = np.array([r.coefficient for r in coefs if r.feature != "(intercept)"])
     intercept = [r.coefficient for r in coefs if r.feature == "(intercept)"][0]
     assert np.allclose(got, beta[:-1], atol=1e-4, rtol=1e-3)
     assert abs(intercept - beta[-1]) < 1e-4 + 1e-3 * abs(beta[-1])
 
 
+def test_fixed_strength_probabilities_match_newton_solve(spark, tiny):
+    from obligo.jobs.assemble import scoring_features
+    _, order, beta = _exact_fit(spark, tiny)
+    pred = J.predict_fixed_c(spark, tiny).select("src_seq", "probability", "prediction")
+    rows = scoring_features(spark, tiny).join(pred, "src_seq").toPandas()
+    exact = 1 / (1 + np.exp(-(_design(rows, order) @ beta[:-1] + beta[-1])))
+    assert np.abs(rows["probability"].to_numpy() - exact).max() < 1e-4
+    clear = np.abs(exact - 0.5) > 1e-4
+    assert (rows["prediction"].to_numpy()[clear] == (exact[clear] > 0.5)).all()
+
+
+def test_centring_keeps_margins_and_sums_blocks_to_zero():
+    rng = np.random.default_rng(5)
+    levels = [["a", "b", "c"], ["x", "y"], ["only"]]
+    weights = [list(rng.normal(size=len(lv))) for lv in levels]
+    centred, b = center_levels(levels, weights, 0.3)
+    for ws in centred:
+        assert abs(sum(ws)) < 1e-12
+    for i, j, k in [(0, 0, 0), (2, 1, 0), (1, 0, 0)]:
+        before = 0.3 + weights[0][i] + weights[1][j] + weights[2][k]
+        after = b + centred[0][i] + centred[1][j] + centred[2][k]
+        assert abs(before - after) < 1e-12
+    # A level absent from the fitting rows keeps its coefficient.
+    part, b2 = center_levels(levels, weights, 0.3, present={(0, "a"), (0, "b"), (1, "x"),
+                                                             (1, "y"), (2, "only")})
+    assert part[0][2] == weights[0][2] and abs(part[0][0] + part[0][1]) < 1e-12
+
+
 def test_encoder_null_is_a_level_and_unseen_is_zero(spark):
     fit_rows = spark.createDataFrame([("a",), ("b",), (None,)], "f string")
     encoder = fit_encoder(fit_rows, ["f"])
