@@ -56,36 +56,69 @@ def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
 
 
 def long_values(df: DataFrame, table_name: str, cols: list[str]) -> DataFrame:
-    """(table_name, column_name, value) for every present value of ``cols`` as double."""
+    """(table_name, column_name, value) for every row and column of ``cols``,
+    as double, with NaN turned into null so that every statistic skips it.
+
+    Missing values stay as rows, so a column with no value still forms a group.
+    """
     long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
         [], cols, "column_name", "value")
-    return long.filter(F.col("value").isNotNull() & ~F.isnan("value")).select(
-        F.lit(table_name).alias("table_name"), "column_name", "value")
+    return long.select(F.lit(table_name).alias("table_name"), "column_name",
+                       F.when(~F.isnan("value"), F.col("value")).alias("value"))
 
 
 def exact_quantiles(long: DataFrame, group: list[str], qs: list[float],
-                    value: str = "value") -> DataFrame:
+                    value: str = "value", buckets: int | None = None) -> DataFrame:
     """Exact linearly interpolated quantiles per group (value at 0-based
-    position (n-1)·q of the sorted values).
-
-    Values are first counted per distinct value (pre-aggregated on the map
-    side, so a value repeated on many rows costs one row), then a running sum
-    over the distinct values of each group gives each value's rank interval;
-    the values at the floor and ceiling positions are picked and
-    interpolated.  Memory per task is bounded by streaming the window, not by
-    holding a group's values in one aggregation buffer.
+    position (n-1)·q of the sorted present values).
+
+    Rows are counted per distinct value first (pre-aggregated on the map
+    side, so a value repeated on many rows costs one row).  The distinct
+    values are then range-partitioned on (group, value) into ``buckets``
+    contiguous buckets (``spark.sql.shuffle.partitions`` by default) and
+    stored in the checkpoint folder with their bucket number.  Bucket row
+    counts (at most buckets + groups rows) give each bucket's first rank;
+    only the few buckets holding a wanted position, at most two per quantile
+    and group, are then sorted, each in its own task.  No task ever sorts
+    all values of a column.
     """
-    counts = long.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*group).orderBy(value).rowsBetween(
+    from obligo.session import checkpoint_dir
+    spark = long.sparkSession
+    group = list(group)
+    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = (long.filter(F.col(value).isNotNull())
+              .groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c")))
+    checkpoint_dir(spark)
+    ranged = (counts.repartitionByRange(n_buckets, *group, value)
+              .withColumn("_b", F.spark_partition_id())).checkpoint(eager=True)
+
+    sizes = ranged.groupBy(*group, "_b").agg(F.sum("_c").alias("_size"))
+    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = (sizes.withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+              .withColumn("_n", F.sum("_size").over(Window.partitionBy(*group))))
+    positions = []
+    for q in qs:
+        pos = (F.col("_n") - 1) * F.lit(q)
+        positions += [F.floor(pos), F.ceil(pos)]
+    at = F.explode(F.array(*positions))
+    wanted = (starts.select(*group, "_b", "_start", "_size", at.alias("_at"))
+              .filter((F.col("_start") <= F.col("_at"))
+                      & (F.col("_at") < F.col("_start") + F.col("_size")))
+              .select(*group, "_b", "_start").distinct())
+    totals = sizes.groupBy(*group).agg(F.sum("_size").alias("_n"))
+
+    within = Window.partitionBy(*group, "_b").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts.withColumn("_cum", F.sum("_c").over(ordered))
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*group))))
+    ranked = (ranged.join(F.broadcast(wanted), group + ["_b"])
+              .withColumn("_cum", F.col("_start") + F.sum("_c").over(within))
+              .join(F.broadcast(totals), group))
     first_rank, last_rank = F.col("_cum") - F.col("_c"), F.col("_cum") - 1
     aggs = []
     for i, q in enumerate(qs):
         pos = (F.col("_n") - 1) * F.lit(q)
-        for tag, at in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            aggs.append(F.max(F.when((first_rank <= at) & (at <= last_rank), F.col(value)))
+        for tag, where in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            aggs.append(F.max(F.when((first_rank <= where) & (where <= last_rank), F.col(value)))
                         .alias(f"_{tag}{i}"))
     aggs.append(F.max("_n").alias("_n"))
     picked = ranked.groupBy(*group).agg(*aggs)
@@ -98,10 +131,12 @@ def exact_quantiles(long: DataFrame, group: list[str], qs: list[float],
 
 
 def numeric_summary(long: DataFrame, group: list[str] = ("table_name", "column_name")) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max per group of a long table."""
+    """Count, mean, sample std, min, exact quartiles and max per group of a
+    long table; null values are skipped, and a group without values has
+    n = 0 and null statistics."""
     group = list(group)
     moments = long.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
+        F.count("value").alias("n"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
     quartiles = exact_quantiles(long, group, [0.25, 0.5, 0.75])
@@ -115,7 +150,7 @@ def approx_summary(long: DataFrame, group: list[str] = ("table_name", "column_na
     group = list(group)
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
     return long.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"), F.min("value").alias("min"), q.alias("_q"),
+        F.count("value").alias("n"), F.min("value").alias("min"), q.alias("_q"),
         F.max("value").alias("max")).select(
         *group, "n", "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
         F.col("_q")[2].alias("q75"), "max")

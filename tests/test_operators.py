@@ -113,3 +113,41 @@ def test_salted_lookup_on_two_key_columns(spark):
                                 sample_fraction=0.5, min_sampled=10)
     plain = big.join(lookup, ["a", "b"], "left")
     assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
+
+
+def _interpolated(values, q):
+    ordered = sorted(values)
+    pos = (len(ordered) - 1) * q
+    lo, hi = ordered[math.floor(pos)], ordered[math.ceil(pos)]
+    return lo + (pos - math.floor(pos)) * (hi - lo)
+
+
+def test_exact_quantiles_match_brute_force_for_any_bucket_count(spark):
+    import random
+    rng = random.Random(11)
+    rows = []
+    # Group "dup" repeats a few values on many rows, "wide" has mostly
+    # distinct values, "one" a single row and "none" only missing values.
+    for _ in range(400):
+        rows.append(("dup", float(rng.choice([-2, 0, 0, 0, 5, 7]))))
+        rows.append(("wide", rng.uniform(-1e6, 1e6)))
+    rows += [("one", 3.5), ("none", None), ("none", float("nan")), ("dup", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    long = df.select(F.col("g").alias("table_name"), F.lit("v").alias("column_name"),
+                     F.when(~F.isnan("v"), F.col("v")).alias("value"))
+    qs = [0.25, 0.5, 0.75]
+    want = {}
+    for g in ("dup", "wide", "one"):
+        vals = [v for gg, v in rows if gg == g and v is not None and not math.isnan(v)]
+        want[g] = [_interpolated(vals, q) for q in qs]
+    for buckets in (1, 3, 8, 1000):
+        got = {r.table_name: [r.q25, r.q50, r.q75] for r in
+               profile.exact_quantiles(long, ["table_name", "column_name"], qs,
+                                       buckets=buckets).collect()}
+        assert set(got) == {"dup", "wide", "one"}
+        for g, expected in want.items():
+            assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9)
+                       for a, b in zip(got[g], expected)), (buckets, g)
+    summary = {r.table_name: r for r in profile.numeric_summary(long).collect()}
+    assert summary["none"].n == 0 and summary["none"].q50 is None and summary["none"].mean is None
+    assert summary["dup"].n == 400 and summary["one"].std is None
