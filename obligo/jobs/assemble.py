@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obligo.plans import assemble as A
@@ -44,3 +44,44 @@ def scoring_coverage(spark: SparkSession, root: str) -> DataFrame:
              for n in ("has_label", "has_payment", "has_customer", "has_score")]
     return (rows.select(*flags).groupBy("has_label", "has_payment", "has_customer", "has_score")
             .agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def _positive_rows() -> F.Column:
+    return F.coalesce(F.sum(F.when(F.col(A.LABEL) == 1, F.col("n_rows"))), F.lit(0))
+
+
+def training_rows_by_label_month(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows per label month of the latest label.
+
+    Each training obligation contributes one row per monthly payment row, so
+    a label month's weight in the fit is its payment rows, not its
+    obligations; this shows both, with the share of rows labelled 1.
+    """
+    rows = A.payment_rows_by_label(_cleaned(spark, root))
+    per_key = rows.groupBy(*KEY, "fecha_var_rpta_alt", A.LABEL).agg(
+        F.sum("n_rows").alias("n_rows"))
+    out = per_key.groupBy("fecha_var_rpta_alt").agg(
+        F.count(F.lit(1)).alias("n_obligations"),
+        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        _positive_rows().cast("bigint").alias("n_positive_rows"))
+    return out.withColumn("positive_share", F.col("n_positive_rows") / F.col("n_rows"))
+
+
+def payment_behaviour_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per label month and payment class (paid in full, less or more) of the
+    training payment rows: obligations and rows in the class, the class's
+    share of the month's rows, and the share of its rows labelled 1.
+
+    It shows how the payment class, one of the model's features, relates to
+    the label month by month.
+    """
+    rows = A.payment_rows_by_label(_cleaned(spark, root))
+    out = rows.groupBy("fecha_var_rpta_alt", "marca_pago").agg(
+        F.count(F.lit(1)).alias("n_obligations"),
+        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        _positive_rows().cast("bigint").alias("n_positive_rows"))
+    month = Window.partitionBy("fecha_var_rpta_alt")
+    return out.select(
+        "fecha_var_rpta_alt", "marca_pago", "n_obligations", "n_rows",
+        (F.col("n_rows") / F.sum("n_rows").over(month)).alias("share_of_rows"),
+        (F.col("n_positive_rows") / F.col("n_rows")).alias("positive_share"))

@@ -210,6 +210,33 @@ TRAINING_ROWS_PER_ID = f"""
 SELECT ID, count(*) AS n_rows, max(var_rpta_alt) AS var_rpta_alt FROM ({TRAINING_FEATURES}) GROUP BY ID
 """
 
+_PAYMENT_ROWS_BY_LABEL = f"""
+SELECT l.nit_enmascarado, l.num_oblig_enmascarado, l.fecha_var_rpta_alt, l.var_rpta_alt,
+       {_payment_class('p.porc_pago')} AS marca_pago
+FROM ({LATEST_LABEL_PER_OBLIGATION}) l
+JOIN ({MONTHLY_PAYMENTS}) p USING (nit_enmascarado, num_oblig_enmascarado)
+JOIN ({LATEST_SCORE_PER_OBLIGATION}) s USING (nit_enmascarado, num_oblig_enmascarado)
+"""
+
+TRAINING_ROWS_BY_LABEL_MONTH = f"""
+SELECT fecha_var_rpta_alt,
+       count(DISTINCT nit_enmascarado::VARCHAR || '#' || num_oblig_enmascarado::VARCHAR)
+         AS n_obligations,
+       count(*) AS n_rows, count(*) FILTER (WHERE var_rpta_alt = 1) AS n_positive_rows,
+       (count(*) FILTER (WHERE var_rpta_alt = 1))::DOUBLE / count(*) AS positive_share
+FROM ({_PAYMENT_ROWS_BY_LABEL}) GROUP BY fecha_var_rpta_alt
+"""
+
+PAYMENT_BEHAVIOUR_BY_MONTH = f"""
+SELECT fecha_var_rpta_alt, marca_pago,
+       count(DISTINCT nit_enmascarado::VARCHAR || '#' || num_oblig_enmascarado::VARCHAR)
+         AS n_obligations,
+       count(*) AS n_rows,
+       count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY fecha_var_rpta_alt) AS share_of_rows,
+       (count(*) FILTER (WHERE var_rpta_alt = 1))::DOUBLE / count(*) AS positive_share
+FROM ({_PAYMENT_ROWS_BY_LABEL}) GROUP BY fecha_var_rpta_alt, marca_pago
+"""
+
 SCORING_COVERAGE = f"""
 SELECT (l.nit_enmascarado IS NOT NULL) AS has_label, (p.nit_enmascarado IS NOT NULL) AS has_payment,
        (c.nit_enmascarado IS NOT NULL) AS has_customer, (b.nit_enmascarado IS NOT NULL) AS has_score,

@@ -122,3 +122,20 @@ def scoring_features(scoring_list: DataFrame, c: Cleaned, skew_safe: bool = True
         payment_class("porc_pago").alias("marca_pago"),
         "cod_tipo_doc", "tipo_cli", "ctrl_terc", "subsegm", "region_of",
         age_band("edad_cli").alias("rangos_edades"), *SCORE_FEATURES)
+
+
+def payment_rows_by_label(c: Cleaned) -> DataFrame:
+    """Monthly payment rows of each training obligation counted per payment
+    class, with the obligation's label month and label.
+
+    The obligations are those of the training frame (a latest label and
+    upstream scores).  Payment rows are counted per (obligation, class)
+    before the join, so an obligation with many rows reaches it as at most
+    three rows and the join is between two small per-key tables.
+    """
+    per_key = (c.latest_label.select(*KEY, "fecha_var_rpta_alt", LABEL)
+               .join(c.latest_score.select(*KEY), KEY, "inner"))
+    counted = (c.monthly_payments
+               .groupBy(*KEY, payment_class("porc_pago").alias("marca_pago"))
+               .agg(F.count(F.lit(1)).alias("n_rows")))
+    return counted.join(per_key, KEY, "inner")

@@ -28,6 +28,8 @@ CASES = [
     (assemble.training_features, R.TRAINING_FEATURES),
     (assemble.scoring_features, R.SCORING_FEATURES),
     (assemble.training_rows_per_id, R.TRAINING_ROWS_PER_ID),
+    (assemble.training_rows_by_label_month, R.TRAINING_ROWS_BY_LABEL_MONTH),
+    (assemble.payment_behaviour_by_month, R.PAYMENT_BEHAVIOUR_BY_MONTH),
     (assemble.scoring_coverage, R.SCORING_COVERAGE),
 ]
 
