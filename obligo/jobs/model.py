@@ -91,6 +91,17 @@ def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     return M.train_and_evaluate(training_features(spark, root)).evaluation
 
 
+def train_and_evaluate_by_obligation(spark: SparkSession, root: str) -> DataFrame:
+    """F1 of class 1 on train and test when whole obligations are split.
+
+    The training frame holds one row per payment month of an obligation, so
+    a row split scores test rows of obligations whose other months were
+    fitted.  Here 20% of the obligations (IDs) are held out, with folds of
+    whole obligations, and the same search and refit run on the rest.
+    """
+    return M.train_and_evaluate(training_features(spark, root), by_obligation=True).evaluation
+
+
 def score_and_export(spark: SparkSession, root: str, out_dir: str | None = None,
                      run_date: dt.date | None = None) -> DataFrame:
     """Train, score every obligation to score and write the dated prediction file."""

@@ -20,7 +20,7 @@ from obligo.operators.model import (OneHotLogistic, binary_f1, collapse, fit_cla
                                     fit_encoder, from_classifier, levels_by_group, levels_frame,
                                     weighted_accuracy)
 from obligo.operators.sampling import exact_split, stratified_folds
-from obligo.plans.assemble import FEATURES, LABEL
+from obligo.plans.assemble import FEATURES, ID, LABEL
 
 # Ten regularisation strengths, log-spaced from 1e-4 to 1e4.
 C_GRID = [10 ** (-4 + 8 * k / 9) for k in range(10)]
@@ -137,13 +137,42 @@ class Trained:
     evaluation: DataFrame
 
 
-def train_and_evaluate(training: DataFrame, cs: list[float] = C_GRID, parallelism: int = 8
-                       ) -> Trained:
+def split_obligations(training: DataFrame, seed: int = SPLIT_SEED, fold_seed: int = FOLD_SEED,
+                      test_share: float = TEST_SHARE, k: int = N_FOLDS
+                      ) -> tuple[DataFrame, DataFrame]:
+    """Split whole obligations: ceil(test_share * IDs) IDs are 'test', and
+    the train IDs get k folds stratified by label (sizes in IDs differ by at
+    most one per label).  Returns every row with ``split`` and the train rows
+    with ``fold``.  The per-ID tables are joined back on ID; an ID holds one
+    row per payment month, so the joins are balanced.
+    """
+    ids = training.select(ID, LABEL).distinct()
+    id_split = materialize(exact_split(ids, ID, test_share, seed))
+    assigned = materialize(training.join(id_split.select(ID, "split"), ID))
+    train_ids = id_split.filter(F.col("split") == "train").select(ID, LABEL)
+    id_folds = stratified_folds(train_ids, ID, LABEL, k, fold_seed).select(ID, "fold")
+    with_folds = assigned.filter(F.col("split") == "train").join(id_folds, ID)
+    return assigned, with_folds
+
+
+def train_and_evaluate(training: DataFrame, cs: list[float] = C_GRID, parallelism: int = 8,
+                       by_obligation: bool = False) -> Trained:
     """Split, search the strength by cross-validation, refit on the train
-    split and report n_rows and F1 of class 1 on train and test."""
-    assigned = materialize(split(training))
-    train_rows = assigned.filter(F.col("split") == "train")
-    cv = cross_validate(folds(train_rows), cs, parallelism=parallelism)
+    split and report n_rows and F1 of class 1 on train and test.
+
+    By default payment rows are split, so one obligation's rows fall on both
+    sides.  ``by_obligation`` splits and folds whole obligations (IDs)
+    instead, stratified by their label, so no test obligation is seen in
+    fitting and test F1 measures scoring of unseen obligations.
+    """
+    if by_obligation:
+        assigned, with_folds = split_obligations(training)
+        train_rows = assigned.filter(F.col("split") == "train")
+    else:
+        assigned = materialize(split(training))
+        train_rows = assigned.filter(F.col("split") == "train")
+        with_folds = folds(train_rows)
+    cv = cross_validate(with_folds, cs, parallelism=parallelism)
     c = best_strength(cv)
     model = fit(materialize(collapsed_rows(train_rows)), c)
     weighted = collapsed_rows(assigned, ["split"])

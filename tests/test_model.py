@@ -167,3 +167,31 @@ def test_predictions_carry_every_scoring_row(spark, tiny):
                       | ((F.col("probability") > 0.5) != (F.col("prediction") == 1))).count()
     assert bad == 0
     assert isinstance(OneHotLogistic, type)
+
+
+def test_obligation_split_keeps_each_id_on_one_side(spark, tiny):
+    from obligo.jobs.assemble import training_features
+    training = training_features(spark, tiny)
+    assigned, with_folds = M.split_obligations(training)
+    assert assigned.count() == training.count()
+    sides = assigned.groupBy("ID").agg(F.count_distinct("split").alias("n")).filter("n > 1")
+    assert sides.count() == 0
+    n_ids = training.select("ID").distinct().count()
+    test_ids = assigned.filter(F.col("split") == "test").select("ID").distinct().count()
+    assert test_ids == math.ceil(0.2 * n_ids)
+    folds = with_folds.select("ID", "var_rpta_alt", "fold").distinct()
+    assert folds.groupBy("ID").count().filter("count > 1").count() == 0
+    sizes = folds.groupBy("var_rpta_alt", "fold").count().collect()
+    for y in (0, 1):
+        counts = [r["count"] for r in sizes if r.var_rpta_alt == y]
+        assert max(counts) - min(counts) <= 1
+    train_rows = assigned.filter(F.col("split") == "train").count()
+    assert with_folds.count() == train_rows
+
+
+def test_obligation_split_evaluation_reports_both_sides(spark, tiny):
+    rows = {r.split: r for r in J.train_and_evaluate_by_obligation(spark, tiny).collect()}
+    from obligo.jobs.assemble import training_features
+    assert set(rows) == {"train", "test"}
+    assert rows["train"].n_rows + rows["test"].n_rows == training_features(spark, tiny).count()
+    assert all(0.0 <= r.f1 <= 1.0 for r in rows.values())
