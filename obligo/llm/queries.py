@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obligo.llm import personal_data as personal
-from obligo.llm import secrets, syncmers
+from obligo.llm import secrets, simhash, syncmers
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,3 +52,10 @@ def secret_strings(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document, of its edited text, and their likeness."""
     return syncmers.fingerprint_documents(table(spark, root, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        "component_id")
