@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obligo.llm import personal_data as personal
-from obligo.llm import secrets, simhash, syncmers
+from obligo.llm import grammar, packing, secrets, simhash, syncmers
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,3 +59,15 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as compressed token files, read them back, digest each document's ids."""
+    files = grammar.write_token_files(table(spark, root, "documents"), grammar.fresh_folder(spark, "token-files"))
+    return grammar.token_digest(files)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every piece of the packed training sequences, with a checksum for its ids."""
+    pieces = packing.pack_documents(table(spark, root, "documents"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
