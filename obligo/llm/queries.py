@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obligo.llm import personal_data as personal
-from obligo.llm import grammar, packing, secrets, simhash, syncmers
+from obligo.llm import grammar, packing, secrets, simhash, syncmers, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,3 +71,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of the packed training sequences, with a checksum for its ids."""
     pieces = packing.pack_documents(table(spark, root, "documents"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def toxic_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    docs = table(spark, root, "documents")
+    return toxicity.score_severity(docs, toxicity.train(docs, table(spark, root, "labels")))
