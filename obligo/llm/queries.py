@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obligo.llm import personal_data as personal
-from obligo.llm import grammar, packing, secrets, simhash, syncmers, toxicity
+from obligo.llm import grammar, metric_tree, packing, secrets, simhash, syncmers, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -77,3 +77,8 @@ def toxic_severity(spark: SparkSession, root: str) -> DataFrame:
     """Expected severity of toxic language in every document."""
     docs = table(spark, root, "documents")
     return toxicity.score_severity(docs, toxicity.train(docs, table(spark, root, "labels")))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return metric_tree.top_k(table(spark, root, "embeddings"), lambda vec_id: vec_id % 50 == 0)
