@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obligo.llm import personal_data as personal
-from obligo.llm import grammar, metric_tree, packing, secrets, simhash, syncmers, toxicity
+from obligo.llm import grammar, metric_tree, mixing, packing, quality, secrets, simhash, syncmers, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,3 +82,16 @@ def toxic_severity(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return metric_tree.top_k(table(spark, root, "embeddings"), lambda vec_id: vec_id % 50 == 0)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of good quality of every document, by both views and together."""
+    docs = table(spark, root, "documents")
+    return quality.score_quality(docs, quality.train(docs, table(spark, root, "labels")))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of every document in the mixture of sources, languages and topics, and the draw."""
+    docs = table(spark, root, "documents")
+    profiled = mixing.profile(docs, mixing.fit_topics(docs)).checkpoint()
+    return mixing.sample_profile(profiled, mixing.plan_mixture(profiled))

@@ -61,44 +61,62 @@ class WordTokenizer:
             elif word not in known:
                 known[word] = pieces(word)
 
-    def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of a column in one array, and how many each text has.
+    def coded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+        """Words of a column without nulls: whether a text may hold special tokens, where
+        its words begin, the number of each word, and the ids by word number.
 
-        Every text is followed by ``end_id``; null counts as empty.
+        Special tokens are matched before letters are folded, so texts that may
+        hold them have no words here; they must be encoded whole.
         """
-        texts = pc.fill_null(texts, "")
         marked = pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)
-        # Special tokens are matched before letters are folded, so their texts go through whole.
         plain = pc.if_else(pa.array(marked), "", texts) if marked.any() else texts
         split = pc.ascii_split_whitespace(pc.ascii_lower(plain))
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        found = split.flatten().dictionary_encode()
+        words = found.dictionary.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
         new = [w for w in words if w not in self.known]
         if new:
             self.learn(new)
-        found = [self.known[w] for w in words]
+        return (marked, split.offsets.to_numpy() - split.offsets[0].as_py(),
+                found.indices.to_numpy(zero_copy_only=False).astype(np.int64), [self.known[w] for w in words])
+
+    def whole(self, texts: pa.Array, i: int) -> list[int]:
+        return self.library.encode(texts[int(i)].as_py(), add_special_tokens=False).ids
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids each text has, without an end id; null counts as empty."""
+        texts = pc.fill_null(texts, "")
+        marked, offsets, codes, found = self.coded(texts)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        before = np.r_[0, np.cumsum(sizes[codes])]
+        counts = np.diff(before[offsets])
+        for i in np.flatnonzero(marked):
+            counts[i] = len(self.whole(texts, i))
+        return counts
+
+    def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a column in one array, and how many each text has.
+
+        Every text is followed by ``end_id``; null counts as empty.
+        """
+        texts = pc.fill_null(texts, "")
+        marked, offsets, codes, found = self.coded(texts)
         ids = np.frombuffer(b"".join([*found, array("I", [end_id]).tobytes()]), np.uint32)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        starts = np.cumsum(sizes) - sizes
+        starts = np.r_[np.cumsum(sizes) - sizes, len(ids) - 1]
+        sizes = np.r_[sizes, 1]
         # Word numbers in text order, with the end id as one more word after each text.
-        offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
-        order = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), offsets[1:], len(words))
-        sizes, starts = np.r_[sizes, 1], np.r_[starts, len(ids) - 1]
+        order = np.insert(codes, offsets[1:], len(found))
         widths = sizes[order]
         ends = np.cumsum(widths)
         flat = ids[np.repeat(starts[order] - ends + widths, widths) + np.arange(ends[-1] if len(ends) else 0)]
-        last = ends[offsets[1:] + np.arange(len(texts))]
-        counts = np.diff(last, prepend=0)
-        return self.with_marked(texts, marked, flat, counts, end_id) if marked.any() else (flat, counts)
-
-    def with_marked(self, texts, marked, flat, counts, end_id):
-        """Put the ids of texts that may hold special tokens in their places."""
+        counts = np.diff(ends[offsets[1:] + np.arange(len(texts))], prepend=0)
+        if not marked.any():
+            return flat, counts
         parts = np.split(flat, np.cumsum(counts)[:-1])
         for i in np.flatnonzero(marked):
-            ids = self.library.encode(texts[int(i)].as_py(), add_special_tokens=False).ids
-            parts[i] = np.array([*ids, end_id], np.uint32)
+            parts[i] = np.array([*self.whole(texts, i), end_id], np.uint32)
         return np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
 
 
