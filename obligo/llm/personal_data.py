@@ -35,6 +35,8 @@ TRAINING_DOCUMENTS = 20_000
 CONFIDENCE = 0.9
 #: Pieces further apart than this many characters are not linked in the chain.
 CHAIN_REACH = 200
+#: Log-odds that a piece found by a pattern is what the pattern says.
+SETTLED = 20.0
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
@@ -178,9 +180,15 @@ def log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return (np.log(np.exp(x - top).sum(axis=axis, keepdims=True)) + top).squeeze(axis)
 
 
-def marginals(field: Field, graph: Graph, rounds: int = 12) -> np.ndarray:
-    """Label probabilities of every node by loopy belief propagation."""
+def marginals(field: Field, graph: Graph, known: np.ndarray | None = None, rounds: int = 12) -> np.ndarray:
+    """Label probabilities of every node by loopy belief propagation.
+
+    ``known`` gives the label of nodes that a pattern has settled, 0 for the others.
+    """
     own = graph.features @ field.node
+    if known is not None:
+        settled_nodes = np.flatnonzero(known)
+        own[settled_nodes, known[settled_nodes]] += SETTLED
     ahead, back, shared = np.zeros_like(own), np.zeros_like(own), np.zeros_like(own)
     same = np.where(np.eye(own.shape[1], dtype=bool), field.link, 0.0)
 
@@ -201,27 +209,29 @@ def marginals(field: Field, graph: Graph, rounds: int = 12) -> np.ndarray:
     return np.exp(belief - log_sum(belief, 1)[:, None])
 
 
-def fit_field(graph: Graph, labels: np.ndarray, steps: int = 400, decay: float = 1e-3) -> Field:
-    """Weights that maximise the pseudo-likelihood of labelled nodes.
+def fit_field(graph: Graph, labels: np.ndarray, steps: int = 800, decay: float = 1e-4) -> Field:
+    """Weights fitted piece by piece to labelled nodes.
 
-    Each node is predicted from its features, its neighbours' labels and the
-    labels of its repeats.  Without nodes the field knows nothing and labels
-    everything evenly.
+    Features and chain maximise the pseudo-likelihood, in which each node is
+    predicted from its features and its neighbours' labels.  The link is the
+    log-odds that repeats share a label, against chance; fitted together with
+    the features it would vanish wherever those suffice.  Without nodes the
+    field knows nothing and labels everything evenly.
     """
     k = len(LABELS)
     field = Field(np.zeros((FEATURES, k)), np.zeros((k, k)), 0.0)
     if not len(labels):
         return field
     truth = np.eye(k)[labels]
-    kin = np.zeros_like(truth)
     if len(graph.linked):
         tally = np.zeros((graph.group[-1] + 1, k))
         np.add.at(tally, graph.group, truth[graph.linked])
         others = tally[graph.group] - truth[graph.linked]
-        kin[graph.linked] = others / others.sum(axis=1, keepdims=True)
+        same = (truth[graph.linked] * others / others.sum(axis=1, keepdims=True)).sum()
+        field.link = max(0.0, float(np.log((k * same + 1) * (k - 1) / (k * (len(graph.linked) - same) + k - 1))))
     speed = 2.0
     for _ in range(steps):
-        score = graph.features @ field.node + field.link * kin
+        score = graph.features @ field.node
         np.add.at(score, graph.right, field.chain[labels[graph.left]])
         np.add.at(score, graph.left, field.chain.T[labels[graph.right]])
         wrong = truth - np.exp(score - log_sum(score, 1)[:, None])
@@ -231,7 +241,6 @@ def fit_field(graph: Graph, labels: np.ndarray, steps: int = 400, decay: float =
         n = len(labels)
         field.node += speed * (graph.features.T @ wrong / n - decay * field.node)
         field.chain += speed * (chain / n - decay * field.chain)
-        field.link = max(0.0, field.link + speed * ((wrong * kin).sum() / n - decay * field.link))
     return field
 
 
@@ -278,7 +287,8 @@ def all_spans(field: Field, texts: list[str]) -> list[list[tuple[int, int, int,
     spans = [[(*s, True) for s in found] for found in base]
     if not any(nodes):
         return spans
-    chances = marginals(field, build_graph(nodes))
+    known = [y for found, fixed in zip(nodes, base, strict=True) for y in piece_labels(found, fixed)]
+    chances = marginals(field, build_graph(nodes), np.array(known))
     best, at = chances.argmax(axis=1), 0
     for found, fixed, out in zip(nodes, base, spans, strict=True):
         for i, (start, end, *_) in enumerate(found, at):

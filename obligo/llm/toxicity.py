@@ -28,6 +28,8 @@ TRAINING_DOCUMENTS = 20_000
 #: Terms that tell toxic from clean documents best; the others are not used.
 TERMS = 4096
 LEAST_DOCUMENTS = 5
+#: Least chi-squared of a term against the label; chance alone passes this once in 10,000 terms.
+LEAST_SURPRISE = 15.0
 GRADES = 4
 STEM = 5
 #: Documents that open with the same characters are taken for copies in training.
@@ -175,7 +177,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     surprise = (a - n * t) * (a - n * t) / (n * t * (1 - t))          # chi-squared of a term against the label
     chosen = (used.select("toxic", F.explode("terms").alias("term")).groupBy("term")
               .agg(F.sum("toxic").alias("hits"), F.count(F.lit(1)).alias("documents"))
-              .where(F.col("documents") >= LEAST_DOCUMENTS)
+              .where((F.col("documents") >= LEAST_DOCUMENTS) & (surprise >= LEAST_SURPRISE))
               .orderBy(surprise.desc(), "term").limit(TERMS).collect())
     numbers = {r.term: i for i, r in enumerate(chosen)}
     typical = np.array([r.hits > 0.5 * r.documents for r in chosen], float)
