@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes that one step of a task works on; bounds a Python worker's memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+#: Rows of a step at most, for work whose memory grows with rows and not with text.
+SLICE_ROWS = 2048
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str,
-                limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each piece holds about ``limit`` bytes of text.
+                limit: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each piece holds about ``limit`` bytes of text and at most ``rows`` rows.
 
     A single longer text stays whole, in a piece of its own.
     """
@@ -28,7 +30,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str,
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+            stop = min(start + rows, max(start + 1, int(np.searchsorted(ends, before + limit, "right"))))
             yield batch.slice(start, stop - start)
             start = stop
 

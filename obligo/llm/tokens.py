@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 #: Words kept between batches, about 200 MB.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 650_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
