@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obligo.plans import assemble as A
+from obligo.session import checkpoint_dir
 from obligo.sources.tables import KEY, NIT, read_sources, read_table
 
 
@@ -14,6 +15,13 @@ def _cleaned(spark: SparkSession, root: str) -> A.Cleaned:
                                                        "customer_loads", "model_probabilities"]))
 
 
+def stored_inputs(spark: SparkSession, root: str) -> A.Cleaned:
+    """The cleaned inputs written to the shared checkpoint folder once, for jobs that assemble both frames."""
+    checkpoint_dir(spark)
+    cleaned = _cleaned(spark, root)
+    return A.Cleaned(**{name: df.checkpoint() for name, df in vars(cleaned).items()})
+
+
 def training_features(spark: SparkSession, root: str) -> DataFrame:
     """Training frame: latest label x every monthly payment row, with the 16 features."""
     return A.training_features(_cleaned(spark, root))

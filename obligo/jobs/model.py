@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obligo.jobs.assemble import scoring_features, training_features
-from obligo.operators.model import level_counts
+from obligo.jobs.assemble import scoring_features, stored_inputs, training_features
+from obligo.operators.model import binary_f1, level_counts, load_model, model_table, save_model
+from obligo.plans import assemble as A
 from obligo.plans import modeling as M
 from obligo.plans.assemble import FEATURES, ID, LABEL
+from obligo.session import output_root
 from obligo.sources.sinks import write_predictions
+from obligo.sources.tables import read_table
 
 FIXED_C = 1.0
 
@@ -41,26 +45,26 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 def cv_folds(spark: SparkSession, root: str) -> DataFrame:
     """Five stratified folds of the train rows."""
-    train = M.split(training_features(spark, root)).filter(F.col("split") == "train")
-    return M.folds(train).select(M.ROW_KEY, LABEL, "fold")
+    assigned = M.assign(training_features(spark, root))
+    return assigned.where(F.col("split") == "train").select(M.ROW_KEY, LABEL, "fold")
 
 
 def _fixed_model(spark: SparkSession, root: str, c: float = FIXED_C):
-    training = training_features(spark, root)
-    weighted = M.materialize(M.collapsed_rows(training))
+    weighted = M.materialize(M.collapsed_rows(training_features(spark, root)))
     return M.fit(weighted, c), weighted
 
 
 def fit_logistic_fixed_c(spark: SparkSession, root: str, c: float = FIXED_C) -> DataFrame:
     """Coefficient of every feature level, and the intercept, at strength ``c``."""
-    model, _ = _fixed_model(spark, root, c)
-    return spark.createDataFrame(model.coefficients(),
-                                 "feature string, level string, coefficient double")
+    model, weighted = _fixed_model(spark, root, c)
+    weighted.unpersist()
+    return spark.createDataFrame(model.coefficients(), "feature string, level string, coefficient double")
 
 
 def predict_fixed_c(spark: SparkSession, root: str, c: float = FIXED_C) -> DataFrame:
     """Probability of class 1 and predicted class of every obligation to score."""
-    model, _ = _fixed_model(spark, root, c)
+    model, weighted = _fixed_model(spark, root, c)
+    weighted.unpersist()
     scored = model.predict(scoring_features(spark, root))
     return scored.select("src_seq", ID, "probability", "prediction")
 
@@ -68,22 +72,23 @@ def predict_fixed_c(spark: SparkSession, root: str, c: float = FIXED_C) -> DataF
 def f1_fixed_c(spark: SparkSession, root: str, c: float = FIXED_C) -> DataFrame:
     """In-sample F1 of class 1 of the fixed-strength model on the training frame."""
     model, weighted = _fixed_model(spark, root, c)
-    from obligo.operators.model import binary_f1
-    return binary_f1(model.predict(weighted), LABEL, weight_col=M.WEIGHT)
+    found = binary_f1(model.predict(weighted), LABEL, weight_col=M.WEIGHT).checkpoint()
+    weighted.unpersist()
+    return found
 
 
 def cv_accuracy_by_c(spark: SparkSession, root: str) -> DataFrame:
     """Mean cross-validated accuracy for each of the ten strengths."""
-    train = M.split(training_features(spark, root)).filter(F.col("split") == "train")
-    scores = M.cross_validate(M.folds(train))
+    train = M.assign(training_features(spark, root)).where(F.col("split") == "train")
+    weighted = M.materialize(M.collapsed_rows(train, ["fold"]))
+    scores = M.search(weighted)
+    weighted.unpersist()
     return spark.createDataFrame(scores, "c double, mean_accuracy double")
 
 
 def selected_model(spark: SparkSession, root: str) -> DataFrame:
     """The strength chosen by cross-validation and the coefficients refit with it."""
-    trained = M.train_and_evaluate(training_features(spark, root))
-    rows = [(f, lvl, trained.model.c, w) for f, lvl, w in trained.model.coefficients()]
-    return spark.createDataFrame(rows, "feature string, level string, c double, coefficient double")
+    return model_table(spark, M.train_and_evaluate(training_features(spark, root)).model)
 
 
 def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
@@ -103,9 +108,39 @@ def train_and_evaluate_by_obligation(spark: SparkSession, root: str) -> DataFram
 
 
 def score_and_export(spark: SparkSession, root: str, out_dir: str | None = None,
-                     run_date: dt.date | None = None) -> DataFrame:
-    """Train, score every obligation to score and write the dated prediction file."""
-    trained = M.train_and_evaluate(training_features(spark, root))
-    scored = trained.model.predict(scoring_features(spark, root))
+                     run_date: dt.date | None = None, model_path: str | None = None) -> DataFrame:
+    """Train, score every obligation to score and write the dated prediction file.
+
+    With ``model_path`` the model saved there by ``train_and_save`` is used
+    and nothing is trained.
+    """
+    cleaned = stored_inputs(spark, root)
+    model = load_model(spark, model_path) if model_path else M.train_and_evaluate(A.training_features(cleaned)).model
+    scored = model.predict(A.scoring_features(read_table(spark, root, "scoring_list"), cleaned))
     predictions = scored.select(ID, F.col("prediction").alias(LABEL))
     return write_predictions(predictions, run_date or dt.date.today(), out_dir)
+
+
+def train_and_save(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Train as ``train_and_evaluate``, write the model's coefficients to ``path`` and return the F1 table."""
+    trained = M.train_and_evaluate(training_features(spark, root))
+    save_model(trained.model, spark, path)
+    return trained.evaluation
+
+
+def evaluate_saved(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """F1 of a saved model on the train and test splits, without training."""
+    rows = M.collapsed_rows(M.assign(training_features(spark, root)), ["split"])
+    return M.evaluate(load_model(spark, path), rows)
+
+
+def score_with_saved_model(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Probability and class of every obligation to score, by a saved model.
+
+    Without ``path`` a model is first trained and saved in a new folder.
+    """
+    if path is None:
+        path = f"{output_root(spark)}/models/{uuid.uuid4().hex}"
+        train_and_save(spark, root, path)
+    scored = load_model(spark, path).predict(scoring_features(spark, root), prediction_col=LABEL)
+    return scored.select("src_seq", ID, "probability", LABEL)

@@ -1,25 +1,24 @@
-"""One-hot logistic classification with Spark MLlib.
+"""One-hot logistic classification of categorical rows, fitted exactly.
 
-Features are categorical.  Every level seen in the fitting rows gets its own
-one-hot slot, a missing value is a level of its own, no level is dropped,
-and a level never seen in fitting encodes as all zeros.  Equal rows are
-collapsed into weighted rows first, so each optimiser pass scans distinct
-feature combinations instead of every source row.
+Every level seen in the fitting rows gets its own coefficient, a missing value
+is a level of its own, no level is dropped, and a level never seen in fitting
+counts as zero.  Equal rows are collapsed into weighted rows first, so each pass
+scans distinct feature combinations instead of every source row.
 
 The fit minimises ``C * sum(weight * logloss) + 0.5 * ||w||^2`` with an
-unpenalised intercept and unscaled features; MLlib's objective is the
-weighted mean loss plus ``regParam / 2 * ||w||^2``, so
-``regParam = 1 / (C * sum(weight))``.
+unpenalised intercept.  One level of each feature is always on, which makes
+first-order methods crawl, so the fit takes Newton steps: tasks sum gradient
+and curvature over their rows, the small linear system is solved on the
+driver.  Many fits (strengths, held-out folds) share each pass over the rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Text standing for a missing value while indexing; it cannot occur in data
@@ -54,31 +53,6 @@ def level_counts(df: DataFrame, features: list[str], weight_col: str | None = No
     return long.groupBy("feature", "level").agg(n.cast("bigint").alias("n_rows"))
 
 
-def levels_by_group(df: DataFrame, features: list[str], group: str) -> DataFrame:
-    """Distinct (group, feature, level text) triples, the missing level for null."""
-    lv = levels_frame(df, features).select(
-        group, *[F.col(f"_lvl_{c}").alias(c) for c in features])
-    return lv.unpivot([group], features, "feature", "level").distinct()
-
-
-def one_hot_pipeline(features: list[str]) -> Pipeline:
-    """Index each feature's levels, one-hot encode them and assemble a vector.
-
-    Unseen levels go to the indexer's extra slot, which the encoder drops:
-    they encode as all zeros.  Missing values were turned into a level first.
-    """
-    level_cols = [f"_lvl_{c}" for c in features]
-    index_cols = [f"_idx_{c}" for c in features]
-    vec_cols = [f"_vec_{c}" for c in features]
-    return Pipeline(stages=[
-        StringIndexer(inputCols=level_cols, outputCols=index_cols, handleInvalid="keep",
-                      stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=index_cols, outputCols=vec_cols, dropLast=True,
-                      handleInvalid="error"),
-        VectorAssembler(inputCols=vec_cols, outputCol="features"),
-    ])
-
-
 @dataclass
 class OneHotLogistic:
     """A fitted one-hot logistic model as a coefficient table.
@@ -125,60 +99,156 @@ class OneHotLogistic:
         return out
 
 
-def center_levels(levels: list[list[str]], weights: list[list[float]], intercept: float,
-                  present: set[tuple[int, str]] | None = None
-                  ) -> tuple[list[list[float]], float]:
-    """Move each feature's mean coefficient into the intercept.
+def level_lists(df: DataFrame, features: list[str]) -> list[list[str]]:
+    """Level texts of each feature in ``df``, in order, the missing level for null."""
+    found: dict[str, list[str]] = {f: [] for f in features}
+    for r in level_counts(df, features).collect():
+        found[r.feature].append(MISSING_LEVEL if r.level is None else r.level)
+    return [sorted(found[f]) for f in features]
+
+
+def encode(df: DataFrame, features: list[str], levels: list[list[str]], *keep: str) -> DataFrame:
+    """``keep`` and ``slots``: the position of each feature's level in the coefficient
+    vector, with the intercept's position last.  Unknown levels have position -1."""
+    slots, start = [], 0
+    for f, known in zip(features, levels, strict=True):
+        places = F.create_map(*[x for i, level in enumerate(known, start) for x in (F.lit(level), F.lit(i))])
+        slots.append(F.coalesce(F.try_element_at(places, F.col(f"_lvl_{f}")), F.lit(-1)) if known else F.lit(-1))
+        start += len(known)
+    return levels_frame(df, features).select(*keep, F.array(*slots, F.lit(start)).alias("slots"))
 
-    Every fitting row has exactly one level of every feature (missing is a
-    level), so adding ``a`` to the intercept and subtracting it from all of a
-    feature's levels leaves every fitted margin, and so the loss, unchanged,
-    while the L2 term is smallest when the feature's coefficients sum to zero.
-    The exact minimiser therefore has zero-sum blocks, and this shift puts an
-    approximate solution on that subspace exactly.  Those are also the
-    directions in which the optimiser converges slowest (only the weak
-    penalty pins them), so the shift removes most of its remaining error.
 
-    ``present`` restricts the shift to (feature index, level) pairs that
-    occur in the fitting rows; levels absent there are left as they are.
+class NotConverged(RuntimeError):
+    """A fit was still moving after the allowed number of steps."""
+
+
+@dataclass
+class Fit:
+    """One logistic fit: its strength, the fold it leaves out, and its state."""
+
+    c: float
+    held_out: int | None = None
+    beta: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    step: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    loss: float = np.inf
+    done: bool = False
+
+    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray, tol: float) -> None:
+        """Take a Newton step from the sums at ``beta``, or halve the last one if it went too far."""
+        penalty = np.r_[np.ones(len(self.beta) - 1), 0.0]
+        loss = self.c * loss + 0.5 * float((penalty * self.beta ** 2).sum())
+        if loss > self.loss + 1e-9 * abs(self.loss):
+            self.step = self.step / 2
+            self.beta = self.beta + self.step
+            return
+        self.loss = loss
+        self.step = np.linalg.solve(self.c * curvature + np.diag(penalty), self.c * gradient + penalty * self.beta)
+        self.beta = self.beta - self.step
+        self.done = bool(np.abs(self.step).max() < tol)
+
+
+def rows_of(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Slots as a matrix, then label, weight and fold of each encoded row."""
+    slots = np.stack(batch.column("slots").to_numpy(zero_copy_only=False)).astype(np.int64)
+    return slots, *(batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in ("label", "weight", "fold"))
+
+
+def newton_fits(encoded: DataFrame, fits: list[Fit], size: int, tol: float = 1e-8, steps: int = 100) -> list[Fit]:
+    """Fit all of ``fits`` on the same encoded rows, each on the folds it does not leave out.
+
+    ``encoded`` has ``slots``, ``label``, ``weight`` and ``fold``; ``size`` counts the
+    coefficients with the intercept.  Raises ``NotConverged`` if a fit still
+    moves by more than ``tol`` after ``steps`` passes.
     """
-    centred = []
-    for j, (lv, ws) in enumerate(zip(levels, weights)):
-        idx = {k for k, lvl in enumerate(lv) if present is None or (j, lvl) in present}
-        shift = sum(ws[k] for k in idx) / len(idx) if idx else 0.0
-        centred.append([w - shift if k in idx else w for k, w in enumerate(ws)])
-        intercept += shift
-    return centred, intercept
-
-
-def from_classifier(features: list[str], encoder: PipelineModel,
-                    classifier: LogisticRegressionModel, c: float,
-                    present: set[tuple[int, str]] | None = None) -> OneHotLogistic:
-    """Coefficient table of an MLlib fit on ``encoder``'s slots, with
-    :func:`center_levels` applied."""
-    levels = [list(labels) for labels in encoder.stages[0].labelsArray]
-    flat = classifier.coefficients.toArray()
-    weights, pos = [], 0
-    for labels in levels:
-        weights.append([float(w) for w in flat[pos:pos + len(labels)]])
-        pos += len(labels)
-    weights, intercept = center_levels(levels, weights, float(classifier.intercept), present)
-    return OneHotLogistic(list(features), levels, weights, intercept, c)
-
-
-def fit_encoder(df: DataFrame, features: list[str]) -> PipelineModel:
-    return one_hot_pipeline(features).fit(levels_frame(df, features))
-
-
-def fit_classifier(encoded: DataFrame, label: str, weight_col: str, c: float,
-                   total_weight: float, max_iter: int = 1000, tol: float = 1e-10
-                   ) -> LogisticRegressionModel:
-    """L2 logistic regression at strength ``c`` on weighted, encoded rows."""
-    lr = LogisticRegression(featuresCol="features", labelCol="_label", weightCol=weight_col,
-                            regParam=1.0 / (c * total_weight), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
-                            family="binomial")
-    return lr.fit(encoded.withColumn("_label", F.col(label).cast("double")))
+    for f in fits:
+        f.beta = np.zeros(size)
+
+    def sums(batches):
+        totals: dict[int, list] = {}
+        for batch in batches:
+            slots, y, weight, fold = rows_of(batch)
+            wide = slots.shape[1]
+            upper = np.triu_indices(wide)
+            pairs = slots[:, upper[0]] * size + slots[:, upper[1]]
+            for i, f in open_fits:
+                used = weight if f.held_out is None else np.where(fold == f.held_out, 0.0, weight)
+                score = f.beta[slots].sum(axis=1)
+                p = 0.5 * (1 + np.tanh(0.5 * score))
+                curve = used * p * (1 - p)
+                parts = (float((used * (np.logaddexp(0, score) - y * score)).sum()),
+                         np.bincount(slots.ravel(), np.repeat(used * (p - y), wide), size),
+                         np.bincount(pairs.ravel(), np.repeat(curve, pairs.shape[1]), size * size))
+                totals[i] = [a + b for a, b in zip(totals[i], parts, strict=True)] if i in totals else list(parts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(totals), pa.int32()), pa.array([t[0] for t in totals.values()], pa.float64()),
+             pa.array([np.r_[t[1], t[2]].tobytes() for t in totals.values()], pa.binary())], ["fit", "loss", "sums"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(x) for x in table["sums"].to_pylist()], axis=0)
+        return pa.table({"fit": table["fit"][:1], "loss": [float(np.sum(table["loss"].to_numpy()))],
+                         "sums": [total.tobytes()]})
+
+    schema = "fit int, loss double, sums binary"
+    for _ in range(steps):
+        open_fits = [(i, f) for i, f in enumerate(fits) if not f.done]
+        if not open_fits:
+            return fits
+        # One row per fit comes back, however many rows and tasks there are.
+        for r in encoded.mapInArrow(sums, schema).groupBy("fit").applyInArrow(add, schema).collect():
+            found = np.frombuffer(r.sums)
+            half = found[size:].reshape(size, size)
+            fits[r.fit].advance(r.loss, found[:size], half + half.T - np.diag(np.diag(half)), tol)
+    if all(f.done for f in fits):
+        return fits
+    raise NotConverged(f"{sum(not f.done for f in fits)} of {len(fits)} fits still move after {steps} steps")
+
+
+def held_out_accuracy(encoded: DataFrame, fits: list[Fit]) -> list[float]:
+    """Share of weight that each fit predicts rightly in the fold it left out."""
+    def hits(batches):
+        total = np.zeros((len(fits), 2))
+        for batch in batches:
+            slots, y, weight, fold = rows_of(batch)
+            for i, f in enumerate(fits):
+                right = (f.beta[slots].sum(axis=1) > 0) == (y > 0)
+                own = weight * (fold == f.held_out)
+                total[i] += (own * right).sum(), own.sum()
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(fits)), pa.int32()), *map(pa.array, total.T)],
+                                         ["fit", "right", "weight"])
+
+    rows = (encoded.mapInArrow(hits, "fit int, right double, weight double").groupBy("fit")
+            .agg(F.sum("right").alias("right"), F.sum("weight").alias("weight")).collect())
+    found = {r.fit: r.right / r.weight if r.weight else 0.0 for r in rows}
+    return [found[i] for i in range(len(fits))]
+
+
+def as_table(features: list[str], levels: list[list[str]], fitted: Fit) -> OneHotLogistic:
+    """A fit as a coefficient table."""
+    ends = np.cumsum([len(known) for known in levels])
+    weights = [part.tolist() for part in np.split(fitted.beta[:-1], ends[:-1])]
+    return OneHotLogistic(list(features), levels, weights, float(fitted.beta[-1]), fitted.c)
+
+
+def model_table(spark: SparkSession, model: OneHotLogistic) -> DataFrame:
+    """``feature, level, c, coefficient`` of every level and of the intercept."""
+    return spark.createDataFrame([(f, level, model.c, w) for f, level, w in model.coefficients()],
+                                 "feature string, level string, c double, coefficient double")
+
+
+def save_model(model: OneHotLogistic, spark: SparkSession, path: str) -> None:
+    """Write the coefficient table, with the order of the features, to a new folder."""
+    place = F.create_map(*[x for i, f in enumerate(model.features) for x in (F.lit(f), F.lit(i))])
+    model_table(spark, model).withColumn("place", F.try_element_at(place, F.col("feature"))).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> OneHotLogistic:
+    """A model written by ``save_model``."""
+    rows = spark.read.parquet(path).orderBy("place", "level").collect()
+    intercept = next(r for r in rows if r.feature == INTERCEPT)
+    features = list(dict.fromkeys(r.feature for r in rows if r.feature != INTERCEPT))
+    own = [[r for r in rows if r.feature == f] for f in features]
+    return OneHotLogistic(features, [[MISSING_LEVEL if r.level is None else r.level for r in part] for part in own],
+                          [[r.coefficient for r in part] for part in own], intercept.coefficient, intercept.c)
 
 
 def binary_f1(scored: DataFrame, label: str, prediction: str = "prediction",
@@ -193,10 +263,3 @@ def binary_f1(scored: DataFrame, label: str, prediction: str = "prediction",
     denom = 2 * F.col("tp") + F.col("fp") + F.col("fn")
     return counts.withColumn("f1", F.when(denom > 0, 2 * F.col("tp") / denom)
                              .otherwise(F.lit(0.0)))
-
-
-def weighted_accuracy(scored: DataFrame, label: str, weight_col: str,
-                      prediction: str = "prediction") -> Column:
-    """Aggregate: share of weight whose 0/1 prediction equals the label."""
-    hit = F.when(F.col(prediction) == F.col(label), F.col(weight_col)).otherwise(0)
-    return F.sum(hit) / F.sum(weight_col)

@@ -1,26 +1,23 @@
 """Training, model search, evaluation and scoring on the assembled frames.
 
-The search fits one L2 logistic model per (strength, fold) pair.  The fits
-are independent Spark jobs over a small, checkpointed frame of weighted
-distinct rows, so they are submitted concurrently from a thread pool, the
-same way MLlib's ``CrossValidator`` runs parallel fits.
+Rows are marked with their split and fold, then collapsed once into weighted
+distinct rows.  That small stored frame serves the search over strengths, the
+refit and the evaluation.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obligo.operators.model import (OneHotLogistic, binary_f1, collapse, fit_classifier,
-                                    fit_encoder, from_classifier, levels_by_group, levels_frame,
-                                    weighted_accuracy)
-from obligo.operators.sampling import exact_split, stratified_folds
+from obligo.operators.model import (Fit, OneHotLogistic, as_table, binary_f1, collapse, encode,
+                                    held_out_accuracy, level_lists, newton_fits)
+from obligo.operators.sampling import exact_split, fold_column, split_condition, stratified_folds
 from obligo.plans.assemble import FEATURES, ID, LABEL
+from obligo.session import checkpoint_dir
 
 # Ten regularisation strengths, log-spaced from 1e-4 to 1e4.
 C_GRID = [10 ** (-4 + 8 * k / 9) for k in range(10)]
@@ -30,33 +27,19 @@ TEST_SHARE = 0.2
 N_FOLDS = 5
 ROW_KEY = "pay_src_seq"
 WEIGHT = "weight"
-
-
-# Rows per partition of the small weighted frames the optimiser scans many
-# times: few partitions keep each of its passes cheap, while large inputs
-# still spread over the cluster.
-ROWS_PER_PARTITION = 400_000
-# Optimiser settings: reported coefficients need a tight tolerance (the
-# all-levels one-hot design is nearly collinear, so L-BFGS converges slowly);
-# the strength search only compares accuracies.
-PRECISE = {"max_iter": 5000, "tol": 1e-12}
-SEARCH = {"max_iter": 300, "tol": 1e-6}
+# Weighted rows per task of a fitting pass.
+ROWS_PER_PARTITION = 20_000
 
 
 def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder (cutting its lineage, so a
     lost executor recomputes from stored data), with a partition count sized
-    to its row count, and keep it cached."""
-    from obligo.session import checkpoint_dir
+    to its row count, and keep it cached until ``unpersist``."""
     checkpoint_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
     rows = stored.count()
-    wanted = max(1, min(-(-rows // rows_per_partition),
-                        4 * df.sparkSession.sparkContext.defaultParallelism))
-    have = stored.rdd.getNumPartitions()
-    sized = stored.coalesce(wanted) if wanted < have else (
-        stored.repartition(wanted) if wanted > have else stored)
-    return sized.persist(StorageLevel.MEMORY_AND_DISK)
+    spread = min(df.sparkSession.sparkContext.defaultParallelism, -(-rows // 1000))
+    return stored.repartition(max(1, spread, -(-rows // rows_per_partition))).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def collapsed_rows(training: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -64,16 +47,21 @@ def collapsed_rows(training: DataFrame, extra: list[str] | None = None) -> DataF
     return collapse(training, (extra or []) + [LABEL] + FEATURES, WEIGHT)
 
 
-def fit(weighted: DataFrame, c: float, max_iter: int = PRECISE["max_iter"],
-        tol: float = PRECISE["tol"]) -> OneHotLogistic:
-    """Encoder and classifier fitted on weighted rows at strength ``c``."""
-    encoder = fit_encoder(weighted, FEATURES)
-    encoded = encoder.transform(levels_frame(weighted, FEATURES)).select(
-        "features", LABEL, WEIGHT).persist(StorageLevel.MEMORY_AND_DISK)
-    total = encoded.agg(F.sum(WEIGHT)).first()[0]
-    model = fit_classifier(encoded, LABEL, WEIGHT, c, float(total), max_iter, tol)
+def encoded_rows(weighted: DataFrame, levels: list[list[str]]) -> DataFrame:
+    """Weighted rows as the fits read them; ``fold`` is -1 where there is none."""
+    fold = F.coalesce("fold", F.lit(-1)) if "fold" in weighted.columns else F.lit(-1)
+    rows = weighted.select(*FEATURES, F.col(LABEL).alias("label"), F.col(WEIGHT).cast("double").alias("weight"),
+                           fold.alias("fold"))
+    return encode(rows, FEATURES, levels, "label", "weight", "fold").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit(weighted: DataFrame, c: float) -> OneHotLogistic:
+    """The exact fit on weighted rows at strength ``c``."""
+    levels = level_lists(weighted, FEATURES)
+    encoded = encoded_rows(weighted, levels)
+    fitted, = newton_fits(encoded, [Fit(c)], 1 + sum(map(len, levels)))
     encoded.unpersist()
-    return from_classifier(FEATURES, encoder, model, c)
+    return as_table(FEATURES, levels, fitted)
 
 
 def split(training: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE
@@ -85,42 +73,33 @@ def folds(train_rows: DataFrame, k: int = N_FOLDS, seed: int = FOLD_SEED) -> Dat
     return stratified_folds(train_rows, ROW_KEY, LABEL, k, seed)
 
 
-def cross_validate(train_with_folds: DataFrame, cs: list[float] = C_GRID, k: int = N_FOLDS,
-                   parallelism: int = 8, max_iter: int = SEARCH["max_iter"],
-                   tol: float = SEARCH["tol"]) -> list[tuple[float, float]]:
-    """Mean held-out accuracy for each strength, levels taken from all train rows.
+def assign(training: DataFrame, by_obligation: bool = False) -> DataFrame:
+    """Every training row with its ``split`` and, in the train split, its ``fold``.
 
-    A level that no fitting fold shows keeps its zero coefficient; the other
-    levels of each feature are centred as in a full fit.
+    Payment rows are drawn one by one, or whole obligations (IDs) with
+    ``by_obligation``.  Only keys and labels are read to find the cut-offs.
     """
-    weighted = materialize(collapsed_rows(train_with_folds, ["fold"]))
-    encoder = fit_encoder(weighted, FEATURES)
-    encoded = materialize(encoder.transform(levels_frame(weighted, FEATURES))
-                          .select("fold", LABEL, WEIGHT, "features", *FEATURES))
-    fold_weight = {r["fold"]: float(r["w"]) for r in
-                   encoded.groupBy("fold").agg(F.sum(WEIGHT).alias("w")).collect()}
-    total = sum(fold_weight.values())
-    position = {f: j for j, f in enumerate(FEATURES)}
-    seen_in = defaultdict(set)
-    for r in levels_by_group(weighted, FEATURES, "fold").collect():
-        seen_in[r["fold"]].add((position[r["feature"]], r["level"]))
-
-    def held_out_accuracy(task: tuple[float, int]) -> tuple[float, int, float]:
-        c, f = task
-        classifier = fit_classifier(encoded.filter(F.col("fold") != f), LABEL, WEIGHT, c,
-                                    total - fold_weight.get(f, 0.0), max_iter, tol)
-        present = set().union(*[v for g, v in seen_in.items() if g != f])
-        model = from_classifier(FEATURES, encoder, classifier, c, present)
-        scored = model.predict(encoded.filter(F.col("fold") == f))
-        acc = scored.agg(weighted_accuracy(scored, LABEL, WEIGHT)).first()[0]
-        return c, f, float(acc) if acc is not None else 0.0
-
-    tasks = [(c, f) for c in cs for f in range(k)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(held_out_accuracy, tasks))
+    key = ID if by_obligation else ROW_KEY
+    keys = training.select(key, LABEL)
+    keys = (keys.distinct() if by_obligation else keys).checkpoint()
+    test = split_condition(keys, key, TEST_SHARE, SPLIT_SEED)
+    fold = fold_column(keys.where(~test), key, LABEL, N_FOLDS, FOLD_SEED)
+    return training.withColumns({"split": F.when(test, F.lit("test")).otherwise(F.lit("train")),
+                                 "fold": F.when(~test, fold)})
+
+
+def search(train: DataFrame, cs: list[float] = C_GRID, k: int = N_FOLDS) -> list[tuple[float, float]]:
+    """Mean held-out accuracy of each strength on weighted rows with ``fold``.
+
+    Levels come from all rows, so a level that only the held-out fold shows has
+    coefficient 0.
+    """
+    levels = level_lists(train, FEATURES)
+    encoded = encoded_rows(train, levels)
+    fits = newton_fits(encoded, [Fit(c, f) for c in cs for f in range(k)], 1 + sum(map(len, levels)))
+    accuracy = held_out_accuracy(encoded, fits)
     encoded.unpersist()
-    weighted.unpersist()
-    return [(c, sum(a for cc, _, a in results if cc == c) / k) for c in cs]
+    return [(c, sum(accuracy[i * k:(i + 1) * k]) / k) for i, c in enumerate(cs)]
 
 
 def best_strength(scores: list[tuple[float, float]]) -> float:
@@ -137,26 +116,14 @@ class Trained:
     evaluation: DataFrame
 
 
-def split_obligations(training: DataFrame, seed: int = SPLIT_SEED, fold_seed: int = FOLD_SEED,
-                      test_share: float = TEST_SHARE, k: int = N_FOLDS
-                      ) -> tuple[DataFrame, DataFrame]:
-    """Split whole obligations: ceil(test_share * IDs) IDs are 'test', and
-    the train IDs get k folds stratified by label (sizes in IDs differ by at
-    most one per label).  Returns every row with ``split`` and the train rows
-    with ``fold``.  The per-ID tables are joined back on ID; an ID holds one
-    row per payment month, so the joins are balanced.
-    """
-    ids = training.select(ID, LABEL).distinct()
-    id_split = materialize(exact_split(ids, ID, test_share, seed))
-    assigned = materialize(training.join(id_split.select(ID, "split"), ID))
-    train_ids = id_split.filter(F.col("split") == "train").select(ID, LABEL)
-    id_folds = stratified_folds(train_ids, ID, LABEL, k, fold_seed).select(ID, "fold")
-    with_folds = assigned.filter(F.col("split") == "train").join(id_folds, ID)
-    return assigned, with_folds
+def evaluate(model: OneHotLogistic, weighted: DataFrame) -> DataFrame:
+    """n_rows and F1 of class 1 for each ``split`` of weighted rows."""
+    f1 = binary_f1(model.predict(weighted), LABEL, weight_col=WEIGHT, group=["split"])
+    sizes = weighted.groupBy("split").agg(F.sum(WEIGHT).cast("bigint").alias("n_rows"))
+    return sizes.join(f1, "split").select("split", "n_rows", "f1")
 
 
-def train_and_evaluate(training: DataFrame, cs: list[float] = C_GRID, parallelism: int = 8,
-                       by_obligation: bool = False) -> Trained:
+def train_and_evaluate(training: DataFrame, cs: list[float] = C_GRID, by_obligation: bool = False) -> Trained:
     """Split, search the strength by cross-validation, refit on the train
     split and report n_rows and F1 of class 1 on train and test.
 
@@ -165,19 +132,10 @@ def train_and_evaluate(training: DataFrame, cs: list[float] = C_GRID, parallelis
     instead, stratified by their label, so no test obligation is seen in
     fitting and test F1 measures scoring of unseen obligations.
     """
-    if by_obligation:
-        assigned, with_folds = split_obligations(training)
-        train_rows = assigned.filter(F.col("split") == "train")
-    else:
-        assigned = materialize(split(training))
-        train_rows = assigned.filter(F.col("split") == "train")
-        with_folds = folds(train_rows)
-    cv = cross_validate(with_folds, cs, parallelism=parallelism)
-    c = best_strength(cv)
-    model = fit(materialize(collapsed_rows(train_rows)), c)
-    weighted = collapsed_rows(assigned, ["split"])
-    scored = model.predict(weighted)
-    f1 = binary_f1(scored, LABEL, weight_col=WEIGHT, group=["split"])
-    sizes = weighted.groupBy("split").agg(F.sum(WEIGHT).cast("bigint").alias("n_rows"))
-    evaluation = sizes.join(f1, "split").select("split", "n_rows", "f1")
+    weighted = materialize(collapsed_rows(assign(training, by_obligation), ["split", "fold"]))
+    train = weighted.where(F.col("split") == "train")
+    cv = search(train, cs)
+    model = fit(train, best_strength(cv))
+    evaluation = evaluate(model, weighted).checkpoint()
+    weighted.unpersist()
     return Trained(model, cv, evaluation)

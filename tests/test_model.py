@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from obligo.jobs import model as J
 from obligo.jobs import expected_sql as R
-from obligo.operators.model import (OneHotLogistic, binary_f1, center_levels, fit_encoder,
-                                    levels_frame)
+from obligo.operators.model import (MISSING_LEVEL, Fit, NotConverged, OneHotLogistic, binary_f1, encode,
+                                    held_out_accuracy, level_lists, newton_fits)
+from obligo.operators import sampling
 from obligo.operators.sampling import exact_split, stratified_folds
 from obligo.plans import modeling as M
 from tests.compare import assert_same, duck
@@ -90,32 +91,44 @@ def test_fixed_strength_probabilities_match_newton_solve(spark, tiny):
     assert (rows["prediction"].to_numpy()[clear] == (exact[clear] > 0.5)).all()
 
 
-def test_centring_keeps_margins_and_sums_blocks_to_zero():
-    rng = np.random.default_rng(5)
-    levels = [["a", "b", "c"], ["x", "y"], ["only"]]
-    weights = [list(rng.normal(size=len(lv))) for lv in levels]
-    centred, b = center_levels(levels, weights, 0.3)
-    for ws in centred:
-        assert abs(sum(ws)) < 1e-12
-    for i, j, k in [(0, 0, 0), (2, 1, 0), (1, 0, 0)]:
-        before = 0.3 + weights[0][i] + weights[1][j] + weights[2][k]
-        after = b + centred[0][i] + centred[1][j] + centred[2][k]
-        assert abs(before - after) < 1e-12
-    # A level absent from the fitting rows keeps its coefficient.
-    part, b2 = center_levels(levels, weights, 0.3, present={(0, "a"), (0, "b"), (1, "x"),
-                                                             (1, "y"), (2, "only")})
-    assert part[0][2] == weights[0][2] and abs(part[0][0] + part[0][1]) < 1e-12
-
-
-def test_encoder_null_is_a_level_and_unseen_is_zero(spark):
-    fit_rows = spark.createDataFrame([("a",), ("b",), (None,)], "f string")
-    encoder = fit_encoder(fit_rows, ["f"])
-    out = encoder.transform(levels_frame(spark.createDataFrame([("a",), (None,), ("z",)], "f string"),
-                                         ["f"])).select("features").collect()
-    vecs = [r.features.toArray().tolist() for r in out]
-    assert len(vecs[0]) == 3
-    assert sum(vecs[0]) == 1 and sum(vecs[1]) == 1 and vecs[0] != vecs[1]
-    assert vecs[2] == [0.0, 0.0, 0.0]
+def test_null_is_a_level_and_unseen_counts_as_zero(spark):
+    rows = spark.createDataFrame([("a",), ("b",), (None,)], "f string")
+    levels = level_lists(rows, ["f"])
+    assert levels == [[MISSING_LEVEL, "a", "b"]]
+    asked = spark.createDataFrame([(1, "a"), (2, None), (3, "z")], "i int, f string")
+    slots = {r.i: r.slots for r in encode(asked, ["f"], levels, "i").collect()}
+    assert slots == {1: [1, 3], 2: [0, 3], 3: [-1, 3]}
+    model = OneHotLogistic(["f"], levels, [[1.0, 2.0, 3.0]], 0.5, 1.0)
+    margins = {r.i: r.probability for r in model.predict(asked).collect()}
+    assert all(abs(margins[i] - 1 / (1 + math.exp(-m))) < 1e-12 for i, m in ((1, 2.5), (2, 1.5), (3, 0.5)))
+
+
+def test_search_fits_match_newton_solve(spark, tiny):
+    from obligo.jobs.assemble import training_features
+    train = M.assign(training_features(spark, tiny)).where("split = 'train'")
+    weighted = M.collapsed_rows(train, ["fold"]).cache()
+    levels = level_lists(weighted, M.FEATURES)
+    fits = [Fit(c, fold) for c in (M.C_GRID[0], M.C_GRID[6], M.C_GRID[9]) for fold in (0, 3)]
+    encoded = M.encoded_rows(weighted, levels)
+    newton_fits(encoded, fits, 1 + sum(map(len, levels)))
+    frame = weighted.toPandas()
+    order = [(f, None if v == MISSING_LEVEL else v) for f, known in zip(M.FEATURES, levels) for v in known]
+    X, y = _design(frame, order), frame["var_rpta_alt"].to_numpy(float)
+    accuracy = held_out_accuracy(encoded, fits)
+    for f, got in zip(fits, accuracy):
+        out = frame["fold"].to_numpy() == f.held_out
+        w = frame["weight"].to_numpy(float)
+        beta = _newton(X[~out], y[~out], w[~out], f.c, 200)
+        assert np.allclose(f.beta, beta, atol=1e-4, rtol=1e-3)
+        right = (X[out] @ beta[:-1] + beta[-1] > 0) == (y[out] > 0)
+        assert abs(got - (w[out] * right).sum() / w[out].sum()) < 1e-9
+
+
+def test_a_fit_that_stops_early_is_an_error(spark):
+    rows = spark.createDataFrame([([0, 2], 1, 3.0, -1), ([1, 2], 0, 2.0, -1), ([0, 2], 0, 1.0, -1)],
+                                 "slots array<int>, label int, weight double, fold int")
+    with pytest.raises(NotConverged):
+        newton_fits(rows, [Fit(1.0)], 3, steps=2)
 
 
 def test_exact_split_size_and_partition_independence(spark):
@@ -172,21 +185,25 @@ def test_predictions_carry_every_scoring_row(spark, tiny):
 def test_obligation_split_keeps_each_id_on_one_side(spark, tiny):
     from obligo.jobs.assemble import training_features
     training = training_features(spark, tiny)
-    assigned, with_folds = M.split_obligations(training)
+    assigned = M.assign(training, by_obligation=True).cache()
     assert assigned.count() == training.count()
-    sides = assigned.groupBy("ID").agg(F.count_distinct("split").alias("n")).filter("n > 1")
-    assert sides.count() == 0
-    n_ids = training.select("ID").distinct().count()
-    test_ids = assigned.filter(F.col("split") == "test").select("ID").distinct().count()
-    assert test_ids == math.ceil(0.2 * n_ids)
-    folds = with_folds.select("ID", "var_rpta_alt", "fold").distinct()
-    assert folds.groupBy("ID").count().filter("count > 1").count() == 0
-    sizes = folds.groupBy("var_rpta_alt", "fold").count().collect()
+    assert assigned.groupBy("ID").agg(F.count_distinct("split", F.coalesce("fold", F.lit(-1))).alias("n")
+                                      ).filter("n > 1").count() == 0
+    ids = assigned.select("ID", "var_rpta_alt", "split", "fold").distinct().collect()
+    assert sum(r.split == "test" for r in ids) == math.ceil(0.2 * len(ids))
+    assert all((r.fold is None) == (r.split == "test") for r in ids)
     for y in (0, 1):
-        counts = [r["count"] for r in sizes if r.var_rpta_alt == y]
+        counts = [sum(r.fold == f and r.var_rpta_alt == y for r in ids) for f in range(5)]
         assert max(counts) - min(counts) <= 1
-    train_rows = assigned.filter(F.col("split") == "train").count()
-    assert with_folds.count() == train_rows
+
+
+def test_cut_offs_are_refined_in_large_ranges(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "READ_KEYS", 3)
+    monkeypatch.setattr(sampling, "BITS", 2)
+    df = spark.range(0, 500).select(F.col("id").alias("k"), (F.col("id") % 3).cast("int").alias("y"))
+    assert exact_split(df, "k", 0.3).filter("split = 'test'").count() == 150
+    sizes = [r["count"] for r in stratified_folds(df, "k", "y", 4).groupBy("y", "fold").count().collect()]
+    assert len(sizes) == 12 and max(sizes) - min(sizes) <= 1
 
 
 def test_obligation_split_evaluation_reports_both_sides(spark, tiny):
