@@ -55,12 +55,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Default folder for written tables, reports and prediction files.
+    """Default folder for written tables, reports, prediction files and streams.
 
-    ``obligo.output.dir`` if set, otherwise a folder next to the shared
-    checkpoint folder.
+    ``obligo.output.dir`` if set, otherwise ``obligo-output`` in the folder that
+    ``spark.checkpoint.dir`` names.  Spark keeps each session's checkpoints in a
+    folder of its own below that, so outputs go beside it: sessions with equal
+    settings share them.
     """
     found = spark.conf.get("obligo.output.dir", None)
     if found:
         return found.rstrip("/")
-    return checkpoint_dir(spark) + "/obligo-output"
+    return checkpoint_dir(spark).rpartition("/")[0] + "/obligo-output"

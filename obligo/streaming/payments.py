@@ -7,8 +7,8 @@ cut-off dates for the cadence, and the best row so far for the latest
 payment.  Each micro-batch emits only the obligations it changed, which are
 upserted into a keyed table.  The stream's checkpoint records which files
 were consumed and the state after each batch, so a stopped run resumes
-without losing or repeating rows; a replayed batch rewrites the same table
-version and is therefore applied once.
+without losing or repeating rows; a replayed batch rewrites its own piece of
+the table and is therefore applied once.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from obligo.operators.clean import drop_all_zero
 from obligo.operators.history import cadence
 from obligo.plans.prepare import INACTIVE_WHEN_ZERO, LATEST_PAYMENT_COLUMNS
 from obligo.functions.columns import nan_to_null
-from obligo.session import checkpoint_dir, output_root
+from obligo.session import output_root
 from obligo.sources.tables import KEY, SCHEMAS
 from obligo.streaming.keyed_table import KeyedTable
 
@@ -69,9 +69,10 @@ def run_into_table(updates: DataFrame, table: KeyedTable, checkpoint: str,
 
 
 def _paths(spark: SparkSession, name: str, target_dir: str | None, checkpoint: str | None):
-    target = target_dir or f"{output_root(spark)}/streams/{name}"
-    ck = checkpoint or f"{checkpoint_dir(spark)}/streams/{name}"
-    return target, ck
+    """Table and checkpoint of a stream, side by side in the output folder by
+    default: a later session must find both or neither."""
+    base = f"{output_root(spark)}/streams/{name}"
+    return target_dir or f"{base}/table", checkpoint or f"{base}/checkpoint"
 
 
 def cadence_stream(spark: SparkSession, source_dir: str, target_dir: str | None = None,

@@ -13,10 +13,14 @@ from obligo.sources.tables import NIT
 from obligo.streaming.keyed_table import KeyedTable
 
 
-def newest_wins(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge rule: per customer keep the row of the newest load (ties to the
-    lowest src_seq), so re-applying a load or applying an older one changes nothing."""
-    return latest_per_key(current.unionByName(updates), [NIT], LOAD_DATE)
+def newest_load(rows: DataFrame) -> DataFrame:
+    """Per customer the row of the newest load (ties to the lowest src_seq), so
+    re-applying a load or applying an older one changes nothing."""
+    return latest_per_key(rows, [NIT], LOAD_DATE)
+
+
+def customer_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, [NIT], newest_load)
 
 
 def load_rows(load: DataFrame) -> DataFrame:
@@ -26,7 +30,7 @@ def load_rows(load: DataFrame) -> DataFrame:
 
 
 def merge_load(table: KeyedTable, load: DataFrame) -> None:
-    table.upsert(load_rows(load), table.next_version(), newest_wins)
+    table.upsert(load_rows(load), table.next_version())
 
 
 def merge_loads(spark: SparkSession, loads: DataFrame, target_dir: str | None = None
@@ -36,7 +40,7 @@ def merge_loads(spark: SparkSession, loads: DataFrame, target_dir: str | None =
     Only the list of load dates (one entry per ingestion) reaches the driver.
     """
     target = target_dir or f"{output_root(spark)}/tables/current_customers"
-    table = KeyedTable(spark, target, [NIT])
+    table = customer_table(spark, target)
     dates = sorted(tuple(r) for r in loads.select(*LOAD_DATE).distinct().collect())
     for y, m, d in dates:
         one = loads.filter((F.col("year") == y) & (F.col("month") == m)

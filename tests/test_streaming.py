@@ -2,14 +2,16 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from obligo.jobs import incremental, prepare
 from obligo.plans import prepare as P
+from obligo.session import checkpoint_dir, output_root
 from obligo.sources.tables import SCHEMAS
-from obligo.streaming import payments
+from obligo.streaming import keyed_table, payments
 from obligo.streaming.keyed_table import KeyedTable
-from obligo.streaming.snapshots import merge_load
+from obligo.streaming.snapshots import customer_table, merge_load
 from tests.compare import rows_of_spark
 
 
@@ -67,19 +69,59 @@ def test_latest_payment_stream_keeps_first_row_of_newest_cut_off(spark, tmp_path
     assert [(r.nit_enmascarado, r.src_seq, r.pago_total) for r in rows] == [(1, 1, 5.0)]
 
 
-def test_keyed_table_replay_is_a_no_op(spark, tmp_path):
+def test_keyed_table_replay_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "k"), ["k"])
-    table.upsert(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 0)
-    table.upsert(spark.createDataFrame([(2, "c")], "k int, v string"), 1)
-    table.upsert(spark.createDataFrame([(2, "zzz")], "k int, v string"), 1)
-    assert sorted(table.read().collect()) == [(1, "a"), (2, "c")]
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    second = spark.createDataFrame([(2, "c"), (3, None)], "k int, v string")
+    for rows, version in ((first, 0), (second, 1), (second, 1), (first, 0)):
+        table.upsert(rows, version)
+    assert sorted(table.read().collect()) == [(1, "a"), (2, "c"), (3, None)]
+
+
+def test_full_copies_replace_many_small_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FULL_COPY_AFTER", 2)
+    table = KeyedTable(spark, str(tmp_path / "k"), ["k"])
+    for n in range(7):
+        table.upsert(spark.createDataFrame([(n % 3, n)], "k int, v int"), n)
+        written = spark.read.parquet(f"{table.path}/v={n}")
+        assert written.count() == 1
+    assert len(table.pieces("full")) == 2
+    assert sorted(table.read().collect()) == [(0, 6), (1, 4), (2, 5)]
+
+
+def test_stream_stopped_between_write_and_commit_resumes(spark, tmp_path, monkeypatch):
+    # Made-up payments; the stop is forced right after the second batch reached the table.
+    batches = [[_payment(1, 1, 10, 20230131, 5.0, 5.0)], [_payment(2, 1, 10, 20230228, 5.0, 5.0)]]
+    src = _files(spark, str(tmp_path / "src"), batches)
+    target, ck = str(tmp_path / "t"), str(tmp_path / "ck")
+    upsert = KeyedTable.upsert
+
+    def stopped(self, updates, version):
+        upsert(self, updates, version)
+        if version == 1:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(KeyedTable, "upsert", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        payments.cadence_stream(spark, src, target, ck)
+    monkeypatch.setattr(KeyedTable, "upsert", upsert)
+    _files(spark, src, [[_payment(3, 1, 10, 20230331, 5.0, 5.0)]])
+    row, = payments.cadence_stream(spark, src, target, ck).collect()
+    assert row.fechas == [20230131, 20230228, 20230331] and row.frecuencia_meses == "1"
+
+
+def test_sessions_with_equal_settings_share_outputs(spark):
+    before, inner = output_root(spark), checkpoint_dir(spark)
+    # Setting the folder again gives Spark's next session folder below it.
+    spark.sparkContext.setCheckpointDir(inner.rpartition("/")[0])
+    assert checkpoint_dir(spark) != inner and output_root(spark) == before
 
 
 def test_snapshot_merge_equals_latest_snapshot_and_is_idempotent(spark, odd, tmp_path):
     got = incremental.customer_snapshot_merge(spark, odd, str(tmp_path / "cur"))
     expected = prepare.latest_customer_snapshot(spark, odd)
     assert _sorted(got, expected.columns) == _sorted(expected, expected.columns)
-    table = KeyedTable(spark, str(tmp_path / "cur"), ["nit_enmascarado"])
+    table = customer_table(spark, str(tmp_path / "cur"))
     loads = spark.read.parquet(f"{odd}/customer_loads.parquet")
     oldest = loads.filter((F.col("year") == 2022) & (F.col("month") == 12))
     merge_load(table, oldest)
