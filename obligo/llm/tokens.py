@@ -49,17 +49,24 @@ class WordTokenizer:
         ``word,`` is the ids of ``word`` and ``,``.
         """
         known, pieces = self.known, self.pieces
+        stems = [w[:-1] if w[-1] in ".," and w[-2:-1].isalpha() else w for w in words]
+        self.learn_letters([s for s in set(stems) if s not in known and not s.isascii() and s.isalpha()])
         ends = {mark: pieces(mark) for mark in ".,"}
-        for word in words:
-            mark = word[-1]
-            if mark in ends and word[-2:-1].isalpha():
-                stem = word[:-1]
-                found = known.get(stem)
-                if found is None:
-                    found = known[stem] = pieces(stem)
-                known[word] = found + ends[mark]
-            elif word not in known:
-                known[word] = pieces(word)
+        for word, stem in zip(words, stems, strict=True):
+            found = known.get(stem)
+            if found is None:
+                found = known[stem] = pieces(stem)
+            if stem is not word:
+                known[word] = found + ends[word[-1]]
+
+    def learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters together: each is one piece of the joined line."""
+        line = self.library.normalizer.normalize_str(" ".join(words))
+        parts = self.library.pre_tokenizer.pre_tokenize_str(line)
+        if len(parts) == len(words):
+            merges = self.library.model.tokenize
+            for word, (part, _) in zip(words, parts, strict=True):
+                self.known[word] = array("I", [t.id for t in merges(part)]).tobytes()
 
     def coded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
         """Words of a column without nulls: whether a text may hold special tokens, where
