@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obligo.operators.joins import lookup_join
 from obligo.plans import assemble as A
 from obligo.session import checkpoint_dir
 from obligo.sources.tables import KEY, NIT, read_sources, read_table
@@ -46,8 +47,8 @@ def scoring_coverage(spark: SparkSession, root: str) -> DataFrame:
     flag = lambda df, keys, name: df.select(*keys).withColumn(name, F.lit(True))
     rows = (s.join(flag(c.latest_label, KEY, "has_label"), KEY, "left")
             .join(flag(c.latest_payment, KEY, "has_payment"), KEY, "left")
-            .join(flag(c.latest_score, KEY, "has_score"), KEY, "left")
-            .join(flag(c.latest_snapshot, [NIT], "has_customer"), [NIT], "left"))
+            .join(flag(c.latest_score, KEY, "has_score"), KEY, "left"))
+    rows = lookup_join(rows, flag(c.latest_snapshot, [NIT], "has_customer"), [NIT], hot_from=s)
     flags = [F.coalesce(F.col(n), F.lit(False)).alias(n)
              for n in ("has_label", "has_payment", "has_customer", "has_score")]
     return (rows.select(*flags).groupBy("has_label", "has_payment", "has_customer", "has_score")

@@ -3,100 +3,81 @@
 A lookup side holds at most one row per key (a latest snapshot, a latest
 label).  The other side may be very skewed: one corporate customer can own a
 large share of all obligations, so a plain shuffle join on the customer id
-sends that share to a single task.  ``lookup_join`` finds such hot keys from
-a small sample, spreads each hot key's rows over ``salts`` tasks and copies
-only the hot keys' lookup rows ``salts`` times.  The hot-key list is bounded
-by ``1 / hot_share`` entries and travels in the plan as a literal predicate.
+sends that share to a single task.  ``lookup_joins`` estimates the share of each
+key from a sample.  A key with more rows than a task should get is spread over
+as many tasks as its share asks for, and its lookup rows are copied to them.
+At most one key per task can qualify, so the list is small and travels in the
+plan as a literal.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: A key is spread once it fills this many tasks' worth of rows.
+FULL_TASKS = 2.0
+
+
+def key_hash(df: DataFrame, keys: list[str], types: dict | None = None) -> Column:
+    """One number for a key; ``types`` aligns the columns of another table.
+
+    Two keys with the same number are spread alike on both sides, which
+    changes no result.
+    """
+    types = types or {f.name: f.dataType for f in df.schema.fields}
+    return F.xxhash64(*[F.col(k).cast(types[k]) for k in keys])
+
 
-def hot_keys(df: DataFrame, keys: list[str], hot_share: float = 0.02,
-             sample_fraction: float = 0.02, min_sampled: int = 50,
-             seed: int = 17) -> list[tuple] | None:
-    """Keys holding at least ``hot_share`` of the rows of ``df``, estimated
-    from a Bernoulli sample; None when there are none.
+def hot_keys(df: DataFrame, keys: list[str], tasks: int | None = None, sample_fraction: float = 0.02,
+             min_sampled: int = 50, seed: int = 17) -> dict[int, int]:
+    """Hashes of the keys to spread, each with its number of tasks.
 
-    A key must also appear ``min_sampled`` times in the sample, so small
-    inputs, where no task is overloaded, keep the plain join.  At most
-    ``1 / hot_share`` keys can qualify, so the list is small.
+    The rows of a key go to ``ceil(share * tasks)`` tasks, where ``tasks`` is by
+    default the number of shuffle partitions.  A key must appear
+    ``min_sampled`` times in the sample, so small inputs keep the plain join.
     """
-    sample = df.select(*keys).sample(fraction=sample_fraction, seed=seed)
-    total = sample.count()
-    if total == 0:
-        return None
-    rows = (sample.groupBy(*keys).count()
-            .filter(F.col("count") >= F.lit(max(hot_share * total, min_sampled)))
-            .select(*keys).collect())
-    return [tuple(r) for r in rows] or None
-
-
-def is_hot(keys: list[str], hot: list[tuple]) -> Column:
-    """True for rows whose key is in the (small) hot-key list."""
-    if len(keys) == 1:
-        return F.col(keys[0]).isin([h[0] for h in hot])
-    cond = F.lit(False)
-    for h in hot:
-        match = F.lit(True)
-        for k, v in zip(keys, h):
-            match = match & (F.col(k) == F.lit(v))
-        cond = cond | match
-    return cond
-
-
-def spread(df: DataFrame, hot: list[tuple] | None, keys: list[str], salt_by: str,
-           salts: int) -> DataFrame:
-    """Add ``_salt``: a hash of ``salt_by`` modulo ``salts`` for rows of hot keys, else 0."""
-    if hot is None:
-        return df.withColumn("_salt", F.lit(0))
-    salt = F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salts)).cast("int")
-    return df.withColumn("_salt", F.when(is_hot(keys, hot), salt).otherwise(F.lit(0)))
-
-
-def replicate(lookup: DataFrame, hot: list[tuple] | None, keys: list[str], salts: int
-              ) -> DataFrame:
-    """Add ``_salt`` to a lookup: hot keys' rows copied once per salt value, others 0."""
-    if hot is None:
-        return lookup.withColumn("_salt", F.lit(0))
-    copies = F.when(is_hot(keys, hot), F.sequence(F.lit(0), F.lit(salts - 1))) \
-        .otherwise(F.array(F.lit(0)))
-    return lookup.withColumn("_salt", F.explode(copies))
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = df.select(key_hash(df, keys).alias("h")).sample(fraction=sample_fraction, seed=seed)
+    counts = sample.groupBy("h").count()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    least = max(FULL_TASKS * total / tasks, min_sampled)
+    return {r.h: math.ceil(r["count"] / total * tasks) for r in counts.where(F.col("count") >= least).collect()}
+
+
+def tasks_of(h: Column, hot: dict[int, int]) -> Column:
+    """Number of tasks for the rows of a key, 1 for all but the hot ones."""
+    known = F.create_map(*[x for key, n in sorted(hot.items()) for x in (F.lit(key), F.lit(n))])
+    return F.coalesce(F.try_element_at(known, h), F.lit(1))
 
 
 def lookup_joins(df: DataFrame, lookups: list[DataFrame], keys: list[str], how: str = "left",
-                 salt_by: str = "src_seq", salts: int = 64, hot_share: float = 0.02,
-                 sample_fraction: float = 0.02, min_sampled: int = 50,
-                 hot_from: DataFrame | None = None) -> DataFrame:
+                 salt_by: str = "src_seq", hot_from: DataFrame | None = None, **sampling) -> DataFrame:
     """Join ``df`` to several lookup tables, each unique on ``keys``.
 
     ``how`` is ``'left'``, ``'inner'``, ``'left_semi'`` or ``'left_anti'``.
-    Hot keys are found once; their rows are spread over ``salts`` tasks by a
-    hash of ``salt_by`` and every join runs on (keys, salt), so the left side
-    is shuffled once for the whole chain.  The result equals the plain joins.
-    ``hot_from`` is a cheaper DataFrame with the same key distribution (such
-    as the filtered source scan ``df`` derives from) to sample instead of ``df``.
+    Rows of hot keys are spread by a hash of ``salt_by`` and every join runs on
+    (keys, salt), so the left side is shuffled once for the whole chain.  The
+    result equals the plain joins.  ``hot_from`` is a cheaper DataFrame with the
+    same key distribution (such as the filtered source scan ``df`` derives
+    from) to sample instead of ``df``; ``sampling`` goes to ``hot_keys``.
     """
-    hot = hot_keys(df if hot_from is None else hot_from, keys, hot_share, sample_fraction,
-                   min_sampled)
-    if hot is None:
-        out = df
+    types = {f.name: f.dataType for f in df.schema.fields}
+    hot = hot_keys(df if hot_from is None else hot_from.withColumns({k: F.col(k).cast(types[k]) for k in keys}),
+                   keys, **sampling)
+    if not hot:
         for lookup in lookups:
-            out = out.join(lookup, keys, how)
-        return out
-    out = spread(df, hot, keys, salt_by, salts)
+            df = df.join(lookup, keys, how)
+        return df
+    out = df.withColumn("_salt", F.pmod(F.xxhash64(salt_by), tasks_of(key_hash(df, keys), hot)).cast("int"))
     for lookup in lookups:
-        out = out.join(replicate(lookup, hot, keys, salts), keys + ["_salt"], how)
+        copies = F.sequence(F.lit(0), tasks_of(key_hash(lookup, keys, types), hot) - 1)
+        out = out.join(lookup.withColumn("_salt", F.explode(copies)), [*keys, "_salt"], how)
     return out.drop("_salt")
 
 
-def lookup_join(df: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
-                salt_by: str = "src_seq", salts: int = 64, hot_share: float = 0.02,
-                sample_fraction: float = 0.02, min_sampled: int = 50,
-                hot_from: DataFrame | None = None) -> DataFrame:
+def lookup_join(df: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left", **options) -> DataFrame:
     """Join ``df`` to one lookup table unique on ``keys``; see ``lookup_joins``."""
-    return lookup_joins(df, [lookup], keys, how, salt_by, salts, hot_share, sample_fraction,
-                        min_sampled, hot_from)
+    return lookup_joins(df, [lookup], keys, how, **options)

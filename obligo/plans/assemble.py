@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obligo.functions.columns import age_band, composite_id, payment_class, probability_band
-from obligo.operators.joins import lookup_join, lookup_joins
+from obligo.operators.joins import lookup_join
 from obligo.plans import prepare as P
 from obligo.sources.tables import KEY, NIT
 
@@ -66,9 +66,13 @@ def customer_features(snapshot: DataFrame) -> DataFrame:
                            "edad_cli")
 
 
-def training_features(c: Cleaned, skew_safe: bool = True) -> DataFrame:
+def training_features(c: Cleaned) -> DataFrame:
     """One row per (latest label, monthly payment row) of an obligation that
-    has upstream scores; ``pay_src_seq`` identifies the payment row."""
+    has upstream scores; ``pay_src_seq`` identifies the payment row.
+
+    An obligation has a few payment rows, so only the customer lookup needs
+    protection from hot keys.
+    """
     label = c.latest_label.select(
         *KEY, F.col("nit_enmascarado").alias("_nit"), "num_oblig_orig_enmascarado", LABEL,
         *LABEL_FEATURES)
@@ -78,15 +82,10 @@ def training_features(c: Cleaned, skew_safe: bool = True) -> DataFrame:
         *KEY, F.col("src_seq").alias("pay_src_seq"), "ajustes_banco",
         payment_class("porc_pago").alias("marca_pago"))
     customers = customer_features(c.latest_snapshot)
-    if skew_safe:
-        # Monthly payments are a subset of the active rows, so the cheap
-        # filtered scan shows the same hot obligations and customers.
-        rows = lookup_join(payments, per_key, KEY, "inner", salt_by="pay_src_seq",
-                           hot_from=c.active_payments)
-        rows = lookup_join(rows, customers, [NIT], "left", salt_by="pay_src_seq",
-                           hot_from=c.active_payments)
-    else:
-        rows = payments.join(per_key, KEY, "inner").join(customers, [NIT], "left")
+    # Monthly payments are a subset of the active rows, so the cheap filtered
+    # scan shows the same large customers.
+    rows = lookup_join(payments.join(per_key, KEY), customers, [NIT], "left", salt_by="pay_src_seq",
+                       hot_from=c.active_payments)
     return rows.select(
         "pay_src_seq",
         composite_id("_nit", "num_oblig_orig_enmascarado", "num_oblig_enmascarado").alias(ID),
@@ -95,7 +94,7 @@ def training_features(c: Cleaned, skew_safe: bool = True) -> DataFrame:
         age_band("edad_cli").alias("rangos_edades"), *SCORE_FEATURES)
 
 
-def scoring_features(scoring_list: DataFrame, c: Cleaned, skew_safe: bool = True) -> DataFrame:
+def scoring_features(scoring_list: DataFrame, c: Cleaned) -> DataFrame:
     """One row per scoring-list row with its ID and the 16 features.
 
     Missing lookups leave nulls, except that the payment class falls to
@@ -109,14 +108,10 @@ def scoring_features(scoring_list: DataFrame, c: Cleaned, skew_safe: bool = True
               c.latest_payment.select(*KEY, "ajustes_banco", "porc_pago"),
               score_bands(c.latest_score)]
     customers = customer_features(c.latest_snapshot)
-    if skew_safe:
-        rows = lookup_joins(base, by_key, KEY, "left")
-        rows = lookup_join(rows, customers, [NIT], "left")
-    else:
-        rows = base
-        for lookup in by_key:
-            rows = rows.join(lookup, KEY, "left")
-        rows = rows.join(customers, [NIT], "left")
+    rows = base
+    for lookup in by_key:
+        rows = rows.join(lookup, KEY, "left")
+    rows = lookup_join(rows, customers, [NIT], "left", hot_from=scoring_list)
     return rows.select(
         "src_seq", ID, *LABEL_FEATURES, "ajustes_banco",
         payment_class("porc_pago").alias("marca_pago"),

@@ -92,11 +92,14 @@ def test_salted_lookup_equals_plain_join(spark):
     big = spark.range(0, 4000).select(F.when(F.col("id") % 10 < 8, F.lit(7)).otherwise(F.col("id") % 50)
                                       .alias("k"), F.col("id").alias("src_seq"))
     lookup = spark.range(0, 40).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-    hot = joins.hot_keys(big, ["k"], hot_share=0.1, sample_fraction=0.5, min_sampled=10)
-    assert hot == [(7,)]
+    for tasks in (8, 200):
+        hot = joins.hot_keys(big, ["k"], tasks, sample_fraction=0.5, min_sampled=10)
+        seven = big.where("k = 7").select(joins.key_hash(big, ["k"])).first()[0]
+        assert abs(hot[seven] - 0.8 * tasks) <= 0.05 * tasks + 1
+        # At 8 tasks the other keys, 2% each, fill less than a task.
+        assert len(hot) == (1 if tasks == 8 else 11)
     for how in ("left", "inner", "left_semi", "left_anti"):
-        salted = joins.lookup_join(big, lookup, ["k"], how, hot_share=0.1, sample_fraction=0.5,
-                                   min_sampled=10)
+        salted = joins.lookup_join(big, lookup, ["k"], how, sample_fraction=0.5, min_sampled=10)
         plain = big.join(lookup, ["k"], how)
         assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
 
@@ -109,8 +112,7 @@ def test_salted_lookup_on_two_key_columns(spark):
         F.col("id").alias("src_seq"))
     lookup = spark.createDataFrame([(a, b, a * 10 + b) for a in range(10) for b in range(6)],
                                    "a long, b long, v long")
-    salted = joins.lookup_joins(big, [lookup], ["a", "b"], "left", hot_share=0.1,
-                                sample_fraction=0.5, min_sampled=10)
+    salted = joins.lookup_joins(big, [lookup], ["a", "b"], "left", sample_fraction=0.5, min_sampled=10)
     plain = big.join(lookup, ["a", "b"], "left")
     assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
 
