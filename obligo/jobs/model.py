@@ -15,7 +15,7 @@ from obligo.plans import modeling as M
 from obligo.plans.assemble import FEATURES, ID, LABEL
 from obligo.session import output_root
 from obligo.sources.sinks import write_predictions
-from obligo.sources.tables import read_table
+from obligo.sources.tables import convert_csv_sources, read_table
 
 FIXED_C = 1.0
 
@@ -144,3 +144,20 @@ def score_with_saved_model(spark: SparkSession, root: str, path: str | None = No
         train_and_save(spark, root, path)
     scored = load_model(spark, path).predict(scoring_features(spark, root), prediction_col=LABEL)
     return scored.select("src_seq", ID, "probability", LABEL)
+
+
+def model_job_from_csv(spark: SparkSession, csv_root: str, out_dir: str | None = None,
+                       run_date: dt.date | None = None) -> DataFrame:
+    """The whole model job on CSV sources: features and predicted class of every obligation to score.
+
+    Reads ``<csv_root>/<table>.csv`` for the five source tables, trains,
+    predicts and writes the dated prediction file.
+    """
+    root = f"{output_root(spark)}/csv-sources/{uuid.uuid4().hex}"
+    convert_csv_sources(spark, csv_root, root)
+    cleaned = stored_inputs(spark, root)
+    model = M.train_and_evaluate(A.training_features(cleaned)).model
+    rows = A.scoring_features(read_table(spark, root, "scoring_list"), cleaned)
+    scored = model.predict(rows, prediction_col=LABEL).drop("probability").checkpoint()
+    write_predictions(scored.select(ID, LABEL), run_date or dt.date.today(), out_dir)
+    return scored

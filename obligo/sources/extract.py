@@ -37,7 +37,7 @@ FIELD_COUNT, BAD_NUMBER = "field_count", "bad_number"
 
 def _strip_line(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def clean_fields(fields: Column) -> Column:
@@ -102,17 +102,36 @@ def quarantine(classified: DataFrame) -> DataFrame:
         "line_id", "file_name", "line_no", "line", "reason")
 
 
+class UnreadableCsv(ValueError):
+    """A CSV source lacks a declared column or holds values of the wrong type."""
+
+
 def read_csv(spark, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read delimited files with a header into a declared schema.
 
-    Every field is read as text, missing-value tokens become null, and each
-    column is cast to its declared type (a value that does not convert is
-    null rather than an error).
+    Columns are found by name, so their order and further columns do not
+    matter; a missing one is an error.  Quoted fields may hold separators and
+    line breaks.  Missing-value tokens become null.  Values that do not convert
+    to their column's type are counted and reported by ``UnreadableCsv``, with
+    the first example of each column.
     """
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
-           .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).schema(as_text).csv(path))
-    return raw.select(*[
-        F.when(F.col(f.name).isin(NULL_TOKENS), F.lit(None)).otherwise(F.col(f.name))
-        .try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    raw = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+           .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).option("inferSchema", False).csv(path))
+    raw = raw.toDF(*[c.removeprefix(BOM) for c in raw.columns])
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise UnreadableCsv(f"{path}: missing column {', '.join(missing)}")
+    texts = raw.select(*[F.when(~F.col(f"`{f.name}`").isin(NULL_TOKENS), F.col(f"`{f.name}`")).alias(f.name)
+                         for f in schema.fields])
+    typed = [f for f in schema.fields if f.dataType != T.StringType()]
+    wrong = {f.name: F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.col(f.name))
+             for f in typed}
+    if wrong:
+        found = texts.agg(*[x for name, value in wrong.items() for x in
+                            (F.count(value).alias(f"n_{name}"), F.min(value).alias(f"first_{name}"))]).first()
+        problems = [f"{found[f'n_{name}']} in {name}, such as {found[f'first_{name}']!r}"
+                    for name in wrong if found[f"n_{name}"]]
+        if problems:
+            raise UnreadableCsv(f"{path}: values of the wrong type: {'; '.join(problems)}")
+    return texts.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

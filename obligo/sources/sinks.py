@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obligo.functions.columns import run_date_stamp
 from obligo.session import output_root
 
 
@@ -29,39 +30,28 @@ def write_table(df: DataFrame, name: str, folder: str | None = None) -> DataFram
 def write_report(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Write a report as Parquet (replacing it) and read it back.
 
-    Parquet keeps arrays and long text whole; ``report_as_csv`` gives a
-    delimited copy for spreadsheet users.
+    Parquet keeps arrays and long text whole.
     """
     path = _target(df, "reports", name, folder)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def report_as_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Delimited copy of a report; array columns are joined with ``|``."""
-    cols = [F.array_join(F.col(f.name), "|").alias(f.name) if isinstance(f.dataType, T.ArrayType)
-            else F.col(f.name) for f in df.schema.fields]
-    df.select(*cols).write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
-
-
 def write_predictions(df: DataFrame, run_date, folder: str | None = None,
                       id_col: str = "ID", label_col: str = "var_rpta_alt") -> DataFrame:
     """Write predictions as the dated, space-separated text file with a header.
 
-    The file ``respuesta_corrida_<y>_<m>_<d>.txt`` is written by all tasks
-    in parallel as ordered parts: rows are range-sorted by ID, the header
-    sorts first, and concatenating the parts in name order gives the file.
-    A rerun on the same date replaces it.  Returns the rows read back.
+    The file ``respuesta_corrida_<y>_<m>_<d>.txt`` is written by all tasks in
+    parallel as parts.  The header is the first part, so concatenating the
+    parts in name order gives the file; no row is moved or sorted for it.  A
+    rerun on the same date replaces it.  Returns the rows read back.
     """
-    from obligo.functions.columns import run_date_stamp
     spark = df.sparkSession
     base = folder.rstrip("/") if folder else output_root(spark) + "/runs"
     path = f"{base}/{run_date_stamp(run_date.year, run_date.month, run_date.day)}.txt"
-    header = spark.createDataFrame([(0, "", f"{id_col} {label_col}")], "o int, k string, value string")
-    lines = df.select(F.lit(1).alias("o"), F.col(id_col).alias("k"),
-                      F.concat_ws(" ", F.col(id_col), F.col(label_col).cast("string")).alias("value"))
-    (header.unionByName(lines).orderBy("o", "k").select("value")
-     .write.mode("overwrite").option("encoding", "UTF-8").text(path))
+    header = spark.range(1, numPartitions=1).select(F.lit(f"{id_col} {label_col}").alias("value"))
+    lines = df.select(F.concat_ws(" ", F.col(id_col), F.col(label_col).cast("string")).alias("value"))
+    header.union(lines).write.mode("overwrite").option("encoding", "UTF-8").text(path)
     return read_predictions(spark, path, id_col, label_col)
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from obligo.sources.extract import read_csv
+
 KEY = ["nit_enmascarado", "num_oblig_enmascarado"]
 NIT = "nit_enmascarado"
 
@@ -99,3 +101,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_sources(spark: SparkSession, root: str,
                  names: list[str] | None = None) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in (names or SOURCE_TABLES)}
+
+
+def convert_csv_sources(spark: SparkSession, csv_root: str, root: str) -> None:
+    """Turn the five source tables from ``<csv_root>/<name>.csv`` into Parquet tables under ``root``.
+
+    Every job then reads ``root``; the CSV text is parsed and checked once.
+    """
+    for name in SOURCE_TABLES:
+        read_csv(spark, f"{csv_root.rstrip('/')}/{name}.csv", SCHEMAS[name]).write.parquet(table_path(root, name))
