@@ -2,7 +2,7 @@
 
 Profiles and cleans customer, obligation, payment, demographic and upstream
 score tables, assembles training and scoring frames, fits a one-hot logistic
-classifier with Spark MLlib and exports batch predictions.  Every step is a
+classifier and exports batch predictions.  Every step is a
 DataFrame transformation, so the work is partitioned and shuffled by Spark.
 """
 
