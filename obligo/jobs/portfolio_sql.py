@@ -93,3 +93,21 @@ SELECT feature, count(*) AS n_levels,
        sum(CASE WHEN p = 0 THEN q ELSE 0 END) AS unseen_share
 FROM b GROUP BY feature
 """
+
+
+def _as_of(month: int) -> str:
+    """Scoring features of the obligations labelled in a month, over tables cut at its first day."""
+    day = month * 100 + 1
+    return f"""
+SELECT f.src_seq, s.fecha_var_rpta_alt, f.ID, s.var_rpta_alt, f.* EXCLUDE (src_seq, ID) FROM (
+  WITH scoring_list AS (SELECT * FROM main.labelled_months WHERE fecha_var_rpta_alt = {month}
+         QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY src_seq) = 1),
+       labelled_months AS (SELECT * FROM main.labelled_months WHERE fecha_var_rpta_alt < {month}),
+       payment_months AS (SELECT * FROM main.payment_months WHERE fecha_corte < {day}),
+       model_probabilities AS (SELECT * FROM main.model_probabilities WHERE fecha_corte < {day}),
+       customer_loads AS (SELECT * FROM main.customer_loads WHERE year * 10000 + month * 100 + ingestion_day < {day})
+  {SCORING_FEATURES}) f JOIN main.labelled_months s USING (src_seq)"""
+
+
+# The label months of the second half of 2023.
+FEATURES_AS_OF_MONTH = "\nUNION ALL\n".join(_as_of(month) for month in range(202307, 202313))
