@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obligo.llm import grammar, mixing, packing, simhash, toxicity
 from obligo.llm import personal_data as personal
+from obligo.session import send_package
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     What a stage returns is written to the shared folder and read again, so a
     lost executor never costs more than one stage.
     """
+    send_package(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = grammar.fresh_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):

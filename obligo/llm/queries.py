@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obligo.llm import personal_data as personal
 from obligo.llm import grammar, metric_tree, mixing, packing, quality, secrets, simhash, syncmers, toxicity
+from obligo.llm import personal_data as personal
+from obligo.session import send_package
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table; also makes sure that executors can import the operators."""
+    send_package(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

@@ -108,8 +108,8 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def fit_ordinal(counts: Counts, grades: np.ndarray, terms: int, steps: int = 300,
-                decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(counts: Counts, grades: np.ndarray, terms: int, steps: int = 600,
+                decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds that maximise the cumulative-link likelihood (Adam)."""
     top = GRADES - 1
     share = np.array([np.clip((grades > k).mean(), 1e-3, 1 - 1e-3) for k in range(top)])
