@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obligo.session import send_package
+
 # Text standing for a missing value while indexing; it cannot occur in data
 # because it starts with a NUL character.
 MISSING_LEVEL = "\u0000missing"
@@ -160,6 +162,7 @@ def newton_fits(encoded: DataFrame, fits: list[Fit], size: int, tol: float = 1e-
     coefficients with the intercept.  Raises ``NotConverged`` if a fit still
     moves by more than ``tol`` after ``steps`` passes.
     """
+    send_package(encoded.sparkSession)
     for f in fits:
         f.beta = np.zeros(size)
 

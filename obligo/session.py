@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +32,21 @@ def build_session(master: str = "local[*]", app_name: str = "obligo",
     return builder.getOrCreate()
 
 
+def send_package(spark: SparkSession) -> None:
+    """Make this package importable for Python code on the executors, once per application."""
+    archive_for(spark.sparkContext.applicationId, spark)
+
+
+@cache
+def archive_for(application: str, spark: SparkSession) -> str:
+    package = Path(__file__).parent
+    target = Path(tempfile.mkdtemp(prefix="obligo-package-")) / "obligo"
+    archive = shutil.make_archive(str(target), "zip", package.parent, package.name)
+    # Spark copies the file to every executor; only the driver reads the local folder.
+    spark.sparkContext.addPyFile(archive)
+    return archive
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
