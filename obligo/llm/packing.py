@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from bisect import bisect_right, insort
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
