@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obligo.jobs.assemble import stored_inputs
 from obligo.operators.profile import union_all
 from obligo.plans import assemble as A
 from obligo.plans import prepare as P
@@ -45,8 +46,8 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     src = read_sources(spark, root)
     required = P.required_values(src["labelled_months"])
     active = P.active_payments(src["payment_months"])
-    cleaned = A.prepare_inputs(src)
-    training = A.training_features(cleaned)
+    cleaned = stored_inputs(spark, root)
+    training = A.training_features(cleaned).select(A.ID).checkpoint()
     scoring = A.scoring_features(src["scoring_list"], cleaned)
     stages = [_count(src[t], t) for t in SOURCE_TABLES] + [
         _count(required, "labelled_required"),

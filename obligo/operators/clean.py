@@ -42,8 +42,3 @@ def drop_all_zero(df: DataFrame, cols: list[str]) -> DataFrame:
     for name in cols:
         all_zero = all_zero & F.col(name).eqNullSafe(F.lit(0))
     return df.filter(~all_zero)
-
-
-def map_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    """Replace columns by expressions, keeping column order."""
-    return df.withColumns(exprs)

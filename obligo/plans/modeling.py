@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from obligo.operators.model import (Fit, OneHotLogistic, as_table, binary_f1, collapse, encode,
                                     held_out_accuracy, level_lists, newton_fits)
-from obligo.operators.sampling import exact_split, fold_column, split_condition, stratified_folds
+from obligo.operators.sampling import exact_split, fold_column, split_condition
 from obligo.plans.assemble import FEATURES, ID, LABEL
 from obligo.session import checkpoint_dir
 
@@ -69,10 +69,6 @@ def split(training: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_
     return exact_split(training, ROW_KEY, test_share, seed)
 
 
-def folds(train_rows: DataFrame, k: int = N_FOLDS, seed: int = FOLD_SEED) -> DataFrame:
-    return stratified_folds(train_rows, ROW_KEY, LABEL, k, seed)
-
-
 def assign(training: DataFrame, by_obligation: bool = False) -> DataFrame:
     """Every training row with its ``split`` and, in the train split, its ``fold``.
 

@@ -67,7 +67,9 @@ def classify_lines(lines: DataFrame, columns: list[tuple[str, T.DataType]] = DEM
     data = (text.join(headers, "file_name")
             .filter((F.col("line_no") != F.col("_first")) & (F.col("_text") != "")
                     & (F.regexp_replace("_text", "^" + BOM, "") != F.col("_header"))))
-    fields = clean_fields(F.split(F.col("_text"), _SPLIT_OUTSIDE_QUOTES, -1))
+    # The quote-aware split looks ahead at every comma; lines without quotes do without.
+    fields = clean_fields(F.when(F.contains("_text", F.lit('"')), F.split("_text", _SPLIT_OUTSIDE_QUOTES, -1))
+                          .otherwise(F.split("_text", ",", -1)))
     parsed = data.select("line_id", "file_name", "line_no", "line", fields.alias("_fields"))
     parsed = parsed.select("*", F.size("_fields").alias("_n"), *[
         F.get(F.col("_fields"), i).alias(f"_v_{name}") for i, (name, _) in enumerate(columns)])
