@@ -5,26 +5,29 @@ inside it is the first or the last one.  That depends on the k-mer alone, so
 the same passage gives the same anchors in any surroundings, and an edit
 disturbs only the anchors that touch it.
 
-A fingerprint keeps the anchors with the smallest hashes, a fair sample of the
-text's anchors, in the order of the text.  Repeats of a k-mer are numbered and
-hashed apart, so repetitive text weighs by its length.  Two fingerprints are
-compared by position as well: a shared anchor counts only if it keeps its
-place in the order.
+A fingerprint holds every anchor of the text with its position, so a passage
+that two long texts share can be found and placed in both.  Two fingerprints
+are compared by position as well: a shared anchor counts only if it keeps its
+place in the order.  Repeats of a k-mer are paired one by one, so repetitive
+text weighs by its length.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
+from bisect import bisect_left
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obligo.llm.batches import bucket_of, bucket_starts
+from obligo.llm.batches import bucket_of, bucket_starts, text_slices
 
 K, S = 15, 6
-ANCHORS = 96
 ROWS_PER_BUCKET = 20_000
 #: Bytes hashed at a time; longer texts go through in overlapping stretches.
 STRETCH = 1 << 20
@@ -73,59 +76,84 @@ def closed_syncmers(data: bytes, k: int = K, s: int = S) -> tuple[np.ndarray, np
     return np.concatenate(positions), np.concatenate(hashes)
 
 
-def anchors(text: str) -> np.ndarray:
-    """Up to ``ANCHORS`` anchor hashes of a text, in the order of the text.
+#: A stored anchor: bytes from the anchor before (at most ``K - S``), and the hash.
+STORED = np.dtype([("gap", "u1"), ("hash", ">u4")])
+
+
+@dataclass
+class Anchors:
+    """All anchors of a text: byte positions and hashes, in the order of the text."""
+
+    positions: np.ndarray
+    hashes: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    @cached_property
+    def numbered(self) -> tuple[np.ndarray, np.ndarray]:
+        """Ascending keys of hash and number of the repeat, and each key's place in the text."""
+        order = np.argsort(self.hashes, kind="stable")
+        ordered = self.hashes[order].astype(np.uint64)
+        number = np.arange(len(order))
+        new = np.r_[True, ordered[1:] != ordered[:-1]][:len(order)]
+        repeat = number - np.maximum.accumulate(np.where(new, number, 0))
+        return ordered << np.uint64(32) | repeat.astype(np.uint64), order
+
+
+def anchors(text: str) -> Anchors:
+    """All anchors of a text.
 
     A text too short for a k-mer has one anchor, its own hash; an empty text none.
     """
     data = text.encode("utf-8", "surrogatepass")
     positions, hashes = closed_syncmers(data)
-    if not len(hashes):
+    if data and not len(hashes):
         whole = hashlib.blake2b(data, digest_size=4).digest()
-        return np.frombuffer(whole, ">u4").astype(np.uint32) if data else np.empty(0, np.uint32)
-    short = (mixed(hashes + occurrence(hashes) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
-    if len(short) > ANCHORS:
-        at = np.argpartition(short, ANCHORS - 1)[:ANCHORS]
-        short = short[np.sort(at)]
-    return short
+        return Anchors(np.zeros(1, np.int64), np.frombuffer(whole, ">u4").astype(np.uint32))
+    return Anchors(positions, (hashes >> np.uint64(32)).astype(np.uint32))
+
 
+def as_text(found: Anchors) -> str:
+    """Fingerprint as base64 text of ``STORED`` records."""
+    records = np.empty(len(found), STORED)
+    records["gap"] = np.diff(found.positions, prepend=0)
+    records["hash"] = found.hashes
+    return base64.b64encode(records.tobytes()).decode("ascii")
 
-def occurrence(hashes: np.ndarray) -> np.ndarray:
-    """How many equal hashes stand before each one."""
-    order = np.argsort(hashes, kind="stable")
-    number = np.arange(len(hashes))
-    new = np.r_[True, hashes[order[1:]] != hashes[order[:-1]]]
-    rank = np.empty(len(hashes), np.uint64)
-    rank[order] = number - np.maximum.accumulate(np.where(new, number, 0))
-    return rank
 
+def from_text(fingerprint: str) -> Anchors:
+    """The anchors that a fingerprint was made from."""
+    records = np.frombuffer(base64.b64decode(fingerprint), STORED)
+    return Anchors(np.cumsum(records["gap"], dtype=np.int64), records["hash"].astype(np.uint32))
 
-def as_text(found: np.ndarray) -> str:
-    """Fingerprint as hexadecimal text, 8 digits for each anchor."""
-    return found.astype(">u4").tobytes().hex()
 
+def longest_rise(places: np.ndarray) -> int:
+    """Length of the longest ascending subsequence of distinct numbers."""
+    if (places[1:] > places[:-1]).all():
+        return len(places)
+    ends: list[int] = []          # least last number of a rise of each length
+    for place in places.tolist():
+        if not ends or place > ends[-1]:
+            ends.append(place)
+        else:
+            ends[bisect_left(ends, place)] = place
+    return len(ends)
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of two texts that is common and in the same order, 0 to 1.
 
-    Among the smallest hashes of both fingerprints together, the share ``j``
-    held by both estimates the anchors' Jaccard similarity; the result is the
-    share of the average text, ``2j / (1 + j)``.  Two empty texts give 1.
+def likeness(a: Anchors, b: Anchors) -> float:
+    """Share of the average of two texts that is common and in the same order, 0 to 1.
+
+    Two empty texts give 1.
     """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    both = np.union1d(a, b)
-    limit = both[min(len(both), ANCHORS) - 1]
-    a, b = a[a <= limit], b[b <= limit]
-    if not len(a) or not len(b):
-        return 0.0
-    order = np.argsort(b)
-    at = np.searchsorted(b[order], a)
-    place = order[np.minimum(at, len(b) - 1)]
-    place = place[b[place] == a]
-    kept = len(place) - int((place[1:] < place[:-1]).sum())
-    j = max(0, kept) / min(len(both), ANCHORS)
-    return 2 * j / (1 + j)
+    (keys, places), (others, other_places) = a.numbered, b.numbered
+    at = np.minimum(np.searchsorted(others, keys), len(others) - 1)
+    shared = others[at] == keys
+    partner = np.full(len(a), -1)
+    partner[places[shared]] = other_places[at[shared]]
+    return 2 * longest_rise(partner[partner >= 0]) / (len(a) + len(b))
 
 
 def edited(text: str, following: str) -> str:
@@ -145,7 +173,8 @@ def fingerprint_documents(docs: DataFrame, id_column: str = "doc_id", text_colum
     next document's text; documents are in ascending order of id, then text,
     and the first follows the last.  Returns one row per input row:
     ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next``.  Null texts count as empty; null ids come first.
+    near_edited, near_next``.  ``from_text`` reads the fingerprints.  Null texts
+    count as empty; null ids come first.
 
     The ids are cut into ordered buckets, each sorted in one task.  The first
     documents of a bucket also go to the end of the bucket before, so every
@@ -178,7 +207,7 @@ def fingerprint_documents(docs: DataFrame, id_column: str = "doc_id", text_colum
             return (doc_id, len(text), hashlib.sha256(changed.encode("utf-8", "surrogatepass")).hexdigest(),
                     as_text(found), as_text(new), likeness(found, new), likeness(found, following[2]))
 
-        for batch in batches:
+        for batch in text_slices(batches, "text"):
             rows = []
             for doc_id, text, tail in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if closed:

@@ -45,6 +45,32 @@ def test_likeness_follows_the_shared_text():
     assert syncmers.likeness(of(""), of("")) == 1 and syncmers.likeness(of(""), of(a)) == 0
 
 
+def test_a_passage_shared_by_long_texts_is_found_in_both():
+    passage = prose(16, 50)
+    texts = [f"{prose(17, 4000)} {passage} {prose(18, 900)}", f"{prose(19, 300)} {passage} {prose(20, 5000)}"]
+    inner = set(syncmers.anchors(passage).hashes.tolist())
+    assert len(inner) > 20
+    for text in texts:
+        found = syncmers.from_text(syncmers.as_text(syncmers.anchors(text)))
+        start = text.index(passage)
+        inside = (found.positions >= start) & (found.positions <= start + len(passage) - syncmers.K)
+        assert set(found.hashes[inside].tolist()) == inner
+
+
+def test_stored_fingerprints_keep_every_anchor():
+    for text in ("", "short", "a" * 3000, "ab" * 99, prose(21, 3000), "日本語 \U0001f600 " * 40):
+        found = syncmers.anchors(text)
+        again = syncmers.from_text(syncmers.as_text(found))
+        assert (again.positions == found.positions).all() and (again.hashes == found.hashes).all()
+        assert len(text.encode()) < syncmers.K or (found.positions == syncmers.closed_syncmers(text.encode())[0]).all()
+
+
+def test_moved_text_counts_only_as_far_as_it_keeps_its_order():
+    a, b = prose(22, 600), prose(23, 300)
+    same = syncmers.likeness(syncmers.anchors(a + b), syncmers.anchors(b + a))
+    assert abs(same - len(a) / len(a + b)) < 0.03
+
+
 def test_every_document_meets_its_successor(odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(syncmers, "ROWS_PER_BUCKET", 8)
     rows = sorted(((r.doc_id, r.text or "") for r in odd_docs.collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
