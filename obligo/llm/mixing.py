@@ -33,8 +33,8 @@ TOPIC_STEPS = 32
 LEAST_TOPIC = 0.05
 STEM_SLOTS = 1024
 LANGUAGE_SLOTS = 64
-#: A share below this has no target of its own; such sources or languages are pooled.
-LEAST_SHARE = 0.001
+#: Factor tables of up to so many rows are copied to every task; longer ones are joined by shuffle.
+SMALL_TABLE = 100_000
 #: Targets are natural shares to this power: below 1 evens the mixture out.
 EVENNESS = 0.8
 SEED = 17
@@ -122,42 +122,51 @@ def draw(*by: str):
     return F.pmod(F.xxhash64(F.lit(SEED), *by), F.lit(1 << 52)) / float(1 << 52)
 
 
+def code(name):
+    """Column: number that stands for a source or language; null has one too."""
+    return F.xxhash64(name.cast("string"))
+
+
 @dataclass
 class Mixture:
-    """Factors by source, language and topic; None stands for all that have no own target."""
+    """Factors by source and language, as tables of ``code`` and ``factor``, and by topic."""
 
-    sources: dict[str | None, float]
-    languages: dict[str | None, float]
+    sources: DataFrame
+    languages: DataFrame
     topics: dict[int, float]
 
-    def chance(self, source, lang, topic):
-        """Column: the probability of keeping a document."""
-        out = F.lit(1.0)
-        for column, factors in ((source, self.sources), (lang, self.languages), (topic, self.topics)):
-            known = [x for value, factor in factors.items() if value is not None
-                     for x in (F.lit(value), F.lit(factor))]
-            found = F.create_map(*known)[column] if known else F.lit(None)
-            out = out * F.coalesce(found, F.lit(factors.get(None, 1.0)))
-        return F.least(out, F.lit(1.0))
-
-
-def rake(counts: np.ndarray, targets: list[np.ndarray], rounds: int = 200) -> list[np.ndarray]:
-    """Factors per axis that give ``counts`` the target share along every axis.
-
-    Categories without tokens keep the factor 1.  If the targets contradict
-    each other, those of the last axis are met.
+    def with_chance(self, docs: DataFrame, source: str, lang: str) -> DataFrame:
+        """``docs``, which has a ``topic``, with the probability of keeping each document as ``chance``."""
+        chance = F.coalesce(F.create_map(*[F.lit(x) for pair in self.topics.items() for x in pair])[F.col("topic")],
+                            F.lit(1.0)) if self.topics else F.lit(1.0)
+        out = docs.withColumn("chance", chance)
+        for column, factors in ((source, self.sources), (lang, self.languages)):
+            out = (out.withColumn("__code", code(F.col(column)))
+                   .join(factors.select(F.col("code").alias("__code"), F.col("factor").alias("__factor")),
+                         "__code", "left")
+                   .withColumn("chance", F.col("chance") * F.coalesce("__factor", F.lit(1.0)))
+                   .drop("__code", "__factor"))
+        return out.withColumn("chance", F.least("chance", F.lit(1.0)))
+
+
+def rake(places: list[np.ndarray], counts: np.ndarray, targets: list[np.ndarray],
+         rounds: int = 200) -> list[np.ndarray]:
+    """Factors per axis that give the counted cells the target share along every axis.
+
+    ``places`` has the category of each cell for every axis.  Categories
+    without tokens keep the factor 1.  If the targets contradict each other,
+    those of the last axis are met.
     """
-    factors = [np.ones(n) for n in counts.shape]
+    factors = [np.ones(len(target)) for target in targets]
+    mixed = counts.astype(float)
     for _ in range(rounds):
         worst = 0.0
-        for axis, target in enumerate(targets):
-            mixed = counts
-            for i, factor in enumerate(factors):
-                mixed = mixed * factor.reshape([-1 if i == j else 1 for j in range(counts.ndim)])
-            have = mixed.sum(axis=tuple(i for i in range(counts.ndim) if i != axis))
+        for axis, (place, target) in enumerate(zip(places, targets, strict=True)):
+            have = np.bincount(place, mixed, len(target))
             change = np.where(have > 0, target * have.sum() / np.maximum(have, 1e-300), 1.0)
             worst = max(worst, float(np.abs(change - 1)[have > 0].max(initial=0)))
             factors[axis] = factors[axis] * change
+            mixed = mixed * change[place]
         if worst < 1e-9:
             break
     return factors
@@ -173,49 +182,50 @@ def plan_mixture(profiled: DataFrame, evenness: float = EVENNESS, sources: dict[
                  languages: dict[str, float] | None = None) -> Mixture:
     """Fit the factors to target shares of tokens.
 
-    ``sources`` and ``languages`` give target shares by name; without them the
+    ``sources`` and ``languages`` give target shares by name; names missing
+    there divide what is left in their natural proportion.  Without them the
     targets are the natural shares to the power ``evenness``.  Topics are
-    evened out within each language.  Names with a tiny natural share, or
-    missing in a given target, are pooled and keep what the others leave.
+    evened out within each language.  Every source and language has its own
+    target, however small; the driver holds four numbers for each combination
+    of source, language and topic that occurs.
     """
-    def names(column: str, given: dict | None) -> list:
-        if given:
-            return [*sorted(given), None]
-        rows = profiled.groupBy(column).agg(F.sum("tokens").alias("n"))
-        total = profiled.agg(F.sum("tokens")).first()[0] or 0
-        # At most 1 / LEAST_SHARE names pass.
-        own = rows.where((F.col("n") >= LEAST_SHARE * total) & F.col(column).isNotNull())
-        return [*sorted(r[column] for r in own.collect()), None]
-
-    axes = [names("source", sources), names("lang", languages)]
-    own = [F.when(F.col(c).isin(axis[:-1]), F.col(c)).alias(c) for c, axis in zip(("source", "lang"), axes, strict=True)]
-    cells = profiled.groupBy(*own, "topic").agg(F.sum("tokens").alias("n")).collect()
-    topics = max((r.topic for r in cells), default=0) + 1
-    counts = np.zeros((topics, len(axes[1]), len(axes[0])))
-    for r in cells:
-        counts[r.topic, axes[1].index(r.lang), axes[0].index(r.source)] = r.n
-
-    def target(axis: list, have: np.ndarray, given: dict | None) -> np.ndarray:
+    spark = profiled.sparkSession
+    cells = (profiled.groupBy(code(F.col("source")).alias("source"), code(F.col("lang")).alias("lang"), "topic")
+             .agg(F.sum("tokens").alias("n")).toArrow().sort_by([("source", "ascending"), ("lang", "ascending"),
+                                                                 ("topic", "ascending")]))
+    n, topic = cells["n"].to_numpy().astype(float), cells["topic"].to_numpy().astype(np.int64)
+    topics = int(topic.max(initial=0)) + 1
+    (source_codes, source), (lang_codes, lang) = (np.unique(cells[c].to_numpy(), return_inverse=True)
+                                                  for c in ("source", "lang"))
+
+    def target(codes: np.ndarray, place: np.ndarray, given: dict | None) -> np.ndarray:
+        have = np.bincount(place, n, len(codes))
         if not given:
             return evened(have, evenness)
-        wanted = np.array([given.get(x, 0.0) for x in axis])
-        wanted[-1] = max(0.0, 1 - wanted.sum()) if have[-1] else 0.0
+        names = spark.createDataFrame(list(given.items()), "name string, share double")
+        shares = {r.code: r.share for r in names.select(code(F.col("name")).alias("code"), "share").collect()}
+        rest = np.array([0.0 if c in shares else x for c, x in zip(codes.tolist(), have, strict=True)])
+        left = max(0.0, 1 - sum(given.values()))
+        wanted = np.array([shares.get(c, 0.0) for c in codes.tolist()]) + left * rest / max(rest.sum(), 1e-300)
         return wanted * (have > 0) / max((wanted * (have > 0)).sum(), 1e-300)
 
-    by_language = target(axes[1], counts.sum(axis=(0, 2)), languages)
-    by_source = target(axes[0], counts.sum(axis=(0, 1)), sources)
-    by_topic = by_language @ evened(counts.sum(axis=2).T, evenness)
-    factors = rake(counts, [by_topic, by_language, by_source])
-    chance = factors[0][:, None, None] * factors[1][:, None] * factors[2]
-    factors[0] = factors[0] / chance[counts > 0].max(initial=1e-300)
-    return Mixture(dict(zip(axes[0], factors[2].tolist(), strict=True)),
-                   dict(zip(axes[1], factors[1].tolist(), strict=True)), dict(enumerate(factors[0].tolist())))
+    def table(codes: np.ndarray, factors: np.ndarray) -> DataFrame:
+        out = spark.createDataFrame(pa.table({"code": pa.array(codes, pa.int64()), "factor": factors}))
+        return F.broadcast(out) if len(codes) <= SMALL_TABLE else out
+
+    by_language, by_source = target(lang_codes, lang, languages), target(source_codes, source, sources)
+    within = np.bincount(lang * topics + topic, n, len(lang_codes) * topics).reshape(-1, topics)
+    by_topic = by_language @ evened(within, evenness)
+    factors = rake([topic, lang, source], n, [by_topic, by_language, by_source])
+    chance = factors[0][topic] * factors[1][lang] * factors[2][source]
+    factors[0] = factors[0] / chance[n > 0].max(initial=1e-300)
+    return Mixture(table(source_codes, factors[2]), table(lang_codes, factors[1]), dict(enumerate(factors[0].tolist())))
 
 
 def sample_profile(profiled: DataFrame, mixture: Mixture) -> DataFrame:
     """The profile with each document's ``chance`` and whether it is ``sampled``."""
-    chance = mixture.chance(F.col("source"), F.col("lang"), F.col("topic"))
-    return profiled.withColumn("chance", chance).withColumn("sampled", F.col("draw") < F.col("chance")).drop("draw")
+    return (mixture.with_chance(profiled, "source", "lang")
+            .withColumn("sampled", F.col("draw") < F.col("chance")).drop("draw"))
 
 
 def mix_documents(docs: DataFrame, topics: Topics, mixture: Mixture) -> DataFrame:
@@ -233,7 +243,6 @@ def mix_documents(docs: DataFrame, topics: Topics, mixture: Mixture) -> DataFram
             yield batch.append_column("topic", pa.array(found.astype(np.int32)))
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in wide.schema) + ", topic int"
-    chance = mixture.chance(F.col(f"c{names.index('source')}").cast("string"), F.col(f"c{lang}").cast("string"),
-                            F.col("topic"))
-    chosen = draw(f"c{names.index('doc_id')}", f"c{text}") < chance
-    return wide.mapInArrow(work, schema).where(chosen).drop("topic").toDF(*names)
+    found = mixture.with_chance(wide.mapInArrow(work, schema), f"c{names.index('source')}", f"c{lang}")
+    chosen = draw(f"c{names.index('doc_id')}", f"c{text}") < F.col("chance")
+    return found.where(chosen).drop("topic", "chance").toDF(*names)

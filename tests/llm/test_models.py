@@ -91,7 +91,7 @@ def test_raking_reaches_every_margin():
     rng = np.random.default_rng(1)
     counts = rng.random((3, 4, 5)) * (rng.random((3, 4, 5)) > 0.2)
     targets = [np.array([0.5, 0.3, 0.2]), np.full(4, 0.25), np.array([0.1, 0.2, 0.3, 0.2, 0.2])]
-    a, b, c = mixing.rake(counts, targets)
+    a, b, c = mixing.rake(np.nonzero(counts), counts[counts > 0], targets)
     mixed = counts * a[:, None, None] * b[:, None] * c
     for axis, target in enumerate(targets):
         have = mixed.sum(axis=tuple({0, 1, 2} - {axis}))
@@ -117,6 +117,16 @@ def test_mixture_reaches_given_shares_and_both_paths_agree(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in rows if r.sampled)
 
 
+def test_many_small_sources_are_raised_above_a_large_one(spark):
+    rows = [(i, "hot" if i % 3 == 0 else f"small{i % 3000}", "en", 0, 10, 0.5) for i in range(6000)]
+    profiled = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic int, tokens long, draw double")
+    found = mixing.sample_profile(profiled, mixing.plan_mixture(profiled, evenness=0.8)).collect()
+    chances = {r.source: r.chance for r in found}
+    small = [c for source, c in chances.items() if source != "hot"]
+    assert len(small) == 2000 and min(small) > 0.999
+    assert abs(chances["hot"] - 1000 ** -0.2) < 1e-6          # 1,000 times the tokens of a small source
+
+
 def test_mixture_of_odd_documents(odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         topics = mixing.fit_topics(docs)
