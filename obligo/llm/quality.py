@@ -30,6 +30,8 @@ PASSED_SHARE = 0.05
 CONTENT_SIZE = 512
 CATEGORY_SIZE = 64
 LAYOUT_SIZE = 9
+#: Bytes that are compressed together.
+PIECE = 4096
 
 LETTERS = re.compile(r"[^\W\d_]+")
 DIGITS = re.compile(r"\d+")
@@ -58,6 +60,12 @@ def content_view(texts: pa.Array) -> np.ndarray:
     return np.sqrt(view / total).astype(np.float32)
 
 
+def compressibility(data: bytes) -> float:
+    """Compressed share of a text, in pieces of equal reach so that long texts compare with short ones."""
+    pieces = (data[i:i + PIECE] for i in range(0, max(len(data), 1), PIECE))
+    return sum(len(zlib.compress(piece, 1)) for piece in pieces) / max(1, len(data))
+
+
 def page_view(batch: pa.RecordBatch) -> np.ndarray:
     """Hashed source and language, and the layout of the page, per row."""
     view = np.zeros((batch.num_rows, LAYOUT_SIZE + CATEGORY_SIZE), np.float32)
@@ -71,8 +79,7 @@ def page_view(batch: pa.RecordBatch) -> np.ndarray:
         upper = len(data) - len(data.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
         stops = text.count(".") + text.count(",")
         view[i, :LAYOUT_SIZE] = (1, np.log1p(n) / 10, np.log1p(lines) / 5, np.log1p(words / lines) / 5, words / n,
-                                 marks / n * 5, upper / n * 2, stops / words, len(zlib.compress(data[:4096], 1))
-                                 / max(1, min(len(data), 4096)))
+                                 marks / n * 5, upper / n * 2, stops / words, compressibility(data))
         view[i, LAYOUT_SIZE + slot(f"source {source}", CATEGORY_SIZE)] = 0.3
         view[i, LAYOUT_SIZE + slot(f"lang {lang}", CATEGORY_SIZE)] = 0.3
     return view

@@ -71,6 +71,14 @@ def test_labels_of_one_kind_teach_nothing(spark, odd_docs, no_docs):
     assert quality.score_quality(no_docs, quality.train(no_docs, labels)).count() == 0
 
 
+def test_repetition_counts_wherever_it_stands():
+    start = prose(31, 1500)
+    texts = [start + " " + prose(32, 1500), start + " again" * 1500]
+    view = quality.page_view(pa.record_batch({"text": texts, "source": ["a", "a"], "lang": ["en", "en"]}))
+    varied, repetitive = view[:, quality.LAYOUT_SIZE - 1]
+    assert len(start) > 4096 and repetitive < 0.8 * varied
+
+
 def test_co_training_learns_from_few_labels(spark):
     pick = random.Random(8)
     rows, good = [], {}
