@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obligo.llm import grammar, metric_tree, mixing, packing, quality, secrets, simhash, syncmers, toxicity
+from obligo.llm import (alignment, grammar, metric_tree, mixing, packing, quality, secrets, sharding, simhash, syncmers,
+                        toxicity)
 from obligo.llm import personal_data as personal
 from obligo.session import send_package
 
@@ -98,3 +99,17 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     profiled = mixing.profile(docs, mixing.fit_topics(docs)).checkpoint()
     return mixing.sample_profile(profiled, mixing.plan_mixture(profiled))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers cut every document, with a digest of the token groups."""
+    found = alignment.align_tokens(table(spark, root, "documents"), hashed=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and place of every document, in eight shards of near equal bytes with equal texts together."""
+    docs = table(spark, root, "documents")
+    return sharding.assign_shards(docs, 8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
