@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -55,16 +56,30 @@ class Grammar:
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """The ids that some symbols stand for."""
-        while True:
-            rules = symbols >= FIRST_RULE
-            if not rules.any():
-                return symbols
+        rules = symbols >= FIRST_RULE
+        if not rules.any():
+            return symbols
+        # All rules are written out once, after the plain symbols, and copied from there.
+        plain = np.where(rules, 0, symbols)
+        pool = np.concatenate([plain, self.written])
+        widths = self.widths(symbols)
+        starts = np.arange(len(symbols))
+        starts[rules] = len(symbols) + (np.cumsum(self.lengths) - self.lengths)[symbols[rules] - FIRST_RULE]
+        ends = np.cumsum(widths)
+        return pool[np.repeat(starts - ends + widths, widths) + np.arange(ends[-1])]
+
+    @cached_property
+    def written(self) -> np.ndarray:
+        """The ids of all rules, one after the other."""
+        symbols = self.pairs.ravel()
+        while (rules := symbols >= FIRST_RULE).any():
             at = np.cumsum(rules + 1) - 1          # last place of each symbol's expansion
             out = np.empty(at[-1] + 1, symbols.dtype)
             out[at] = symbols
             pair = self.pairs[symbols[rules] - FIRST_RULE]
             out[at[rules] - 1], out[at[rules]] = pair[:, 0], pair[:, 1]
             symbols = out
+        return symbols
 
     def stretch(self, symbols: np.ndarray, start: int, stop: int) -> np.ndarray:
         """Ids ``start`` to ``stop`` of a document, expanding only the symbols they touch."""
@@ -75,9 +90,9 @@ class Grammar:
         return self.expand(part)[start - skipped:stop - skipped]
 
 
-def frequent_pairs(keys: np.ndarray) -> np.ndarray:
-    """Up to ``RULES_PER_ROUND`` pairs that occur at least ``LEAST_COUNT`` times, rarest first."""
-    ordered = np.sort(keys)
+def frequent(hashes: np.ndarray) -> np.ndarray:
+    """Up to ``RULES_PER_ROUND`` hashes that occur at least ``LEAST_COUNT`` times, rarest first."""
+    ordered = np.sort(hashes)
     heads = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
     counts = np.diff(heads, append=len(ordered))
     often = np.flatnonzero(counts >= LEAST_COUNT)
@@ -94,28 +109,36 @@ def compress(ids: np.ndarray, counts: np.ndarray) -> tuple[Grammar, np.ndarray,
     rules = 0
     for _ in range(ROUNDS):
         keys = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        chosen = frequent_pairs(keys[~last[:-1]])
+        hashes = ((keys * SCRAMBLE) >> np.uint64(32)).astype(np.uint32)
+        chosen = frequent(hashes[~last[:-1]])
         if not len(chosen):
             break
-        # A small hash table finds the rule of a pair; where two pairs collide, the more frequent stays.
-        table = np.zeros(1 << 16, np.int64)
-        table[(chosen * SCRAMBLE) >> np.uint64(48)] = np.arange(len(chosen))
-        rule = table[(keys * SCRAMBLE) >> np.uint64(48)]
-        at = np.flatnonzero((chosen[rule] == keys) & ~last[:-1])
+        # A small table finds the rule of a pair; where two pairs collide, the more frequent stays.
+        table = np.zeros(1 << 16, np.uint16)
+        table[chosen >> 16] = np.arange(len(chosen))
+        rule = table[hashes >> 16]
+        at = np.flatnonzero((chosen[rule] == hashes) & ~last[:-1])
+        rule, found = rule[at], keys[at]
+        pair = np.zeros(len(chosen), np.uint64)
+        pair[rule] = found
+        same = pair[rule] == found
+        at, rule = at[same], rule[same]
         # Of overlapping pairs every other one is replaced.
         run = np.r_[True, at[1:] != at[:-1] + 1] if len(at) else np.empty(0, bool)
         number = np.arange(len(at))
-        at = at[(number - np.maximum.accumulate(np.where(run, number, 0))) % 2 == 0]
-        new = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
+        kept = (number - np.maximum.accumulate(np.where(run, number, 0))) % 2 == 0
+        at, rule = at[kept], rule[kept]
+        used = np.bincount(rule, minlength=len(chosen)) > 0
+        new = np.stack([pair[used] >> np.uint64(32), pair[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         known = Grammar(np.concatenate(pairs), np.concatenate(lengths))
         pairs.append(new)
         lengths.append(known.widths(new[:, 0]) + known.widths(new[:, 1]))
-        symbols[at] = FIRST_RULE + rules + rule[at]
+        symbols[at] = FIRST_RULE + rules + (np.cumsum(used) - 1)[rule]
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols, last = symbols[keep], last[keep]
-        rules += len(chosen)
+        rules += len(new)
         if len(at) < len(symbols) // 200:
             break
     sizes = np.zeros(len(counts), np.int64)

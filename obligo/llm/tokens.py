@@ -1,14 +1,16 @@
-"""Token ids of whole columns of text, with a word cache.
+"""Token ids of whole columns of text.
 
-For a vocabulary that drops white space, text splits at white space into words
-that are encoded alone.  Words repeat a great deal, so each task looks up the
-distinct words of a batch and sends only new ones to the tokenizers library.
+The vocabulary folds letters to lower case, drops white space and cuts text into
+words, single digits and runs of other signs.  That cutting is done for a
+column at once; the pieces are then merged by a library that takes whole texts.
+Texts with rare characters, which the two might cut differently, are encoded by
+the vocabulary's own library.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
+import unicodedata
 from functools import cache
 
 import numpy as np
@@ -17,8 +19,27 @@ import pyarrow.compute as pc
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
-#: Words kept between batches, about 200 MB.
-CACHED_WORDS = 650_000
+#: Stand for the end of a piece and of a text.
+PIECE_END = "\x01"
+TEXT_END = "\x02"
+#: White space beyond ASCII's, and the vertical tab.
+MORE_SPACE = r"\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+#: What stands between words: English endings, digits, runs of signs, and white space but blanks.
+BETWEEN = rf"'s|'t|'re|'ve|'m|'ll|'d|\pN|[^\pL\pN\s{MORE_SPACE}]+|[\t\n\f\r{MORE_SPACE}]"
+#: Special tokens, the signs used here, a letter whose lower case depends on its place, and
+#: blocks with letters of recent Unicode versions.
+RARE = r"<\||[\x{00}-\x{02}\x{03A3}\x{1C80}-\x{1C8F}\x{A7C0}-\x{A7DF}\x{10500}-\x{1EFFF}]"
+
+
+def byte_alphabet() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the other bytes in order
+    for the characters from U+0100.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -30,77 +51,16 @@ class WordTokenizer:
     """Encodes Arrow columns with a vocabulary of lower-case words."""
 
     def __init__(self, path: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
         self.library = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def pieces(self, word: str) -> bytes:
-        """Ids of one word, by the steps of the library's pipeline."""
-        merges = self.library.model.tokenize
-        if word.isascii() and word.isalpha():
-            return array("I", [t.id for t in merges(word)]).tobytes()
-        parts = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(word))
-        return array("I", [t.id for part, _ in parts for t in merges(part)]).tobytes()
-
-    def learn(self, words: list[str]) -> None:
-        """Encode new words and keep them.
-
-        A full stop or comma after a letter is a piece of its own, so
-        ``word,`` is the ids of ``word`` and ``,``.
-        """
-        known, pieces = self.known, self.pieces
-        stems = [w[:-1] if w[-1] in ".," and w[-2:-1].isalpha() else w for w in words]
-        self.learn_letters([s for s in set(stems) if s not in known and not s.isascii() and s.isalpha()])
-        ends = {mark: pieces(mark) for mark in ".,"}
-        for word, stem in zip(words, stems, strict=True):
-            found = known.get(stem)
-            if found is None:
-                found = known[stem] = pieces(stem)
-            if stem is not word:
-                known[word] = found + ends[word[-1]]
-
-    def learn_letters(self, words: list[str]) -> None:
-        """Encode words of letters together: each is one piece of the joined line."""
-        line = self.library.normalizer.normalize_str(" ".join(words))
-        parts = self.library.pre_tokenizer.pre_tokenize_str(line)
-        if len(parts) == len(words):
-            merges = self.library.model.tokenize
-            for word, (part, _) in zip(words, parts, strict=True):
-                self.known[word] = array("I", [t.id for t in merges(part)]).tobytes()
-
-    def coded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-        """Words of a column without nulls: whether a text may hold special tokens, where
-        its words begin, the number of each word, and the ids by word number.
-
-        Special tokens are matched before letters are folded, so texts that may
-        hold them have no words here; they must be encoded whole.
-        """
-        marked = pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)
-        plain = pc.if_else(pa.array(marked), "", texts) if marked.any() else texts
-        split = pc.ascii_split_whitespace(pc.ascii_lower(plain))
-        found = split.flatten().dictionary_encode()
-        words = found.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        new = [w for w in words if w not in self.known]
-        if new:
-            self.learn(new)
-        return (marked, split.offsets.to_numpy() - split.offsets[0].as_py(),
-                found.indices.to_numpy(zero_copy_only=False).astype(np.int64), [self.known[w] for w in words])
-
-    def whole(self, texts: pa.Array, i: int) -> list[int]:
-        return self.library.encode(texts[int(i)].as_py(), add_special_tokens=False).ids
-
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """How many ids each text has, without an end id; null counts as empty."""
-        texts = pc.fill_null(texts, "")
-        marked, offsets, codes, found = self.coded(texts)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        before = np.r_[0, np.cumsum(sizes[codes])]
-        counts = np.diff(before[offsets])
-        for i in np.flatnonzero(marked):
-            counts[i] = len(self.whole(texts, i))
-        return counts
+        special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
+        alphabet = byte_alphabet() | {PIECE_END: ord(PIECE_END)}
+        ranks = {bytes(alphabet[c] for c in word.replace("</w>", PIECE_END)): i
+                 for word, i in self.library.get_vocab().items() if word not in special}
+        self.merges = Encoding("words", pat_str=rf"[^\s{PIECE_END}]+{PIECE_END}", mergeable_ranks=ranks,
+                               special_tokens=special)
+        self.text_end = ranks[f"{TEXT_END}{PIECE_END}".encode()]
 
     def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a column in one array, and how many each text has.
@@ -108,24 +68,28 @@ class WordTokenizer:
         Every text is followed by ``end_id``; null counts as empty.
         """
         texts = pc.fill_null(texts, "")
-        marked, offsets, codes, found = self.coded(texts)
-        ids = np.frombuffer(b"".join([*found, array("I", [end_id]).tobytes()]), np.uint32)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        starts = np.r_[np.cumsum(sizes) - sizes, len(ids) - 1]
-        sizes = np.r_[sizes, 1]
-        # Word numbers in text order, with the end id as one more word after each text.
-        order = np.insert(codes, offsets[1:], len(found))
-        widths = sizes[order]
-        ends = np.cumsum(widths)
-        flat = ids[np.repeat(starts[order] - ends + widths, widths) + np.arange(ends[-1] if len(ends) else 0)]
-        counts = np.diff(ends[offsets[1:] + np.arange(len(texts))], prepend=0)
-        if not marked.any():
-            return flat, counts
-        parts = np.split(flat, np.cumsum(counts)[:-1])
-        for i in np.flatnonzero(marked):
-            parts[i] = np.array([*self.whole(texts, i), end_id], np.uint32)
+        rare = pc.match_substring_regex(texts, RARE)
+        common = pc.if_else(rare, "", texts).to_pylist()
+        folded = pa.array([unicodedata.normalize("NFC", t).lower() for t in common], pa.string())
+        cut = pc.replace_substring(pc.replace_substring_regex(folded, BETWEEN, rf"{PIECE_END}\0{PIECE_END}"),
+                                   " ", PIECE_END + " ")
+        joined = "".join(f"{t}{PIECE_END}{TEXT_END}{PIECE_END}" for t in cut.to_pylist())
+        ids = self.merges.encode_to_numpy(joined, disallowed_special=()).copy()
+        ends = np.flatnonzero(ids == self.text_end)
+        ids[ends] = end_id
+        counts = np.diff(ends, prepend=-1)
+        if not pc.any(rare).as_py():
+            return ids, counts
+        parts = np.split(ids, ends[:-1] + 1)
+        for i in np.flatnonzero(rare):
+            own = self.library.encode(texts[int(i)].as_py(), add_special_tokens=False).ids
+            parts[i] = np.array([*own, end_id], np.uint32)
         return np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids each text has, without an end id."""
+        return self.encode(texts)[1] - 1
+
 
 @cache
 def tokenizer(path: str) -> WordTokenizer:
