@@ -21,6 +21,7 @@ import hashlib
 import os
 import re
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obligo.llm.batches import text_slices
+from obligo.llm.tokens import byte_alphabet
 from obligo.session import checkpoint_dir
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -46,17 +48,6 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 LONG_SPACE = re.compile(r"\s{2000}")
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for themselves, the other bytes in order
-    for the characters from U+0100.
-    """
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 class Vocabulary:
     """The bytes of every token id, and its decimal form."""
 
@@ -93,23 +84,23 @@ class Tokenizers:
         from tokenizers import Tokenizer
         self.exact = Tokenizer.from_file(byte_vocabulary)
         self.exact.encode_special_tokens = True
-        special = {t.content for t in self.exact.get_added_tokens_decoder().values()}
+        special = {t.content: i for i, t in self.exact.get_added_tokens_decoder().items()}
         alphabet = byte_alphabet()
         tokens = {i: word.encode() if word in special else bytes(alphabet[c] for c in word)
                   for word, i in self.exact.get_vocab().items()}
         ranks = {token: i for i, token in tokens.items() if self.exact.id_to_token(i) not in special}
         # The same merges by another library, several times as fast.
-        self.fast = tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.fast = tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
         self.a = Vocabulary([tokens.get(i, b"") for i in range(max(tokens) + 1)])
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_model)
         self.b = Vocabulary([bytes([int(self.pieces.id_to_piece(i)[3:-1], 16)]) if self.pieces.is_byte(i)
                              else self.pieces.id_to_piece(i).replace("▁", " ").encode()
                              for i in range(self.pieces.get_piece_size())])
 
-    def encode_a(self, text: str) -> list[int]:
+    def encode_a(self, text: str) -> np.ndarray:
         if len(text) >= 2000 and LONG_SPACE.search(text):
-            return self.exact.encode(text, add_special_tokens=False).ids
-        return self.fast.encode_ordinary(text)
+            return np.array(self.exact.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.fast.encode_to_numpy(text, disallowed_special=())
 
 
 @cache
@@ -119,13 +110,6 @@ def tokenizers(byte_vocabulary: str, piece_model: str) -> Tokenizers:
     return Tokenizers(byte_vocabulary, piece_model)
 
 
-def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of some lists in one array, and the length of each list."""
-    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-    out = np.fromiter((x for part in lists for x in part), np.int32, int(sizes.sum()))
-    return out, sizes
-
-
 def walk(ends_a: np.ndarray, ends_b: np.ndarray, sizes_a: np.ndarray) -> tuple[np.ndarray, ...]:
     """Links and cuts of texts whose tokens follow each other in two arrays.
 
@@ -183,20 +167,24 @@ def book_of(texts: list[str], tools: Tokenizers) -> dict:
     A text that either tokenizer does not give back byte by byte has no tokens.
     """
     spaced = [" " + t if t else "" for t in texts]
-    lists_a, lists_b = [tools.encode_a(t) for t in spaced], tools.pieces.encode(texts, num_threads=1)
-    whole = np.zeros(len(texts), bool)
-    for vocabulary, lists in ((tools.a, lists_a), (tools.b, lists_b)):
-        ids, sizes = flat(lists)
+    whole = np.array([bool(t) for t in texts], bool)
+    found = []
+    for vocabulary, lists in ((tools.a, [tools.encode_a(t) for t in spaced]),
+                              (tools.b, tools.pieces.encode(texts, num_threads=1))):
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        ids = (np.concatenate(lists).astype(np.int32) if vocabulary is tools.a
+               else np.fromiter(chain.from_iterable(lists), np.int32, int(sizes.sum())))
+        found.append((ids, sizes))
         joined = vocabulary.spelled(ids)
-        ends = np.r_[0, np.cumsum(vocabulary.sizes[ids])][np.cumsum(sizes)]
-        same = [joined[start:end] == t.encode() for start, end, t in zip(np.r_[0, ends[:-1]], ends, spaced, strict=True)]
-        whole = np.array(same, bool) & (sizes > 0) & (whole if vocabulary is tools.b else True)
+        ends = np.r_[0, np.cumsum(vocabulary.sizes[ids])][np.cumsum(sizes)].tolist()
+        whole &= np.array([joined[start:end] == t.encode() for start, end, t in zip([0, *ends[:-1]], ends, spaced,
+                                                                                   strict=True)], bool)
     kept = np.flatnonzero(whole)
     numbers = np.zeros((4, len(texts)), np.int64)
     groups = [b""] * len(texts)
     links = np.empty(0, np.int64)
     if len(kept):
-        (ids_a, sizes_a), (ids_b, sizes_b) = (flat([lists[i] for i in kept]) for lists in (lists_a, lists_b))
+        (ids_a, sizes_a), (ids_b, sizes_b) = ((ids[np.repeat(whole, sizes)], sizes[kept]) for ids, sizes in found)
         links_a, links_b, cuts_a, cuts_b = walk(np.cumsum(tools.a.sizes[ids_a]), np.cumsum(tools.b.sizes[ids_b]), sizes_a)
         cuts_a.sort()
         cuts_b.sort()

@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from obligo.llm import alignment
+from obligo.llm.tokens import byte_alphabet
 
 
 def plain(texts):
@@ -17,7 +18,7 @@ def plain(texts):
     a = Tokenizer.from_file(f"{folder}/{alignment.BYTE_VOCABULARY}")
     a.encode_special_tokens = True
     b = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/{alignment.PIECE_MODEL}")
-    alphabet = alignment.byte_alphabet()
+    alphabet = byte_alphabet()
     found = []
     for text in texts:
         ids_a = a.encode(" " + text, add_special_tokens=False).ids if text else []
