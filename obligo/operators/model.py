@@ -27,6 +27,10 @@ from obligo.session import send_package
 # because it starts with a NUL character.
 MISSING_LEVEL = "\u0000missing"
 INTERCEPT = "(intercept)"
+# Relative rounding error of a loss summed over many rows.
+ROUNDING = 1e-15
+# Curvature sums that a task keeps at a time; more fits take turns.
+CURVATURE_BYTES = 256 << 20
 
 
 def level_text(c: str | Column) -> Column:
@@ -133,10 +137,40 @@ class Fit:
     beta: np.ndarray = field(default_factory=lambda: np.zeros(0))
     step: np.ndarray = field(default_factory=lambda: np.zeros(0))
     loss: float = np.inf
+    flat: bool = False
     done: bool = False
+    #: For each feature the levels that the fitted rows show.
+    seen: list[np.ndarray] = field(default_factory=list)
+
+    def start(self, widths: list[int]) -> None:
+        """Begin at zero, for features with these numbers of levels."""
+        self.beta, self.loss, self.flat, self.done = np.zeros(1 + sum(widths)), np.inf, False, False
+        ends = np.cumsum(widths)
+        self.seen = [np.arange(end - width, end) for end, width in zip(ends, widths, strict=True)]
+
+    def centred(self, beta: np.ndarray) -> np.ndarray:
+        """The same scores with each feature's mean coefficient moved to the intercept.
+
+        Every row has one level of each feature, so only the penalty tells such
+        models apart, and it is least for coefficients that sum to zero.
+        """
+        for levels in self.seen:
+            if len(levels):
+                mean = beta[levels].mean()
+                beta[levels] -= mean
+                beta[-1] += mean
+        return beta
 
     def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray, tol: float) -> None:
-        """Take a Newton step from the sums at ``beta``, or halve the last one if it went too far."""
+        """Take a Newton step from the sums at ``beta``, or halve the last one if it went too far.
+
+        The fit is done when the step is shorter than ``tol``, or when what two steps
+        could still save is lost in the rounding of the loss itself, which grows
+        with the strength and the number of rows.
+        """
+        if not self.beta.any():
+            shown = np.diag(curvature) > 0
+            self.seen = [levels[shown[levels]] for levels in self.seen]
         penalty = np.r_[np.ones(len(self.beta) - 1), 0.0]
         loss = self.c * loss + 0.5 * float((penalty * self.beta ** 2).sum())
         if loss > self.loss + 1e-9 * abs(self.loss):
@@ -144,9 +178,17 @@ class Fit:
             self.beta = self.beta + self.step
             return
         self.loss = loss
-        self.step = np.linalg.solve(self.c * curvature + np.diag(penalty), self.c * gradient + penalty * self.beta)
-        self.beta = self.beta - self.step
-        self.done = bool(np.abs(self.step).max() < tol)
+        slope = self.c * gradient + penalty * self.beta
+        before = self.beta
+        system = self.c * curvature + np.diag(penalty)
+        for levels in self.seen:
+            # An exact step keeps the sum of a feature's coefficients; this holds it against rounding.
+            system[np.ix_(levels, levels)] += np.diag(system)[levels].mean() if len(levels) else 0.0
+        self.beta = self.centred(before - np.linalg.solve(system, slope))
+        self.step = before - self.beta
+        flat = abs(float(slope @ self.step)) < ROUNDING * abs(loss)
+        self.done = bool(np.abs(self.step).max() < tol or (flat and self.flat))
+        self.flat = flat
 
 
 def rows_of(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -155,16 +197,23 @@ def rows_of(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return slots, *(batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in ("label", "weight", "fold"))
 
 
-def newton_fits(encoded: DataFrame, fits: list[Fit], size: int, tol: float = 1e-8, steps: int = 100) -> list[Fit]:
+def newton_fits(encoded: DataFrame, fits: list[Fit], widths: list[int], tol: float = 1e-8,
+                steps: int = 100) -> list[Fit]:
     """Fit all of ``fits`` on the same encoded rows, each on the folds it does not leave out.
 
-    ``encoded`` has ``slots``, ``label``, ``weight`` and ``fold``; ``size`` counts the
-    coefficients with the intercept.  Raises ``NotConverged`` if a fit still
-    moves by more than ``tol`` after ``steps`` passes.
+    ``encoded`` has ``slots``, ``label``, ``weight`` and ``fold``; ``widths`` counts the levels
+    of each feature.  Fits share their passes over the rows as far as their sums
+    fit in memory.  Raises ``NotConverged`` if a fit still moves after ``steps``
+    passes.
     """
     send_package(encoded.sparkSession)
+    size = 1 + sum(widths)
+    together = max(1, CURVATURE_BYTES // (8 * size * size))
+    if len(fits) > together:
+        return [f for i in range(0, len(fits), together)
+                for f in newton_fits(encoded, fits[i:i + together], widths, tol, steps)]
     for f in fits:
-        f.beta = np.zeros(size)
+        f.start(widths)
 
     def sums(batches):
         totals: dict[int, list] = {}

@@ -59,7 +59,7 @@ def fit(weighted: DataFrame, c: float) -> OneHotLogistic:
     """The exact fit on weighted rows at strength ``c``."""
     levels = level_lists(weighted, FEATURES)
     encoded = encoded_rows(weighted, levels)
-    fitted, = newton_fits(encoded, [Fit(c)], 1 + sum(map(len, levels)))
+    fitted, = newton_fits(encoded, [Fit(c)], [len(known) for known in levels])
     encoded.unpersist()
     return as_table(FEATURES, levels, fitted)
 
@@ -92,7 +92,8 @@ def search(train: DataFrame, cs: list[float] = C_GRID, k: int = N_FOLDS) -> list
     """
     levels = level_lists(train, FEATURES)
     encoded = encoded_rows(train, levels)
-    fits = newton_fits(encoded, [Fit(c, f) for c in cs for f in range(k)], 1 + sum(map(len, levels)))
+    fits = newton_fits(encoded, [Fit(c, f) for c in cs for f in range(k)],
+                       [len(known) for known in levels])
     accuracy = held_out_accuracy(encoded, fits)
     encoded.unpersist()
     return [(c, sum(accuracy[i * k:(i + 1) * k]) / k) for i, c in enumerate(cs)]

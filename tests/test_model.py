@@ -11,6 +11,7 @@ from obligo.jobs import model as J
 from obligo.jobs import expected_sql as R
 from obligo.operators.model import (MISSING_LEVEL, Fit, NotConverged, OneHotLogistic, binary_f1, encode,
                                     held_out_accuracy, level_lists, newton_fits)
+from obligo.operators import model as model_operator
 from obligo.operators import sampling
 from obligo.operators.sampling import exact_split, stratified_folds
 from obligo.plans import modeling as M
@@ -110,7 +111,7 @@ def test_search_fits_match_newton_solve(spark, tiny):
     levels = level_lists(weighted, M.FEATURES)
     fits = [Fit(c, fold) for c in (M.C_GRID[0], M.C_GRID[6], M.C_GRID[9]) for fold in (0, 3)]
     encoded = M.encoded_rows(weighted, levels)
-    newton_fits(encoded, fits, 1 + sum(map(len, levels)))
+    newton_fits(encoded, fits, list(map(len, levels)))
     frame = weighted.toPandas()
     order = [(f, None if v == MISSING_LEVEL else v) for f, known in zip(M.FEATURES, levels) for v in known]
     X, y = _design(frame, order), frame["var_rpta_alt"].to_numpy(float)
@@ -124,11 +125,28 @@ def test_search_fits_match_newton_solve(spark, tiny):
         assert abs(got - (w[out] * right).sum() / w[out].sum()) < 1e-9
 
 
+@pytest.mark.parametrize("times", [20, 10_000])
+def test_all_search_fits_converge_however_many_rows_there_are(spark, tiny, monkeypatch, times):
+    """Weights stand for repeated rows; the mean coefficient of each feature is zero at the optimum."""
+    from obligo.jobs.assemble import training_features
+    weighted = M.collapsed_rows(M.assign(training_features(spark, tiny)).where("split = 'train'"), ["fold"])
+    levels = level_lists(weighted, M.FEATURES)
+    encoded = M.encoded_rows(weighted.withColumn(M.WEIGHT, F.col(M.WEIGHT) * times), levels)
+    fits = newton_fits(encoded, [Fit(c, fold) for c in M.C_GRID for fold in range(5)], list(map(len, levels)))
+    assert len(fits) == 50 and all(f.done for f in fits)
+    ends = np.cumsum([len(known) for known in levels])
+    for f in fits:
+        assert all(abs(part.sum()) < 1e-6 for part in np.split(f.beta[:-1], ends[:-1]))
+    monkeypatch.setattr(model_operator, "CURVATURE_BYTES", 1)
+    alone, = newton_fits(encoded, [Fit(fits[-1].c, 4)], list(map(len, levels)))
+    assert np.allclose(alone.beta, fits[-1].beta, atol=1e-4)
+
+
 def test_a_fit_that_stops_early_is_an_error(spark):
     rows = spark.createDataFrame([([0, 2], 1, 3.0, -1), ([1, 2], 0, 2.0, -1), ([0, 2], 0, 1.0, -1)],
                                  "slots array<int>, label int, weight double, fold int")
     with pytest.raises(NotConverged):
-        newton_fits(rows, [Fit(1.0)], 3, steps=2)
+        newton_fits(rows, [Fit(1.0)], [2], steps=2)
 
 
 def test_exact_split_size_and_partition_independence(spark):
