@@ -9,7 +9,9 @@ ends up in exactly one of the typed output and the quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import csv
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,32 +110,99 @@ class UnreadableCsv(ValueError):
     """A CSV source lacks a declared column or holds values of the wrong type."""
 
 
+def csv_records(spark, path: str) -> tuple[str, DataFrame]:
+    """The header of delimited text files, and their other records, one ``record`` each.
+
+    A large file is read by many tasks.  A line break ends a record only outside
+    quotes, that is after an even number of quotes in the file.  So lines with
+    an odd number of quotes are counted for each part of a file first; with the
+    counts of the parts before it, every line is known to be whole or a piece of a
+    longer record.  Only if there are pieces are lines shuffled.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"), F.regexp_replace("value", "\r$", "").alias("text"),
+        (F.length(F.regexp_replace("value", '[^"]', "")) % 2).alias("odd"))
+    # One row for each part of a file.
+    parts = lines.groupBy("file", "start").agg(
+        F.min("line").alias("first"), F.min_by("text", "line").alias("header"), F.sum("odd").alias("odd_lines")).checkpoint()
+    headers = parts.where(F.col("start") == 0).groupBy(F.ltrim("header", F.lit(BOM)).alias("header")).count().limit(2).collect()
+    if len(headers) != 1:
+        raise UnreadableCsv(f"{path}: " + ("files have different headers" if headers else "no header"))
+    titles = parts.where(F.col("start") == 0).select(F.col("first").alias("line"))
+    body = lines.join(titles, "line", "left_anti")
+    if not parts.agg(F.sum("odd_lines")).first()[0]:
+        return headers[0].header, body.select(F.col("text").alias("record"))
+
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    counts = parts.select("file", "start", F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0)).alias("earlier"))
+    above = Window.partitionBy("file", "start").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    placed = body.withColumn("above", F.coalesce(F.sum("odd").over(above), F.lit(0))).join(counts, ["file", "start"])
+    before = F.col("earlier") + F.col("above")
+    piece = (F.col("odd") == 1) | (before % 2 == 1)
+    # The first and last line of a longer record are the odd ones, so they come in pairs.
+    longer = (placed.where(piece).groupBy("file", F.floor(before / 2).alias("pair"))
+              .agg(F.array_sort(F.collect_list(F.struct("start", "line", "text"))).alias("pieces"))
+              .select(F.array_join(F.col("pieces.text"), "\n").alias("record")))
+    return headers[0].header, placed.where(~piece).select(F.col("text").alias("record")).unionByName(longer)
+
+
+def csv_columns(spark, path: str, schema: T.StructType, sep: str = ",") -> tuple[DataFrame, dict[str, Column]]:
+    """Declared columns of delimited files as text, and per typed column the values that do not convert."""
+    header, records = csv_records(spark, path)
+    names = next(csv.reader([header], delimiter=sep))
+    missing = [f.name for f in schema.fields if f.name not in names]
+    if missing:
+        raise UnreadableCsv(f"{path}: missing column {', '.join(missing)}")
+    options = {"sep": sep, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+    parsed = records.where(F.col("record") != "").select(
+        F.from_csv("record", ", ".join(f"_{i} string" for i in range(len(names))), options).alias("row"))
+    found = {f.name: F.col(f"row._{names.index(f.name)}") for f in schema.fields}
+    texts = parsed.select(*[F.when(~c.isin(NULL_TOKENS), c).alias(name) for name, c in found.items()])
+    return texts, {f.name: F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.col(f.name))
+                   for f in schema.fields if f.dataType != T.StringType()}
+
+
+def typed(texts: DataFrame, schema: T.StructType) -> DataFrame:
+    return texts.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def faults(wrong: dict[str, Column]) -> list[Column]:
+    """Aggregates: how many values of each column do not convert, and the first of them."""
+    return [x for name, value in wrong.items()
+            for x in (F.count(value).alias(f"n_{name}"), F.min(value).alias(f"first_{name}"))]
+
+
+def raise_faults(path: str, wrong: dict[str, Column], found: dict) -> None:
+    problems = [f"{found[f'n_{name}']} in {name}, such as {found[f'first_{name}']!r}"
+                for name in wrong if found[f"n_{name}"]]
+    if problems:
+        raise UnreadableCsv(f"{path}: values of the wrong type: {'; '.join(problems)}")
+
+
 def read_csv(spark, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read delimited files with a header into a declared schema.
 
     Columns are found by name, so their order and further columns do not
-    matter; a missing one is an error.  Quoted fields may hold separators and
-    line breaks.  Missing-value tokens become null.  Values that do not convert
+    matter; a missing one is an error.  Quoted fields may hold separators,
+    line breaks and doubled quotes; a field with a quote in it must be quoted.
+    Missing-value tokens become null.  Values that do not convert
     to their column's type are counted and reported by ``UnreadableCsv``, with
     the first example of each column.
     """
-    raw = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-           .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).option("inferSchema", False).csv(path))
-    raw = raw.toDF(*[c.removeprefix(BOM) for c in raw.columns])
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise UnreadableCsv(f"{path}: missing column {', '.join(missing)}")
-    texts = raw.select(*[F.when(~F.col(f"`{f.name}`").isin(NULL_TOKENS), F.col(f"`{f.name}`")).alias(f.name)
-                         for f in schema.fields])
-    typed = [f for f in schema.fields if f.dataType != T.StringType()]
-    wrong = {f.name: F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.col(f.name))
-             for f in typed}
+    texts, wrong = csv_columns(spark, path, schema, sep)
     if wrong:
-        found = texts.agg(*[x for name, value in wrong.items() for x in
-                            (F.count(value).alias(f"n_{name}"), F.min(value).alias(f"first_{name}"))]).first()
-        problems = [f"{found[f'n_{name}']} in {name}, such as {found[f'first_{name}']!r}"
-                    for name in wrong if found[f"n_{name}"]]
-        if problems:
-            raise UnreadableCsv(f"{path}: values of the wrong type: {'; '.join(problems)}")
-    return texts.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+        raise_faults(path, wrong, texts.agg(*faults(wrong)).first().asDict())
+    return typed(texts, schema)
+
+
+def convert_csv(spark, path: str, schema: T.StructType, target: str, sep: str = ",") -> None:
+    """Write delimited files as a Parquet table, checking the values on the way, so they are parsed once.
+
+    Reads like ``read_csv`` and raises the same error, after the write.
+    """
+    texts, wrong = csv_columns(spark, path, schema, sep)
+    checked = Observation()
+    typed(texts.observe(checked, F.count(F.lit(1)).alias("rows"), *faults(wrong)), schema).write.parquet(target)
+    raise_faults(path, wrong, checked.get)

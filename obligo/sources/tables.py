@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from obligo.sources.extract import read_csv
+from obligo.sources.extract import convert_csv
 
 KEY = ["nit_enmascarado", "num_oblig_enmascarado"]
 NIT = "nit_enmascarado"
@@ -109,4 +109,4 @@ def convert_csv_sources(spark: SparkSession, csv_root: str, root: str) -> None:
     Every job then reads ``root``; the CSV text is parsed and checked once.
     """
     for name in SOURCE_TABLES:
-        read_csv(spark, f"{csv_root.rstrip('/')}/{name}.csv", SCHEMAS[name]).write.parquet(table_path(root, name))
+        convert_csv(spark, f"{csv_root.rstrip('/')}/{name}.csv", SCHEMAS[name], table_path(root, name))

@@ -1,12 +1,14 @@
 """Extract parsing against a brute-force line-by-line parser."""
 
 import csv
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from obligo.jobs.ingest import extract_quarantine, ingest_demographic_extract
-from obligo.sources.extract import NULL_TOKENS, classify_lines, quarantine, typed_rows
+from obligo.sources.extract import NULL_TOKENS, classify_lines, csv_records, quarantine, read_csv, typed_rows
 from tests.conftest import data_root
 
 INT = re.compile(r"^[+-]?[0-9]+$")
@@ -88,3 +90,33 @@ def test_ingest_writes_both_tables(spark, tmp_path):
     total_lines = typed.count() + bad.count()
     assert bad.count() == extract_quarantine(spark, root).count()
     assert total_lines > 0
+
+
+def test_one_file_is_read_by_several_tasks(spark, tmp_path):
+    """Equal to the one-task reader of multi-line files, wherever the file is cut."""
+    # Made-up rows with line breaks, doubled quotes and separators inside fields.
+    pick = random.Random(7)
+    fields = ['"two\nlines"', '"say ""hi"", now"', "plain", "", '"a\n\n""b"",\n,c"', "NA", '"x,y"', '"' + "long\n" * 300 + '"']
+    rows = [f"{i},{pick.choices(fields, [9, 9, 40, 9, 9, 9, 9, 0.3])[0]},{pick.choice(fields[:-1])}" for i in range(3000)]
+    rows.insert(1500, "")
+    (tmp_path / "many").mkdir()
+    (tmp_path / "one.csv").write_text("\ufeffn,a,b\n" + "\n".join(rows) + "\n", encoding="utf-8")
+    for part in range(3):
+        text = "n,a,b\r\n" + "\r\n".join(r for r in rows[part::3] if "\n" not in r) + "\r\n"
+        (tmp_path / "many" / f"{part}.csv").write_bytes(text.encode())
+    schema = spark.createDataFrame([], "n long, a string, b string").schema
+    small = {"spark.sql.files.maxPartitionBytes": "7000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {key: spark.conf.get(key) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        for path in (str(tmp_path / "one.csv"), str(tmp_path / "many")):
+            plain = (spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+                     .toDF("n", "a", "b"))
+            expected = [(int(r.n), *(None if x in NULL_TOKENS else x for x in (r.a, r.b))) for r in plain.collect()]
+            assert csv_records(spark, path)[1].select(F.spark_partition_id()).distinct().count() > 3
+            found = read_csv(spark, path, schema).collect()
+            assert sorted(map(tuple, found)) == sorted(expected, key=lambda r: r[0]) and len(found) > 1500
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
