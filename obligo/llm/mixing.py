@@ -7,9 +7,11 @@ into a mixture with the wanted share of every source, language and topic.  A
 document is drawn with the product of its three factors as probability, scaled
 so that the scarcest combination is kept whole.
 
-Topics are clusters of hashed word stems around centres fitted on a bounded
-sample.  Each language's average is taken off first, so that topics do not
-merely repeat the language.
+Topics are clusters of hashed word stems.  Stem weights, language averages and
+cluster centres come from all documents: each text is read once and kept as a
+short list of stems, over which the sums of every pass are taken.  Each
+language's average is taken off first, so that topics do not merely repeat the
+language.
 """
 
 from __future__ import annotations
@@ -19,19 +21,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obligo.llm.batches import hashed_sample, text_slices
+from obligo.llm.batches import text_slices
 from obligo.llm.tokens import tokenizer, vocabulary_path
 from obligo.llm.toxicity import word_codes
 
 TOPICS = 8
-TOPIC_DOCUMENTS = 8000
-TOPIC_STEPS = 32
-#: Clusters with a smaller share of the sample are dissolved into the others.
+TOPIC_STEPS = 16
+#: Clusters with a smaller share of the documents are dissolved into the others.
 LEAST_TOPIC = 0.05
 STEM_SLOTS = 1024
+#: Numbers per document that clusters are formed by, random sums of its stems.
+DIRECTIONS = 64
 LANGUAGE_SLOTS = 64
 #: Factor tables of up to so many rows are copied to every task; longer ones are joined by shuffle.
 SMALL_TABLE = 100_000
@@ -48,10 +52,34 @@ class Topics:
     weights: np.ndarray
     averages: np.ndarray
 
-    def of(self, texts: pa.Array, languages: pa.Array) -> np.ndarray:
-        """Topic number of each text; one without words gets the topic nearest to its language."""
-        x = stem_view(texts) * self.weights - self.averages[language_slots(languages)]
-        return (x @ self.centres.T - (self.centres ** 2).sum(axis=1) / 2).argmax(axis=1)
+    def points(self, stems: pa.Array, languages: pa.Array) -> np.ndarray:
+        """Place of each document among the centres."""
+        x = unpacked(stems) * self.weights - self.averages[language_slots(languages)]
+        return x @ np.random.default_rng(SEED).normal(size=(STEM_SLOTS, DIRECTIONS)).astype(np.float32)
+
+    def of(self, stems: pa.Array, languages: pa.Array) -> np.ndarray:
+        """Topic number of each document; one without words gets the topic nearest to its language."""
+        return nearest(self.points(stems, languages), self.centres)
+
+
+def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (points @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1)
+
+
+def packed(view: np.ndarray) -> pa.ListArray:
+    """The stems of each row that occur, each as its number and its value in half precision."""
+    rows, slots = np.nonzero(view)
+    values = view[rows, slots].astype(np.float16).view(np.uint16)
+    ends = np.cumsum(np.bincount(rows, minlength=len(view)))
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(slots.astype(np.int32) << 16 | values))
+
+
+def unpacked(stems: pa.ListArray) -> np.ndarray:
+    codes = stems.flatten().to_numpy()
+    out = np.zeros((len(stems), STEM_SLOTS), np.float32)
+    rows = np.repeat(np.arange(len(stems)), pc.list_value_length(stems).to_numpy())
+    out[rows, codes >> 16] = (codes & 0xFFFF).astype(np.uint16).view(np.float16)
+    return out
 
 
 def stem_view(texts: pa.Array) -> np.ndarray:
@@ -67,54 +95,101 @@ def language_slots(languages: pa.Array) -> np.ndarray:
     return np.array([zlib.crc32(str(x).encode()) % LANGUAGE_SLOTS for x in languages.to_pylist()], np.int64)
 
 
-def fit_topics(docs: DataFrame, documents: int = TOPIC_DOCUMENTS, topics: int = TOPICS) -> Topics:
-    """Cluster a sample of about ``documents`` documents (k-means)."""
-    def views(batches):
-        for batch in text_slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r.astype(np.float32).tobytes() for r in stem_view(batch.column("text"))]),
-                 pa.array(language_slots(batch.column("lang")))], ["view", "lang"])
-
-    rows = (hashed_sample(docs.select("doc_id", "text", "lang"), documents, "doc_id", "text")
-            .select("text", "lang").mapInArrow(views, "view binary, lang long").toArrow())
-    order = np.argsort([zlib.crc32(v) for v in rows["view"].to_pylist()], kind="stable")
-    x = np.frombuffer(b"".join(rows["view"].to_pylist()), np.float32).reshape(-1, STEM_SLOTS)[order]
-    lang = rows["lang"].to_numpy()[order]
-    weights = np.log((len(x) + 1) / ((x > 0).sum(axis=0) + 1)).astype(np.float32)
-    x = x * weights
-    averages = np.zeros((LANGUAGE_SLOTS, STEM_SLOTS), np.float32)
-    for slot in set(lang.tolist()):
-        averages[slot] = x[lang == slot].mean(axis=0)
-    x = x - averages[lang]
-    chooser = np.random.default_rng(SEED)
-    centres = x[chooser.choice(len(x), min(topics, len(x)), replace=False)] if len(x) else np.zeros((1, STEM_SLOTS))
-    for step in range(TOPIC_STEPS):
-        nearest = (x @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1)
-        sizes = np.bincount(nearest, minlength=len(centres))
-        kept = sizes > 0
-        if step >= TOPIC_STEPS // 2 and kept.sum() > 1 and sizes.min() < LEAST_TOPIC * len(x):
-            kept[sizes.argmin()] = False
-        centres = np.array([x[nearest == i].mean(axis=0) for i in np.flatnonzero(kept)]) if len(x) else centres
-    return Topics(centres, weights, averages)
-
+def describe(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``doc_id, source, lang, tokens, stems`` and the ``draw`` (0 to 1) of every document.
 
-def profile(docs: DataFrame, topics: Topics, vocabulary: str | None = None) -> DataFrame:
-    """``doc_id, source, lang, topic, tokens`` and the ``draw`` (0 to 1) of every document."""
+    Null texts count as empty; null sources and languages are one more value.
+    Texts are read whole.  Repeated rows have equal draws.
+    """
     vocabulary = vocabulary or vocabulary_path()
 
     def work(batches):
-        for batch in text_slices(batches, "text", 4 << 20):
+        for batch in text_slices(batches, "text"):
             texts = batch.column("text")
-            tokens = tokenizer(vocabulary).count(texts)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "source", "lang", "draw")),
-                 pa.array(topics.of(texts, batch.column("lang")).astype(np.int32)), pa.array(tokens)],
-                ["doc_id", "source", "lang", "draw", "topic", "tokens"])
+                 pa.array(tokenizer(vocabulary).count(texts)), packed(stem_view(texts))],
+                ["doc_id", "source", "lang", "draw", "tokens", "stems"])
 
     source = docs.select("doc_id", F.col("source").cast("string").alias("source"),
                          F.col("lang").cast("string").alias("lang"), draw("doc_id", "text").alias("draw"), "text")
     kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(work, f"doc_id {kind}, source string, lang string, draw double, topic int, tokens long")
+    return source.mapInArrow(work, f"doc_id {kind}, source string, lang string, draw double, tokens long, stems array<int>")
+
+
+def fit_topics(described: DataFrame, topics: int = TOPICS) -> Topics:
+    """Cluster all described documents (k-means); what reaches the driver is of fixed size."""
+    def stem_sums(batches):
+        total, having = (np.zeros((LANGUAGE_SLOTS, STEM_SLOTS)) for _ in range(2))
+        rows = np.zeros(LANGUAGE_SLOTS)
+        for batch in batches:
+            x, lang = unpacked(batch.column("stems")), language_slots(batch.column("lang"))
+            for slot in np.unique(lang):
+                own = x[lang == slot]
+                total[slot] += own.sum(axis=0)
+                having[slot] += (own > 0).sum(axis=0)
+                rows[slot] += len(own)
+        # The number of documents goes with the stem after the last.
+        total, having = np.c_[total, rows], np.c_[having, rows]
+        slot, stem = np.nonzero(having)
+        yield pa.RecordBatch.from_arrays([*map(pa.array, (slot, stem, total[slot, stem], having[slot, stem]))],
+                                         ["slot", "stem", "total", "having"])
+
+    found = (described.select("lang", "stems").mapInArrow(stem_sums, "slot long, stem long, total double, having double")
+             .groupBy("slot", "stem").agg(F.sum("total").alias("total"), F.sum("having").alias("having")).toArrow())
+    total, having = np.zeros((2, LANGUAGE_SLOTS, STEM_SLOTS + 1))
+    at = found["slot"].to_numpy(), found["stem"].to_numpy()
+    total[at], having[at] = found["total"].to_numpy(), found["having"].to_numpy()
+    rows = having[:, -1:]
+    weights = np.log((rows.sum() + 1) / (having[:, :-1].sum(axis=0) + 1)).astype(np.float32)
+    averages = (total[:, :-1] / np.maximum(rows, 1) * weights).astype(np.float32)
+    fitted = Topics(np.zeros((1, DIRECTIONS), np.float32), weights, averages)
+
+    def places(batches):
+        for batch in batches:
+            points = fitted.points(batch.column("stems"), batch.column("lang"))
+            yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in points], pa.binary())], ["point"])
+
+    points = described.select("lang", "stems").mapInArrow(places, "point binary").checkpoint()
+    mark = F.xxhash64("point")
+    first = points.groupBy(F.pmod(mark, F.lit(topics)).alias("i")).agg(F.min_by("point", mark).alias("point")).orderBy("i").collect()
+    if not first:
+        return fitted
+    centres = np.array([np.frombuffer(r.point, np.float32) for r in first])
+
+    def cluster_sums(batches):
+        total = np.zeros((len(centres), DIRECTIONS + 1))
+        for batch in batches:
+            x = np.frombuffer(b"".join(batch.column("point").to_pylist()), np.float32).reshape(-1, DIRECTIONS)
+            np.add.at(total, nearest(x, centres), np.c_[x, np.ones(len(x))])
+        cluster, place = np.indices(total.shape)
+        yield pa.RecordBatch.from_arrays([pa.array(cluster.ravel()), pa.array(place.ravel()), pa.array(total.ravel())],
+                                         ["cluster", "place", "total"])
+
+    for step in range(TOPIC_STEPS):
+        sums = (points.mapInArrow(cluster_sums, "cluster long, place long, total double").groupBy("cluster", "place")
+                .agg(F.sum("total").alias("total")).orderBy("cluster", "place").toArrow())
+        total = sums["total"].to_numpy().reshape(-1, DIRECTIONS + 1)
+        sizes = total[:, -1]
+        kept = sizes > 0
+        if step >= TOPIC_STEPS // 2 and kept.sum() > 1 and sizes.min() < LEAST_TOPIC * sizes.sum():
+            kept[sizes.argmin()] = False
+        before, centres = centres, (total[kept, :-1] / sizes[kept, None]).astype(np.float32)
+        if len(before) == len(centres) and np.allclose(before, centres, atol=1e-5):
+            break
+    return Topics(centres, weights, averages)
+
+
+def profile(described: DataFrame, topics: Topics) -> DataFrame:
+    """The described documents with their ``topic`` instead of their stems."""
+    def work(batches):
+        for batch in batches:
+            found = pa.array(topics.of(batch.column("stems"), batch.column("lang")).astype(np.int32))
+            yield batch.drop_columns(["stems"]).append_column("topic", found)
+
+    kept = described.drop("stems")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema)
+    return described.select(*kept.columns, "stems").mapInArrow(work, f"{schema}, topic int")
 
 
 def draw(*by: str):
@@ -239,7 +314,7 @@ def mix_documents(docs: DataFrame, topics: Topics, mixture: Mixture) -> DataFram
 
     def work(batches):
         for batch in text_slices(batches, f"c{text}"):
-            found = topics.of(batch.column(text), batch.column(lang))
+            found = topics.of(packed(stem_view(batch.column(text))), batch.column(lang))
             yield batch.append_column("topic", pa.array(found.astype(np.int32)))
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in wide.schema) + ", topic int"

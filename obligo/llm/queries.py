@@ -96,8 +96,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Chance of every document in the mixture of sources, languages and topics, and the draw."""
-    docs = table(spark, root, "documents")
-    profiled = mixing.profile(docs, mixing.fit_topics(docs)).checkpoint()
+    described = mixing.describe(table(spark, root, "documents")).checkpoint()
+    profiled = mixing.profile(described, mixing.fit_topics(described)).checkpoint()
     return mixing.sample_profile(profiled, mixing.plan_mixture(profiled))
 
 

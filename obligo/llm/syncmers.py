@@ -183,6 +183,8 @@ def fingerprint_documents(docs: DataFrame, id_column: str = "doc_id", text_colum
     source = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     starts = bucket_starts(source, "doc_id", ROWS_PER_BUCKET)
     first = source.agg(F.min("doc_id"), F.count(F.lit(1)) - F.count("doc_id")).first()
+    # A bucket that begins with the smallest id would leave an empty one before it.
+    starts = [mark for mark in starts if mark > first[0]]
     buckets = len(starts) + 1
     opening = F.col("doc_id").isin(starts) if starts else F.lit(False)
     opening = opening | (F.col("doc_id").isNull() if first[1] else F.col("doc_id") == F.lit(first[0]))

@@ -32,8 +32,6 @@ LEAST_DOCUMENTS = 5
 LEAST_SURPRISE = 15.0
 GRADES = 4
 STEM = 5
-#: Documents that open with the same characters are taken for copies in training.
-OPENING = 200
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
 
@@ -139,14 +137,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, i
                     text_column: str, *more: str) -> DataFrame:
     """``label`` and ``text`` of about ``rows`` labelled documents; copies count once.
 
-    An id with several labels takes the greatest.
+    An id or a text with several labels takes the greatest.
     """
     known = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
              .groupBy(F.col("doc_id").alias("__id")).agg(F.max(label).alias("label")))
     chosen = F.broadcast(hashed_sample(known, rows, "__id"))      # at most about ``rows`` ids
-    found = docs.join(chosen, F.col(id_column) == F.col("__id")).select(
-        "label", F.coalesce(text_column, F.lit("")).alias("text"), *more)
-    return found.withColumn("opening", F.xxhash64(F.substring("text", 1, OPENING))).dropDuplicates(["opening"])
+    own = docs.select(F.col(id_column).alias("__id"), F.coalesce(text_column, F.lit("")).alias("text"), *more)
+    found = own.join(chosen, "__id").select("label", "text", *more)
+    return found.groupBy(F.sha2("text", 256)).agg(F.max(F.struct(*found.columns)).alias("row")).select("row.*")
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -82,3 +82,9 @@ def test_every_document_meets_its_successor(odd_docs, no_docs, monkeypatch):
     found = syncmers.fingerprint_documents(odd_docs).collect()
     assert sorted((str(r.doc_id), r.n_chars, r.edited_sha256) for r in found) == sorted(want)
     assert syncmers.fingerprint_documents(no_docs).count() == 0
+
+
+def test_no_row_is_lost_if_the_smallest_id_repeats(spark):
+    docs = spark.createDataFrame([(max(0, i - 250), prose(i, 12)) for i in range(400)], "doc_id long, text string")
+    found = syncmers.fingerprint_documents(docs)
+    assert sorted(r.doc_id for r in found.select("doc_id").collect()) == sorted(max(0, i - 250) for i in range(400))

@@ -60,6 +60,17 @@ def test_ordinal_gradient_matches_differences():
             assert loss(weights, thresholds + moved * 0.1) > best - 1e-4
 
 
+def test_copies_of_a_text_take_the_greatest_label(spark):
+    """Texts that only open alike are no copies, and the documents may have a column ``label``."""
+    opening = prose(9, 80)
+    rows = [(i, f"{opening} {prose(100 + i // 2, 5)}", "x") for i in range(20)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    found = toxicity.labelled_sample(docs, labels, "toxic", 100, "doc_id", "text").collect()
+    assert len(found) == 10 and {r.label for r in found} == {1}
+    assert toxicity.score_severity(docs, toxicity.train(docs, labels)).count() == 20
+
+
 def test_labels_of_one_kind_teach_nothing(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(4, 0, 1), (None, 1, 0)], "doc_id long, toxic int, quality int")
     model = toxicity.train(odd_docs, labels)
@@ -110,8 +121,9 @@ def test_mixture_reaches_given_shares_and_both_paths_agree(spark):
     sources = ["big"] * 700 + ["small"] * 200 + ["rest"] * 100
     docs = spark.createDataFrame([(i, prose(5000 + i, 60), "en" if i % 4 else "fr", s) for i, s in enumerate(sources)],
                                  "doc_id long, text string, lang string, source string")
-    topics = mixing.fit_topics(docs)
-    profiled = mixing.profile(docs, topics).cache()
+    described = mixing.describe(docs).cache()
+    topics = mixing.fit_topics(described)
+    profiled = mixing.profile(described, topics).cache()
     mixture = mixing.plan_mixture(profiled, sources={"big": 0.4, "small": 0.4})
     rows = mixing.sample_profile(profiled, mixture).collect()
     expected = {}
@@ -135,9 +147,23 @@ def test_many_small_sources_are_raised_above_a_large_one(spark):
     assert abs(chances["hot"] - 1000 ** -0.2) < 1e-6          # 1,000 times the tokens of a small source
 
 
+def test_topics_follow_the_words_and_not_the_language(spark):
+    """Two invented subjects in two languages, which share no words."""
+    words = {(lang, topic): prose(70 + 2 * lang + topic, 60).split() for lang in (0, 1) for topic in (0, 1)}
+    pick = random.Random(3)
+    rows = [(i, " ".join(pick.choices(words[i % 2, i // 2 % 2], k=80)), f"l{i % 2}", "a") for i in range(800)]
+    described = mixing.describe(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).cache()
+    found = mixing.profile(described, mixing.fit_topics(described, 4)).collect()
+    subjects = {}
+    for r in found:
+        subjects.setdefault((r.lang, r.topic), set()).add(r.doc_id // 2 % 2)
+    assert all(len(s) == 1 for s in subjects.values())
+    assert len({topic for _, topic in subjects}) > 1
+
+
 def test_mixture_of_odd_documents(odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
-        topics = mixing.fit_topics(docs)
-        profiled = mixing.profile(docs, topics)
+        described = mixing.describe(docs)
+        profiled = mixing.profile(described, mixing.fit_topics(described))
         found = mixing.sample_profile(profiled, mixing.plan_mixture(profiled))
         assert found.count() == docs.count()
