@@ -37,8 +37,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample with evened-out shares of sources, languages and topics."""
-    topics = mixing.fit_topics(docs)
-    return mixing.mix_documents(docs, topics, mixing.plan_mixture(mixing.profile(docs, topics).checkpoint()))
+    described = mixing.describe(docs).checkpoint()
+    topics = mixing.fit_topics(described)
+    return mixing.mix_documents(docs, topics, mixing.plan_mixture(mixing.profile(described, topics)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
