@@ -40,6 +40,23 @@ def text_bytes(texts: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
+def packed(rows: np.ndarray) -> pa.ListArray:
+    """The numbers of each row that are not zero, each as its place (below 32,768) and half-precision value."""
+    row, place = np.nonzero(rows)
+    values = rows[row, place].astype(np.float16).view(np.uint16)
+    ends = np.cumsum(np.bincount(row, minlength=len(rows)))
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(place.astype(np.int32) << 16 | values))
+
+
+def unpacked(rows: pa.ListArray, width: int) -> np.ndarray:
+    """Rows of ``width`` numbers from their packed form."""
+    codes = rows.flatten().to_numpy()
+    out = np.zeros((len(rows), width), np.float32)
+    row = np.repeat(np.arange(len(rows)), pc.list_value_length(rows).to_numpy())
+    out[row, codes >> 16] = (codes & 0xFFFF).astype(np.uint16).view(np.float16)
+    return out
+
+
 def hashed_sample(df: DataFrame, rows: int, *by: str) -> DataFrame:
     """About ``rows`` rows chosen by a hash of the named columns, all if there are fewer."""
     total = df.count()

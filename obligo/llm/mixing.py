@@ -21,11 +21,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obligo.llm.batches import text_slices
+from obligo.llm.batches import packed, text_slices, unpacked
 from obligo.llm.tokens import tokenizer, vocabulary_path
 from obligo.llm.toxicity import word_codes
 
@@ -54,7 +53,7 @@ class Topics:
 
     def points(self, stems: pa.Array, languages: pa.Array) -> np.ndarray:
         """Place of each document among the centres."""
-        x = unpacked(stems) * self.weights - self.averages[language_slots(languages)]
+        x = unpacked(stems, STEM_SLOTS) * self.weights - self.averages[language_slots(languages)]
         return x @ np.random.default_rng(SEED).normal(size=(STEM_SLOTS, DIRECTIONS)).astype(np.float32)
 
     def of(self, stems: pa.Array, languages: pa.Array) -> np.ndarray:
@@ -66,22 +65,6 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1)
 
 
-def packed(view: np.ndarray) -> pa.ListArray:
-    """The stems of each row that occur, each as its number and its value in half precision."""
-    rows, slots = np.nonzero(view)
-    values = view[rows, slots].astype(np.float16).view(np.uint16)
-    ends = np.cumsum(np.bincount(rows, minlength=len(view)))
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(slots.astype(np.int32) << 16 | values))
-
-
-def unpacked(stems: pa.ListArray) -> np.ndarray:
-    codes = stems.flatten().to_numpy()
-    out = np.zeros((len(stems), STEM_SLOTS), np.float32)
-    rows = np.repeat(np.arange(len(stems)), pc.list_value_length(stems).to_numpy())
-    out[rows, codes >> 16] = (codes & 0xFFFF).astype(np.uint16).view(np.float16)
-    return out
-
-
 def stem_view(texts: pa.Array) -> np.ndarray:
     """Length-normalised counts of hashed word stems per text."""
     words, codes, rows = word_codes(texts)
@@ -123,7 +106,7 @@ def fit_topics(described: DataFrame, topics: int = TOPICS) -> Topics:
         total, having = (np.zeros((LANGUAGE_SLOTS, STEM_SLOTS)) for _ in range(2))
         rows = np.zeros(LANGUAGE_SLOTS)
         for batch in batches:
-            x, lang = unpacked(batch.column("stems")), language_slots(batch.column("lang"))
+            x, lang = unpacked(batch.column("stems"), STEM_SLOTS), language_slots(batch.column("lang"))
             for slot in np.unique(lang):
                 own = x[lang == slot]
                 total[slot] += own.sum(axis=0)

@@ -3,7 +3,8 @@
 One classifier sees what a page says: the forms of its words and how they
 follow each other.  The other sees what is known about the page: source,
 language, length and layout.  Starting from labelled documents, each in turn
-labels the unlabelled ones it is surest of, and the other learns from them.
+labels those it is surest of among all unlabelled ones, and the other learns
+from them.
 In the end both are calibrated on labelled documents held back, and their
 log-odds are averaged into one score for every document.
 """
@@ -16,20 +17,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from obligo.llm.batches import hashed_sample, text_slices
+from obligo.llm.batches import packed, text_slices, unpacked
 from obligo.llm.toxicity import labelled_sample, logistic, word_codes
 
 LABELLED_DOCUMENTS = 8000
-UNLABELLED_DOCUMENTS = 8000
 ROUNDS = 5
-#: Share of the unlabelled documents that each classifier passes on per round.
-PASSED_SHARE = 0.05
+#: Documents that each classifier passes on per round, the surest of all.
+PASSED_DOCUMENTS = 400
 CONTENT_SIZE = 512
 CATEGORY_SIZE = 64
 LAYOUT_SIZE = 9
+VIEWS = {"content": CONTENT_SIZE, "page": LAYOUT_SIZE + CATEGORY_SIZE}
 #: Bytes that are compressed together.
 PIECE = 4096
 
@@ -112,91 +114,121 @@ class Quality:
         return raw * self.lines[:, 0] + self.lines[:, 1]
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, pools: list[np.ndarray], rounds: int = ROUNDS,
-             share: float = PASSED_SHARE) -> Quality:
+def co_train(views: list[np.ndarray], labels: np.ndarray, pool: DataFrame, rounds: int = ROUNDS,
+             passed: int = PASSED_DOCUMENTS) -> Quality:
     """Fit both classifiers; every fifth labelled row only serves to calibrate them."""
     held = np.arange(len(labels)) % 5 == 0
     if len(set(labels[held])) < 2 or len(set(labels[~held])) < 2:
         held = np.zeros(len(labels), bool)
     seed = labels[~held].astype(float)
-    taught = [np.full(len(pools[0]), np.nan) for _ in views]       # labels that each view got from the other
+    good = int(round(passed * seed.mean()))
+    taught = [pa.table({"mark": pa.array([], pa.int64())}) for _ in views]     # rows that each view got from the other
     weights = []
     for turn in range(rounds + 1):
         weights = []
-        for view, pool, known in zip(views, pools, taught, strict=True):
-            got = ~np.isnan(known)
-            x = np.concatenate([view[~held], pool[got]])
-            weights.append(fit_logistic(x, np.r_[seed, known[got]], np.r_[np.ones(len(seed)), np.full(got.sum(), 0.5)]))
-        if turn == rounds or not len(pools[0]):
+        for view, (name, size), got in zip(views, VIEWS.items(), taught, strict=True):
+            x, y, weight = view[~held], seed, np.ones(len(seed))
+            if len(got):
+                x = np.concatenate([x, unpacked(got[name].combine_chunks(), size)])
+                y = np.r_[seed, got["good"].to_numpy().astype(float)]
+                weight = np.r_[weight, np.full(len(got), 0.5)]
+            weights.append(fit_logistic(x, y, weight))
+        if turn == rounds:
             break
-        for teacher, other in ((0, 1), (1, 0)):
-            score = pools[teacher] @ weights[teacher]
-            open_ = np.flatnonzero(np.isnan(taught[other]))
-            order = open_[np.argsort(score[open_])]
-            good = int(round(share * len(score) * seed.mean()))
-            bad = int(round(share * len(score))) - good
-            for chosen, value in ((order[:bad], 0.0), (order[len(order) - good:], 1.0)):
-                sure = np.abs(score[chosen]) > 1
-                taught[other][chosen[sure]] = value
+        found = surest(pool, weights, [t["mark"].to_numpy() for t in taught], good, passed - good)
+        for student in (0, 1):
+            new = found.filter(pc.equal(found["student"], student))
+            taught[student] = pa.concat_tables([taught[student], new]) if len(taught[student]) else new
     check = held if held.any() else ~held
     lines = [fit_logistic(np.stack([v[check] @ w, np.ones(check.sum())], axis=1), labels[check].astype(float),
                           np.ones(check.sum()), 1e-3, 400) for v, w in zip(views, weights, strict=True)]
     return Quality(*weights, np.array(lines))
 
 
-def views_of(docs: DataFrame) -> DataFrame:
-    """Both views of each row as packed arrays, beside its ``label``."""
+def surest(pool: DataFrame, weights: list[np.ndarray], known: list[np.ndarray], good: int, bad: int) -> pa.Table:
+    """The documents that each view is surest of, for the other to learn from.
+
+    Returns at most ``good`` and ``bad`` rows for each ``student``, without those in
+    ``known``, in an order that does not depend on the tasks.
+    """
+    def work(batches):
+        for batch in batches:
+            marks = batch.column("mark").to_numpy()
+            views = [unpacked(batch.column(name), size) for name, size in VIEWS.items()]
+            for teacher, student in ((0, 1), (1, 0)):
+                score = views[teacher] @ weights[teacher]
+                score[np.isin(marks, known[student])] = 0
+                order = np.argsort(score)
+                rows = np.union1d(order[:bad], order[len(order) - min(good, len(order)):])
+                rows = rows[np.abs(score[rows]) > 1]
+                if len(rows):
+                    out = batch.take(pa.array(rows))
+                    yield (out.append_column("student", pa.array(np.full(len(rows), student, np.int32)))
+                           .append_column("good", pa.array(score[rows] > 0))
+                           .append_column("sure", pa.array(np.abs(score[rows]).astype(float))))
+
+    best = Window.partitionBy("student", "good").orderBy(F.desc("sure"), "mark")
+    return (pool.mapInArrow(work, "mark long, content array<int>, page array<int>, student int, good boolean, sure double")
+            .withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= max(good, bad))         # a constant limit is applied before the shuffle, too
+            .where(F.col("rank") <= F.when(F.col("good"), good).otherwise(bad))
+            .orderBy("student", "good", "rank").toArrow())
+
+
+def describe(docs: DataFrame, *more: str) -> DataFrame:
+    """``doc_id`` and both views of every document in packed form, with further columns as they are.
+
+    Null texts count as empty, null sources and languages as one more value.
+    Texts are read whole; other columns are not read.
+    """
     def work(batches):
         for batch in text_slices(batches, "text"):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), pa.array([r.tobytes() for r in content_view(batch.column("text"))]),
-                 pa.array([r.tobytes() for r in page_view(batch)])], ["label", "content", "page"])
-
-    return docs.select("label", "text", "source", "lang").mapInArrow(work, "label int, content binary, page binary")
-
+                [*(batch.column(c) for c in kept), packed(content_view(batch.column("text"))), packed(page_view(batch))],
+                [*kept, *VIEWS])
 
-def unpacked(rows: pa.Table, name: str, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(rows[name].to_pylist()), np.float32).reshape(-1, width)
+    kept = more or ("doc_id",)
+    source = docs.select(*kept, "text", "source", "lang")
+    own = ", ".join(f"{c} {source.schema[c].dataType.simpleString()}" for c in kept)
+    return source.mapInArrow(work, f"{own}, content array<int>, page array<int>")
 
 
-def train(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOCUMENTS,
-          unlabelled: int = UNLABELLED_DOCUMENTS) -> Quality | None:
-    """Co-train on bounded samples of labelled and of all documents.
+def train(docs: DataFrame, described: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOCUMENTS) -> Quality | None:
+    """Co-train on a bounded sample of labelled documents and on all unlabelled ones.
 
-    ``docs`` has ``doc_id, text, source, lang``; ``labels`` has ``doc_id`` and
-    ``quality`` (0 or 1).  Without both kinds of label there is no model.
+    ``docs`` has ``doc_id, text, source, lang``, ``described`` is their description, and
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1).  Without both kinds of label
+    there is no model.  Copies count once.
     """
-    known = views_of(labelled_sample(docs, labels, "quality", labelled, "doc_id", "text", "source", "lang")
-                     .withColumn("label", F.col("label").cast("int"))).toArrow()
+    known = describe(labelled_sample(docs, labels, "quality", labelled, "doc_id", "text", "source", "lang")
+                     .withColumn("label", F.col("label").cast("int")), "label").toArrow()
     truth = known["label"].to_numpy()
     if len(set(truth)) < 2:
         return None
-    open_ = views_of(hashed_sample(docs, unlabelled, "doc_id", "text")
-                     .withColumn("label", F.lit(None).cast("int"))).toArrow()
-    sizes = (("content", CONTENT_SIZE), ("page", LAYOUT_SIZE + CATEGORY_SIZE))
+    rated = labels.where(F.col("quality").isNotNull()).select("doc_id").distinct()
+    pool = (described.join(rated, "doc_id", "left_anti").groupBy(F.xxhash64(*VIEWS).alias("mark"))
+            .agg(*[F.first(c).alias(c) for c in VIEWS]).checkpoint())
+    views = [unpacked(known[name].combine_chunks(), size) for name, size in VIEWS.items()]
     # Spark returns sampled rows in any order; sorted, the folds are the same every time.
-    order = np.argsort([zlib.crc32(c) for c in known["content"].to_pylist()], kind="stable")
-    return co_train([unpacked(known, n, s)[order] for n, s in sizes], truth[order],
-                    [unpacked(open_, n, s) for n, s in sizes])
+    order = np.argsort([zlib.crc32(row.tobytes()) for row in views[0]], kind="stable")
+    return co_train([view[order] for view in views], truth[order], pool)
 
 
-def score_quality(docs: DataFrame, model: Quality | None) -> DataFrame:
-    """``doc_id``, ``quality`` (chance of good quality), both views' chances and ``keep`` per input row.
+def score_quality(described: DataFrame, model: Quality | None) -> DataFrame:
+    """``doc_id``, ``quality`` (chance of good quality), both views' chances and ``keep`` per described document.
 
-    Null texts count as empty, null sources and languages as one more value.
     Without a model every chance is one half and every document is kept.
     """
     def work(batches):
-        for batch in text_slices(batches, "text"):
+        for batch in batches:
+            odds = np.zeros((batch.num_rows, 2))
             if model:
-                odds = model.log_odds(content_view(batch.column("text")), page_view(batch))
-            else:
-                odds = np.zeros((batch.num_rows, 2))
+                odds = model.log_odds(*(unpacked(batch.column(name), size) for name, size in VIEWS.items()))
             both = logistic(odds.mean(axis=1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(both), *map(pa.array, logistic(odds).T), pa.array(both >= 0.5)],
                 ["doc_id", "quality", "by_content", "by_page", "keep"])
 
-    source = docs.select("doc_id", "text", "source", "lang")
-    kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(work, f"doc_id {kind}, quality double, by_content double, by_page double, keep boolean")
+    kind = described.schema["doc_id"].dataType.simpleString()
+    return described.select("doc_id", *VIEWS).mapInArrow(
+        work, f"doc_id {kind}, quality double, by_content double, by_page double, keep boolean")

@@ -91,7 +91,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Chance of good quality of every document, by both views and together."""
     docs = table(spark, root, "documents")
-    return quality.score_quality(docs, quality.train(docs, table(spark, root, "labels")))
+    described = quality.describe(docs).checkpoint()
+    return quality.score_quality(described, quality.train(docs, described, table(spark, root, "labels")))
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -77,9 +77,9 @@ def test_labels_of_one_kind_teach_nothing(spark, odd_docs, no_docs):
     scored = toxicity.score_severity(odd_docs, model)
     assert scored.where("toxic").count() == 0 and scored.count() == odd_docs.count()
     assert toxicity.score_severity(no_docs, toxicity.train(no_docs, labels)).count() == 0
-    assert quality.train(odd_docs, labels) is None
-    assert quality.score_quality(odd_docs, None).where("keep").count() == odd_docs.count()
-    assert quality.score_quality(no_docs, quality.train(no_docs, labels)).count() == 0
+    assert quality.train(odd_docs, quality.describe(odd_docs), labels) is None
+    assert quality.score_quality(quality.describe(odd_docs), None).where("keep").count() == odd_docs.count()
+    assert quality.score_quality(quality.describe(no_docs), quality.train(no_docs, quality.describe(no_docs), labels)).count() == 0
 
 
 def test_repetition_counts_wherever_it_stands():
@@ -101,7 +101,8 @@ def test_co_training_learns_from_few_labels(spark):
         rows.append((i, " ".join(words), "en", f"s{i % 4}"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([(i, int(good[i])) for i in range(0, 900, 7)], "doc_id long, quality int")
-    found = quality.score_quality(docs, quality.train(docs, labels)).collect()
+    described = quality.describe(docs).cache()
+    found = quality.score_quality(described, quality.train(docs, described, labels)).collect()
     for column in ("quality", "by_content", "by_page"):
         assert np.mean([(r[column] >= 0.5) == good[r.doc_id] for r in found if r.doc_id % 7]) > 0.95
 
