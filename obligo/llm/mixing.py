@@ -7,9 +7,9 @@ into a mixture with the wanted share of every source, language and topic.  A
 document is drawn with the product of its three factors as probability, scaled
 so that the scarcest combination is kept whole.
 
-Topics are clusters of hashed word stems.  Stem weights, language averages and
+Topics are clusters of hashed token ids.  Their weights, language averages and
 cluster centres come from all documents: each text is read once and kept as a
-short list of stems, over which the sums of every pass are taken.  Each
+short list of these, over which the sums of every pass are taken.  Each
 language's average is taken off first, so that topics do not merely repeat the
 language.
 """
@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 
 from obligo.llm.batches import packed, text_slices, unpacked
 from obligo.llm.tokens import tokenizer, vocabulary_path
-from obligo.llm.toxicity import word_codes
 
 TOPICS = 8
 TOPIC_STEPS = 16
 #: Clusters with a smaller share of the documents are dissolved into the others.
 LEAST_TOPIC = 0.05
-STEM_SLOTS = 1024
-#: Numbers per document that clusters are formed by, random sums of its stems.
+TERM_BITS = 10
+TERM_SLOTS = 1 << TERM_BITS
+#: Numbers per document that clusters are formed by, random sums of its terms.
 DIRECTIONS = 64
 LANGUAGE_SLOTS = 64
 #: Factor tables of up to so many rows are copied to every task; longer ones are joined by shuffle.
@@ -45,33 +45,34 @@ SEED = 17
 
 @dataclass
 class Topics:
-    """Centres of the topics, weights of the stems and averages of the languages."""
+    """Centres of the topics, weights of the terms and averages of the languages."""
 
     centres: np.ndarray
     weights: np.ndarray
     averages: np.ndarray
 
-    def points(self, stems: pa.Array, languages: pa.Array) -> np.ndarray:
+    def points(self, terms: pa.Array, languages: pa.Array) -> np.ndarray:
         """Place of each document among the centres."""
-        x = unpacked(stems, STEM_SLOTS) * self.weights - self.averages[language_slots(languages)]
-        return x @ np.random.default_rng(SEED).normal(size=(STEM_SLOTS, DIRECTIONS)).astype(np.float32)
+        x = unpacked(terms, TERM_SLOTS) * self.weights - self.averages[language_slots(languages)]
+        return x @ np.random.default_rng(SEED).normal(size=(TERM_SLOTS, DIRECTIONS)).astype(np.float32)
 
-    def of(self, stems: pa.Array, languages: pa.Array) -> np.ndarray:
+    def of(self, terms: pa.Array, languages: pa.Array) -> np.ndarray:
         """Topic number of each document; one without words gets the topic nearest to its language."""
-        return nearest(self.points(stems, languages), self.centres)
+        return nearest(self.points(terms, languages), self.centres)
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1)
 
 
-def stem_view(texts: pa.Array) -> np.ndarray:
-    """Length-normalised counts of hashed word stems per text."""
-    words, codes, rows = word_codes(texts)
-    slots = np.array([zlib.crc32(w[:5].encode("utf-8", "surrogatepass")) % STEM_SLOTS for w in words], np.int64)
-    view = np.bincount(rows * STEM_SLOTS + slots[codes] if len(codes) else rows, minlength=len(texts) * STEM_SLOTS)
-    view = np.log1p(view).reshape(len(texts), STEM_SLOTS)
-    return view / np.maximum(np.sqrt((view * view).sum(axis=1, keepdims=True)), 1e-9)
+def token_view(texts: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndarray]:
+    """Number of tokens of each text, and length-normalised counts of its hashed token ids."""
+    ids, counts = tokenizer(vocabulary).encode(texts)
+    slots = (ids * np.uint32(0x9E3779B1)) >> np.uint32(32 - TERM_BITS)
+    rows = np.repeat(np.arange(len(texts)) << TERM_BITS, counts)
+    view = np.log1p(np.bincount(rows + slots, minlength=len(texts) << TERM_BITS)).reshape(len(texts), TERM_SLOTS)
+    # The end id, which every text has, is not counted as a token; its weight will be zero.
+    return counts - 1, view / np.maximum(np.sqrt((view * view).sum(axis=1, keepdims=True)), 1e-9)
 
 
 def language_slots(languages: pa.Array) -> np.ndarray:
@@ -79,7 +80,7 @@ def language_slots(languages: pa.Array) -> np.ndarray:
 
 
 def describe(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``doc_id, source, lang, tokens, stems`` and the ``draw`` (0 to 1) of every document.
+    """``doc_id, source, lang, tokens, terms`` and the ``draw`` (0 to 1) of every document.
 
     Null texts count as empty; null sources and languages are one more value.
     Texts are read whole.  Repeated rows have equal draws.
@@ -88,40 +89,39 @@ def describe(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def work(batches):
         for batch in text_slices(batches, "text"):
-            texts = batch.column("text")
+            tokens, view = token_view(batch.column("text"), vocabulary)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "source", "lang", "draw")),
-                 pa.array(tokenizer(vocabulary).count(texts)), packed(stem_view(texts))],
-                ["doc_id", "source", "lang", "draw", "tokens", "stems"])
+                [*(batch.column(c) for c in ("doc_id", "source", "lang", "draw")), pa.array(tokens), packed(view)],
+                ["doc_id", "source", "lang", "draw", "tokens", "terms"])
 
     source = docs.select("doc_id", F.col("source").cast("string").alias("source"),
                          F.col("lang").cast("string").alias("lang"), draw("doc_id", "text").alias("draw"), "text")
     kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(work, f"doc_id {kind}, source string, lang string, draw double, tokens long, stems array<int>")
+    return source.mapInArrow(work, f"doc_id {kind}, source string, lang string, draw double, tokens long, terms array<int>")
 
 
 def fit_topics(described: DataFrame, topics: int = TOPICS) -> Topics:
     """Cluster all described documents (k-means); what reaches the driver is of fixed size."""
-    def stem_sums(batches):
-        total, having = (np.zeros((LANGUAGE_SLOTS, STEM_SLOTS)) for _ in range(2))
+    def term_sums(batches):
+        total, having = (np.zeros((LANGUAGE_SLOTS, TERM_SLOTS)) for _ in range(2))
         rows = np.zeros(LANGUAGE_SLOTS)
         for batch in batches:
-            x, lang = unpacked(batch.column("stems"), STEM_SLOTS), language_slots(batch.column("lang"))
+            x, lang = unpacked(batch.column("terms"), TERM_SLOTS), language_slots(batch.column("lang"))
             for slot in np.unique(lang):
                 own = x[lang == slot]
                 total[slot] += own.sum(axis=0)
                 having[slot] += (own > 0).sum(axis=0)
                 rows[slot] += len(own)
-        # The number of documents goes with the stem after the last.
+        # The number of documents goes with the term after the last.
         total, having = np.c_[total, rows], np.c_[having, rows]
-        slot, stem = np.nonzero(having)
-        yield pa.RecordBatch.from_arrays([*map(pa.array, (slot, stem, total[slot, stem], having[slot, stem]))],
-                                         ["slot", "stem", "total", "having"])
-
-    found = (described.select("lang", "stems").mapInArrow(stem_sums, "slot long, stem long, total double, having double")
-             .groupBy("slot", "stem").agg(F.sum("total").alias("total"), F.sum("having").alias("having")).toArrow())
-    total, having = np.zeros((2, LANGUAGE_SLOTS, STEM_SLOTS + 1))
-    at = found["slot"].to_numpy(), found["stem"].to_numpy()
+        slot, term = np.nonzero(having)
+        yield pa.RecordBatch.from_arrays([*map(pa.array, (slot, term, total[slot, term], having[slot, term]))],
+                                         ["slot", "term", "total", "having"])
+
+    found = (described.select("lang", "terms").mapInArrow(term_sums, "slot long, term long, total double, having double")
+             .groupBy("slot", "term").agg(F.sum("total").alias("total"), F.sum("having").alias("having")).toArrow())
+    total, having = np.zeros((2, LANGUAGE_SLOTS, TERM_SLOTS + 1))
+    at = found["slot"].to_numpy(), found["term"].to_numpy()
     total[at], having[at] = found["total"].to_numpy(), found["having"].to_numpy()
     rows = having[:, -1:]
     weights = np.log((rows.sum() + 1) / (having[:, :-1].sum(axis=0) + 1)).astype(np.float32)
@@ -130,10 +130,10 @@ def fit_topics(described: DataFrame, topics: int = TOPICS) -> Topics:
 
     def places(batches):
         for batch in batches:
-            points = fitted.points(batch.column("stems"), batch.column("lang"))
+            points = fitted.points(batch.column("terms"), batch.column("lang"))
             yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in points], pa.binary())], ["point"])
 
-    points = described.select("lang", "stems").mapInArrow(places, "point binary").checkpoint()
+    points = described.select("lang", "terms").mapInArrow(places, "point binary").checkpoint()
     mark = F.xxhash64("point")
     first = points.groupBy(F.pmod(mark, F.lit(topics)).alias("i")).agg(F.min_by("point", mark).alias("point")).orderBy("i").collect()
     if not first:
@@ -164,15 +164,15 @@ def fit_topics(described: DataFrame, topics: int = TOPICS) -> Topics:
 
 
 def profile(described: DataFrame, topics: Topics) -> DataFrame:
-    """The described documents with their ``topic`` instead of their stems."""
+    """The described documents with their ``topic`` instead of their terms."""
     def work(batches):
         for batch in batches:
-            found = pa.array(topics.of(batch.column("stems"), batch.column("lang")).astype(np.int32))
-            yield batch.drop_columns(["stems"]).append_column("topic", found)
+            found = pa.array(topics.of(batch.column("terms"), batch.column("lang")).astype(np.int32))
+            yield batch.drop_columns(["terms"]).append_column("topic", found)
 
-    kept = described.drop("stems")
+    kept = described.drop("terms")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema)
-    return described.select(*kept.columns, "stems").mapInArrow(work, f"{schema}, topic int")
+    return described.select(*kept.columns, "terms").mapInArrow(work, f"{schema}, topic int")
 
 
 def draw(*by: str):
@@ -286,18 +286,19 @@ def sample_profile(profiled: DataFrame, mixture: Mixture) -> DataFrame:
             .withColumn("sampled", F.col("draw") < F.col("chance")).drop("draw"))
 
 
-def mix_documents(docs: DataFrame, topics: Topics, mixture: Mixture) -> DataFrame:
+def mix_documents(docs: DataFrame, topics: Topics, mixture: Mixture, vocabulary: str | None = None) -> DataFrame:
     """The sampled rows of ``docs`` (``doc_id, text, source, lang`` and others) with all their columns.
 
     Equal rows are drawn alike.
     """
+    vocabulary = vocabulary or vocabulary_path()
     names = docs.columns
     text, lang = names.index("text"), names.index("lang")
     wide = docs.toDF(*[f"c{i}" for i in range(len(names))])
 
     def work(batches):
         for batch in text_slices(batches, f"c{text}"):
-            found = topics.of(packed(stem_view(batch.column(text))), batch.column(lang))
+            found = topics.of(packed(token_view(batch.column(text), vocabulary)[1]), batch.column(lang))
             yield batch.append_column("topic", pa.array(found.astype(np.int32)))
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in wide.schema) + ", topic int"
