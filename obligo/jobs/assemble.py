@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obligo.operators.history import cadence
 from obligo.operators.joins import lookup_join
+from obligo.operators.profile import union_all
 from obligo.plans import assemble as A
+from obligo.plans import prepare as P
 from obligo.session import checkpoint_dir
 from obligo.sources.tables import KEY, NIT, read_sources, read_table
 
@@ -55,6 +58,27 @@ def scoring_coverage(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
+def training_exclusions(spark: SparkSession, root: str) -> DataFrame:
+    """Why each labelled obligation is left out of training, with its latest label.
+
+    Null for those in training.  Reasons are checked in the order of the model
+    job.  All tables are grouped by obligation together, in one shuffle.
+    """
+    src = read_sources(spark, root, ["labelled_months", "payment_months", "model_probabilities"])
+    latest = F.struct("fecha_var_rpta_alt", (-F.col("src_seq")).alias("place"), A.LABEL).alias("latest")
+    yes = F.lit(True)
+    facts = union_all([
+        src["labelled_months"].select(*KEY, latest),
+        P.required_values(src["labelled_months"]).select(*KEY, yes.alias("complete")),
+        P.active_payments(src["payment_months"]).select(*KEY, yes.alias("paid"), "fecha_corte"),
+        src["model_probabilities"].select(*KEY, yes.alias("scored"))], fill=True)
+    found = facts.groupBy(*KEY).agg(*[F.max(c).alias(c) for c in ("latest", "complete", "paid", "scored")],
+                                    F.array_sort(F.collect_set("fecha_corte")).alias("fechas"))
+    reason = (F.when(F.col("complete").isNull(), "label_incomplete").when(F.col("paid").isNull(), "no_payment")
+              .when(~cadence(F.col("fechas")).eqNullSafe(P.MONTHLY), "not_monthly").when(F.col("scored").isNull(), "no_score"))
+    return found.where("latest is not null").select(*KEY, reason.alias("reason"), f"latest.{A.LABEL}")
+
+
 def _positive_rows() -> F.Column:
     return F.coalesce(F.sum(F.when(F.col(A.LABEL) == 1, F.col("n_rows"))), F.lit(0))
 

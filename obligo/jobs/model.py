@@ -69,6 +69,20 @@ def predict_fixed_c(spark: SparkSession, root: str, c: float = FIXED_C) -> DataF
     return scored.select("src_seq", ID, "probability", "prediction")
 
 
+def prediction_reasons(spark: SparkSession, root: str, c: float = FIXED_C) -> DataFrame:
+    """How far each feature of an obligation to score moves its log-odds above or below the average.
+
+    The average is that of the training rows, so a positive contribution speaks
+    for class 1 more than usual.
+    """
+    cleaned = stored_inputs(spark, root)
+    weighted = M.materialize(M.collapsed_rows(A.training_features(cleaned)))
+    model = M.fit(weighted, c)
+    average = M.mean_coefficients(model, weighted)
+    weighted.unpersist()
+    return model.reasons(A.scoring_features(read_table(spark, root, "scoring_list"), cleaned), average, ["src_seq", ID])
+
+
 def f1_fixed_c(spark: SparkSession, root: str, c: float = FIXED_C) -> DataFrame:
     """In-sample F1 of class 1 of the fixed-strength model on the training frame."""
     model, weighted = _fixed_model(spark, root, c)

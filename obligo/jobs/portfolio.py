@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from obligo.functions.columns import (PAYMENT_PRODUCT_ALIASES, canonical_product, month_number, nan_to_null,
                                       payment_class, probability_band)
 from obligo.jobs.assemble import stored_inputs
-from obligo.operators.clean import fill_missing
+from obligo.operators.clean import fill_missing, require_values
 from obligo.operators.history import first_per_key, latest_per_key
 from obligo.operators.model import level_counts
 from obligo.operators.profile import union_all
@@ -50,7 +50,7 @@ def missing_value_ranking(spark: SparkSession, root: str, out_dir: str | None =
     Each report is also written, the column with most missing values first.
     """
     labelled, payments = (read_table(spark, root, t) for t in ("labelled_months", "payment_months"))
-    kept = labelled.join(P.required_values(labelled).select("src_seq"), "src_seq", "left_semi").select(*labelled.columns)
+    kept = require_values(labelled, P.LABEL_REQUIRED)
     tables = {"labelled_months": labelled, "payment_months": payments,
               "labelled_clean": fill_missing(kept, P.LABEL_ZERO_FILL), "payments_active": P.active_payments(payments)}
     # A report has one row per column of its table.
@@ -130,6 +130,8 @@ def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:
     shares = levels.select("feature", *[F.try_divide(side, F.sum(side).over(whole)).alias(side) for side in frames])
     p, q = (F.greatest(side, F.lit(LEAST_SHARE)) for side in frames)
     empty = F.count("p") * F.count("q") == 0
-    return shares.groupBy("feature").agg(
+    found = shares.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n_levels"), F.when(~empty, F.sum((q - p) * F.ln(q / p))).alias("psi"),
         F.when(~empty, F.sum(F.when(F.col("p") == 0, F.col("q")).otherwise(0.0))).alias("unseen_share"))
+    return spark.createDataFrame([(f,) for f in A.FEATURES], "feature string").join(found, "feature", "left").select(
+        "feature", F.coalesce("n_levels", F.lit(0)).alias("n_levels"), "psi", "unseen_share")

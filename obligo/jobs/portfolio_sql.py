@@ -111,3 +111,17 @@ SELECT f.src_seq, s.fecha_var_rpta_alt, f.ID, s.var_rpta_alt, f.* EXCLUDE (src_s
 
 # The label months of the second half of 2023.
 FEATURES_AS_OF_MONTH = "\nUNION ALL\n".join(_as_of(month) for month in range(202307, 202313))
+
+
+def _has(rows: str, name: str) -> str:
+    return f"LEFT JOIN (SELECT DISTINCT {KEY}, true AS {name} FROM ({rows})) USING ({KEY})"
+
+
+TRAINING_EXCLUSIONS = f"""
+SELECT {KEY}, CASE WHEN complete IS NULL THEN 'label_incomplete' WHEN paid IS NULL THEN 'no_payment'
+                   WHEN monthly IS NULL THEN 'not_monthly' WHEN scored IS NULL THEN 'no_score' END AS reason, var_rpta_alt
+FROM (SELECT * FROM labelled_months
+      QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY fecha_var_rpta_alt DESC, src_seq) = 1)
+{_has(f"SELECT {KEY} FROM labelled_months WHERE src_seq IN (SELECT src_seq FROM ({REQUIRED_VALUES}))", "complete")}
+{_has(ACTIVE_PAYMENTS, "paid")} {_has(MONTHLY_PAYMENTS, "monthly")} {_has("FROM model_probabilities", "scored")}
+"""

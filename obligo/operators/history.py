@@ -9,7 +9,7 @@ of as one huge sorted window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obligo.functions.columns import month_number
@@ -50,6 +50,27 @@ def first_per_key(df: DataFrame, keys: list[str], tiebreak: str = "src_seq") ->
                            for c in df.columns])
 
 
+def latest_as_of(events: DataFrame, keys: list[str], time: str, latest: list[str],
+                 collected: list[str] | None = None) -> DataFrame:
+    """What was known of each key at each of its times, in one ordered pass over all histories.
+
+    Every row of ``events`` is one fact: a key, the ``time`` from which it is
+    known, and its value in one of the other columns, which are null elsewhere.
+    The result has one row per key and time: of each ``latest`` column the
+    greatest value known by then (structs that start with the date), and of each
+    ``collected`` column the distinct values known by then.  Questions are
+    facts too: their rows are found again at their own time.  Facts of one key and
+    time are merged on the map side, so a key never sorts more rows than it has
+    times.  Rows with a null key or time are dropped.
+    """
+    collected = collected or []
+    facts = _not_null_keys(events, [*keys, time]).groupBy(*keys, time).agg(
+        *[F.max(c).alias(c) for c in latest], *[F.collect_set(c).alias(c) for c in collected])
+    so_far = Window.partitionBy(*keys).orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return facts.select(*keys, time, *[F.max(c).over(so_far).alias(c) for c in latest],
+                        *[F.array_distinct(F.flatten(F.collect_list(c).over(so_far))).alias(c) for c in collected])
+
+
 def dates_per_key(df: DataFrame, keys: list[str], date: str,
                   dates_col: str = "fechas", count_col: str = "n_fechas") -> DataFrame:
     """Ascending array of the distinct dates of each key, and its length.

@@ -96,6 +96,18 @@ class OneHotLogistic:
             *keep, F.col("_p1").alias(probability_col),
             (F.col("_p1") > 0.5).cast("int").alias(prediction_col))
 
+    def reasons(self, df: DataFrame, average: dict[str, float], keep: list[str]) -> DataFrame:
+        """``keep`` and one row per feature: its level, its part in the row's log-odds above
+        ``average`` (mean coefficient per feature), and its position, the greatest part first."""
+        parts = []
+        for f, levels, weights in zip(self.features, self.levels, self.weights):
+            lookup = F.create_map(*[x for lvl, w in zip(levels, weights) for x in (F.lit(lvl), F.lit(float(w)))])
+            part = F.coalesce(F.try_element_at(lookup, F.col(f"_lvl_{f}")), F.lit(0.0)) - F.lit(average[f])
+            parts.append(F.struct((-part).alias("below"), F.lit(f).alias("feature"), level_text(f).alias("level")))
+        ranked = levels_frame(df, self.features).select(*keep, F.posexplode(F.array_sort(F.array(*parts))).alias("at", "part"))
+        return ranked.select(*keep, "part.feature", "part.level", (-F.col("part.below")).alias("contribution"),
+                             (F.col("at") + 1).alias("position"))
+
     def coefficients(self) -> list[tuple[str, str | None, float]]:
         """(feature, level, coefficient) for every level, then the intercept."""
         out = [(f, None if lvl == MISSING_LEVEL else lvl, float(w))
@@ -130,10 +142,12 @@ class NotConverged(RuntimeError):
 
 @dataclass
 class Fit:
-    """One logistic fit: its strength, the fold it leaves out, and its state."""
+    """One logistic fit: its strength, the fold and the feature it leaves out, and its state."""
 
     c: float
     held_out: int | None = None
+    #: Number of the feature whose coefficients stay zero.
+    without: int | None = None
     beta: np.ndarray = field(default_factory=lambda: np.zeros(0))
     step: np.ndarray = field(default_factory=lambda: np.zeros(0))
     loss: float = np.inf
@@ -141,12 +155,15 @@ class Fit:
     done: bool = False
     #: For each feature the levels that the fitted rows show.
     seen: list[np.ndarray] = field(default_factory=list)
+    #: Coefficients that stay zero.
+    fixed: np.ndarray = field(default_factory=lambda: np.arange(0))
 
     def start(self, widths: list[int]) -> None:
         """Begin at zero, for features with these numbers of levels."""
         self.beta, self.loss, self.flat, self.done = np.zeros(1 + sum(widths)), np.inf, False, False
         ends = np.cumsum(widths)
         self.seen = [np.arange(end - width, end) for end, width in zip(ends, widths, strict=True)]
+        self.fixed = self.seen.pop(self.without) if self.without is not None else np.arange(0)
 
     def centred(self, beta: np.ndarray) -> np.ndarray:
         """The same scores with each feature's mean coefficient moved to the intercept.
@@ -184,6 +201,8 @@ class Fit:
         for levels in self.seen:
             # An exact step keeps the sum of a feature's coefficients; this holds it against rounding.
             system[np.ix_(levels, levels)] += np.diag(system)[levels].mean() if len(levels) else 0.0
+        slope[self.fixed] = system[self.fixed] = system[:, self.fixed] = 0.0
+        system[self.fixed, self.fixed] = 1.0
         self.beta = self.centred(before - np.linalg.solve(system, slope))
         self.step = before - self.beta
         flat = abs(float(slope @ self.step)) < ROUNDING * abs(loss)
@@ -274,6 +293,31 @@ def held_out_accuracy(encoded: DataFrame, fits: list[Fit]) -> list[float]:
     return [found[i] for i in range(len(fits))]
 
 
+def held_out_loss(encoded: DataFrame, fits: list[Fit]) -> list[tuple[float, int, int, int]]:
+    """Mean log loss of each fit on other rows, with tp, fp and fn of class 1.
+
+    Levels that the fit has not seen count as zero.
+    """
+    def sums(batches):
+        total = np.zeros((len(fits), 5))
+        for batch in batches:
+            slots, y, weight, _ = rows_of(batch)
+            for i, f in enumerate(fits):
+                # Position -1, an unknown level, finds the zero at the end.
+                score = np.r_[f.beta, 0.0][slots].sum(axis=1)
+                said, is_one = score > 0, y > 0
+                total[i] += [(weight * part).sum() for part in (
+                    np.logaddexp(0, score) - y * score, np.ones(len(y)), said & is_one, said & ~is_one, ~said & is_one)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(fits)), pa.int32()), *map(pa.array, total.T)],
+                                         ["fit", "loss", "weight", "tp", "fp", "fn"])
+
+    names = ["loss", "weight", "tp", "fp", "fn"]
+    rows = (encoded.mapInArrow(sums, "fit int, " + ", ".join(f"{n} double" for n in names)).groupBy("fit")
+            .agg(*[F.sum(n).alias(n) for n in names]).collect())
+    found = {r.fit: (r.loss / r.weight, int(r.tp), int(r.fp), int(r.fn)) for r in rows}
+    return [found[i] for i in range(len(fits))]
+
+
 def as_table(features: list[str], levels: list[list[str]], fitted: Fit) -> OneHotLogistic:
     """A fit as a coefficient table."""
     ends = np.cumsum([len(known) for known in levels])

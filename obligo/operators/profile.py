@@ -24,8 +24,9 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return (c.isNull() | F.isnan(c)) if _is_floating(df.schema[name].dataType) else c.isNull()
 
 
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), parts)
+def union_all(parts: list[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of ``parts``; with ``fill``, columns that a part lacks are null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=fill), parts)
 
 
 def overview(df: DataFrame, table_name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obligo.functions.columns import age_band, composite_id, payment_class, probability_band
@@ -94,6 +94,13 @@ def training_features(c: Cleaned) -> DataFrame:
         age_band("edad_cli").alias("rangos_edades"), *SCORE_FEATURES)
 
 
+def scored_features() -> list[Column | str]:
+    """The 16 features of a row that holds what the lookups found."""
+    return [*LABEL_FEATURES, "ajustes_banco", payment_class("porc_pago").alias("marca_pago"),
+            "cod_tipo_doc", "tipo_cli", "ctrl_terc", "subsegm", "region_of",
+            age_band("edad_cli").alias("rangos_edades"), *SCORE_FEATURES]
+
+
 def scoring_features(scoring_list: DataFrame, c: Cleaned) -> DataFrame:
     """One row per scoring-list row with its ID and the 16 features.
 
@@ -112,11 +119,7 @@ def scoring_features(scoring_list: DataFrame, c: Cleaned) -> DataFrame:
     for lookup in by_key:
         rows = rows.join(lookup, KEY, "left")
     rows = lookup_join(rows, customers, [NIT], "left", hot_from=scoring_list)
-    return rows.select(
-        "src_seq", ID, *LABEL_FEATURES, "ajustes_banco",
-        payment_class("porc_pago").alias("marca_pago"),
-        "cod_tipo_doc", "tipo_cli", "ctrl_terc", "subsegm", "region_of",
-        age_band("edad_cli").alias("rangos_edades"), *SCORE_FEATURES)
+    return rows.select("src_seq", ID, *scored_features())
 
 
 def payment_rows_by_label(c: Cleaned) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obligo.operators.model import (Fit, OneHotLogistic, as_table, binary_f1, collapse, encode,
-                                    held_out_accuracy, level_lists, newton_fits)
+                                    held_out_accuracy, held_out_loss, level_counts, level_lists, newton_fits)
 from obligo.operators.sampling import exact_split, fold_column, split_condition
 from obligo.plans.assemble import FEATURES, ID, LABEL
 from obligo.session import checkpoint_dir
@@ -64,6 +64,31 @@ def fit(weighted: DataFrame, c: float) -> OneHotLogistic:
     return as_table(FEATURES, levels, fitted)
 
 
+def losses_without(train: DataFrame, other: DataFrame, c: float) -> list[tuple[float, int, int, int]]:
+    """Log loss, tp, fp and fn on ``other`` of the fit with all features, then without each of them.
+
+    All fits share their passes over the weighted rows.
+    """
+    levels = level_lists(train, FEATURES)
+    encoded = encoded_rows(train, levels)
+    fits = newton_fits(encoded, [Fit(c, without=i) for i in (None, *range(len(FEATURES)))], [len(known) for known in levels])
+    encoded.unpersist()
+    asked = encoded_rows(other, levels)
+    found = held_out_loss(asked, fits)
+    asked.unpersist()
+    return found
+
+
+def mean_coefficients(model: OneHotLogistic, weighted: DataFrame) -> dict[str, float]:
+    """Mean over the weighted rows of the coefficient of each feature's level."""
+    known = {(f, level): w for f, level, w in model.coefficients()}
+    total, sums = {}, dict.fromkeys(model.features, 0.0)
+    for r in level_counts(weighted, model.features, WEIGHT).collect():
+        sums[r.feature] += known[r.feature, r.level] * r.n_rows
+        total[r.feature] = total.get(r.feature, 0) + r.n_rows
+    return {f: s / total[f] if f in total else 0.0 for f, s in sums.items()}
+
+
 def split(training: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE
           ) -> DataFrame:
     return exact_split(training, ROW_KEY, test_share, seed)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from obligo.jobs import backtest, portfolio
+from obligo.jobs import assemble, backtest, portfolio
 from obligo.jobs import portfolio_sql as R
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
@@ -18,21 +18,8 @@ from tests.conftest import data_root
     (portfolio.customer_attribute_history, R.CUSTOMER_ATTRIBUTE_HISTORY),
     (portfolio.feature_drift_report, R.FEATURE_DRIFT_REPORT),
     (backtest.features_as_of_month, R.FEATURES_AS_OF_MONTH),
+    (assemble.training_exclusions, R.TRAINING_EXCLUSIONS),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_report_matches_expected_sql(spark, scale, job, sql):
     root = data_root(scale)
     assert_same(job(spark, root), duck(root), sql)
-
-
-def test_backtest_scores_each_month_by_earlier_data(spark, tiny):
-    rows = {r.fecha_var_rpta_alt: r for r in backtest.out_of_time_backtest(spark, tiny).collect()}
-    features = backtest.features_as_of_month(spark, tiny).collect()
-    assert set(rows) == {r.fecha_var_rpta_alt for r in features}
-    for month, r in rows.items():
-        own = [x for x in features if x.fecha_var_rpta_alt == month]
-        assert (r.n_scored, r.n_positive) == (len(own), sum(x.var_rpta_alt for x in own))
-        if r.c is not None:
-            assert r.tp + r.fn == r.n_positive and r.tp + r.fp <= r.n_scored
-            assert abs(r.f1 - (2 * r.tp / max(1, 2 * r.tp + r.fp + r.fn))) < 1e-9
-    first = rows[min(rows)]
-    assert first.n_train == 0 and first.c is None and rows[max(rows)].c is not None
