@@ -17,7 +17,7 @@ from obligo.plans import modeling as M
 from obligo.plans import replay as R
 from obligo.plans.prepare import active_payments
 from obligo.plans.replay import MONTH
-from obligo.session import checkpoint_dir
+from obligo.session import checkpoint_dir, written
 from obligo.sources.tables import KEY, read_sources
 
 HISTORY = ["labelled_months", "payment_months", "customer_loads", "model_probabilities"]
@@ -67,7 +67,8 @@ def replay(spark: SparkSession, root: str, folds: bool = False) -> Replay:
     months = label_months(src["labelled_months"])
     training = R.training_as_of(src, months)
     if folds:
-        keys = training.select(MONTH, M.ROW_KEY, A.LABEL).checkpoint()
+        training = written(training)
+        keys = training.select(MONTH, M.ROW_KEY, A.LABEL)
         fold = F.lit(None).cast("int")
         for m in months:
             own = fold_column(keys.where(F.col(MONTH) == m), M.ROW_KEY, A.LABEL, M.N_FOLDS, M.FOLD_SEED)

@@ -31,6 +31,13 @@ INTERCEPT = "(intercept)"
 ROUNDING = 1e-15
 # Curvature sums that a task keeps at a time; more fits take turns.
 CURVATURE_BYTES = 256 << 20
+# Cells of the one-hot matrix that a task holds at a time.
+ONE_HOT_CELLS = 1 << 17
+# The curvature is summed anew after steps longer than this, and after steps that did not
+# shrink to this part of the one before.
+SHORT_STEP, FAST = 0.1, 0.2
+# Step at which a fit on all rows is near enough for the fits without a fold to begin there.
+NEAR = 0.01
 
 
 def level_text(c: str | Column) -> Column:
@@ -153,6 +160,10 @@ class Fit:
     loss: float = np.inf
     flat: bool = False
     done: bool = False
+    #: Whether the next pass has to sum the curvature.
+    curved: bool = True
+    #: The linear system of the last curvature.
+    system: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
     #: For each feature the levels that the fitted rows show.
     seen: list[np.ndarray] = field(default_factory=list)
     #: Coefficients that stay zero.
@@ -160,7 +171,8 @@ class Fit:
 
     def start(self, widths: list[int]) -> None:
         """Begin at zero, for features with these numbers of levels."""
-        self.beta, self.loss, self.flat, self.done = np.zeros(1 + sum(widths)), np.inf, False, False
+        self.beta, self.step, self.loss = np.zeros(1 + sum(widths)), np.zeros(0), np.inf
+        self.flat, self.done, self.curved = False, False, True
         ends = np.cumsum(widths)
         self.seen = [np.arange(end - width, end) for end, width in zip(ends, widths, strict=True)]
         self.fixed = self.seen.pop(self.without) if self.without is not None else np.arange(0)
@@ -178,41 +190,47 @@ class Fit:
                 beta[-1] += mean
         return beta
 
-    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray, tol: float) -> None:
+    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray | None, tol: float) -> None:
         """Take a Newton step from the sums at ``beta``, or halve the last one if it went too far.
 
-        The fit is done when the step is shorter than ``tol``, or when what two steps
-        could still save is lost in the rounding of the loss itself, which grows
-        with the strength and the number of rows.
+        Without ``curvature`` the last one serves again, which is enough while steps
+        are short and shrink fast.  The fit is done when the step is shorter than
+        ``tol``, or when what two steps could still save is lost in the rounding of
+        the loss itself, which grows with the strength and the number of rows.
         """
-        if not self.beta.any():
-            shown = np.diag(curvature) > 0
-            self.seen = [levels[shown[levels]] for levels in self.seen]
         penalty = np.r_[np.ones(len(self.beta) - 1), 0.0]
         loss = self.c * loss + 0.5 * float((penalty * self.beta ** 2).sum())
         if loss > self.loss + 1e-9 * abs(self.loss):
             self.step = self.step / 2
             self.beta = self.beta + self.step
+            self.curved = True
             return
+        if curvature is not None:
+            if np.isinf(self.loss):
+                shown = np.diag(curvature) > 0
+                self.seen = [levels[shown[levels]] for levels in self.seen]
+            self.system = self.c * curvature + np.diag(penalty)
+            for levels in self.seen:
+                # An exact step keeps the sum of a feature's coefficients; this holds it against rounding.
+                self.system[np.ix_(levels, levels)] += np.diag(self.system)[levels].mean() if len(levels) else 0.0
+            self.system[self.fixed] = self.system[:, self.fixed] = 0.0
+            self.system[self.fixed, self.fixed] = 1.0
         self.loss = loss
         slope = self.c * gradient + penalty * self.beta
-        before = self.beta
-        system = self.c * curvature + np.diag(penalty)
-        for levels in self.seen:
-            # An exact step keeps the sum of a feature's coefficients; this holds it against rounding.
-            system[np.ix_(levels, levels)] += np.diag(system)[levels].mean() if len(levels) else 0.0
-        slope[self.fixed] = system[self.fixed] = system[:, self.fixed] = 0.0
-        system[self.fixed, self.fixed] = 1.0
-        self.beta = self.centred(before - np.linalg.solve(system, slope))
+        slope[self.fixed] = 0.0
+        before, last = self.beta, np.abs(self.step).max() if len(self.step) else np.inf
+        self.beta = self.centred(before - np.linalg.solve(self.system, slope))
         self.step = before - self.beta
+        length = np.abs(self.step).max()
+        self.curved = bool(length > SHORT_STEP or length > FAST * last)
         flat = abs(float(slope @ self.step)) < ROUNDING * abs(loss)
-        self.done = bool(np.abs(self.step).max() < tol or (flat and self.flat))
+        self.done = bool(length < tol or (flat and self.flat))
         self.flat = flat
 
 
 def rows_of(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Slots as a matrix, then label, weight and fold of each encoded row."""
-    slots = np.stack(batch.column("slots").to_numpy(zero_copy_only=False)).astype(np.int64)
+    slots = batch.column("slots").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
     return slots, *(batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in ("label", "weight", "fold"))
 
 
@@ -222,8 +240,9 @@ def newton_fits(encoded: DataFrame, fits: list[Fit], widths: list[int], tol: flo
 
     ``encoded`` has ``slots``, ``label``, ``weight`` and ``fold``; ``widths`` counts the levels
     of each feature.  Fits share their passes over the rows as far as their sums
-    fit in memory.  Raises ``NotConverged`` if a fit still moves after ``steps``
-    passes.
+    fit in memory.  Those that leave out a fold begin near the fit on all rows with the
+    same strength, which is close to theirs; where a fit begins does not change where it
+    ends.  Raises ``NotConverged`` if a fit still moves after ``steps`` passes.
     """
     send_package(encoded.sparkSession)
     size = 1 + sum(widths)
@@ -231,28 +250,42 @@ def newton_fits(encoded: DataFrame, fits: list[Fit], widths: list[int], tol: flo
     if len(fits) > together:
         return [f for i in range(0, len(fits), together)
                 for f in newton_fits(encoded, fits[i:i + together], widths, tol, steps)]
-    for f in fits:
+    whole = {(f.c, f.without): Fit(f.c, without=f.without) for f in fits if f.held_out is not None}
+    for f in [*whole.values(), *fits]:
         f.start(widths)
+    if len(whole) < len(fits):
+        descend(encoded, list(whole.values()), size, NEAR, steps)
+        for f in fits:
+            if f.held_out is not None:
+                f.beta = whole[f.c, f.without].beta.copy()
+    return descend(encoded, fits, size, tol, steps)
+
 
+def descend(encoded: DataFrame, fits: list[Fit], size: int, tol: float, steps: int) -> list[Fit]:
+    """Take shared passes over the rows until each of the started ``fits`` moves less than ``tol``."""
     def sums(batches):
-        totals: dict[int, list] = {}
-        for batch in batches:
-            slots, y, weight, fold = rows_of(batch)
-            wide = slots.shape[1]
-            upper = np.triu_indices(wide)
-            pairs = slots[:, upper[0]] * size + slots[:, upper[1]]
-            for i, f in open_fits:
-                used = weight if f.held_out is None else np.where(fold == f.held_out, 0.0, weight)
-                score = f.beta[slots].sum(axis=1)
-                p = 0.5 * (1 + np.tanh(0.5 * score))
-                curve = used * p * (1 - p)
-                parts = (float((used * (np.logaddexp(0, score) - y * score)).sum()),
-                         np.bincount(slots.ravel(), np.repeat(used * (p - y), wide), size),
-                         np.bincount(pairs.ravel(), np.repeat(curve, pairs.shape[1]), size * size))
-                totals[i] = [a + b for a, b in zip(totals[i], parts, strict=True)] if i in totals else list(parts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(totals), pa.int32()), pa.array([t[0] for t in totals.values()], pa.float64()),
-             pa.array([np.r_[t[1], t[2]].tobytes() for t in totals.values()], pa.binary())], ["fit", "loss", "sums"])
+        beta = np.stack([f.beta for _, f in open_fits], axis=1)
+        held_out = np.array([np.nan if f.held_out is None else f.held_out for _, f in open_fits])
+        loss, slopes = np.zeros(len(open_fits)), np.zeros(beta.shape)
+        curves = {at: np.zeros((size, size)) for at, (_, f) in enumerate(open_fits) if f.curved}
+        rows = max(1, ONE_HOT_CELLS // size)
+        for part in (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows)):
+            slots, y, weight, fold = rows_of(part)
+            y = y[:, None]
+            one_hot = np.zeros((len(slots), size))
+            one_hot[np.arange(len(slots))[:, None], slots] = 1.0
+            used = np.where(fold[:, None] == held_out, 0.0, weight[:, None])
+            score = one_hot @ beta
+            odds = np.exp(-np.abs(score))
+            p = np.where(score > 0, 1.0, odds) / (1 + odds)
+            loss += (used * (np.maximum(score, 0) + np.log1p(odds) - y * score)).sum(axis=0)
+            slopes += one_hot.T @ (used * (p - y))
+            for at, total in curves.items():
+                root = one_hot * np.sqrt(used[:, at] * p[:, at] * (1 - p[:, at]))[:, None]
+                total += root.T @ root
+        found = [np.r_[slopes[:, at], curves[at].ravel() if at in curves else []] for at in range(len(open_fits))]
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in open_fits], pa.int32()), pa.array(loss),
+                                          pa.array([x.tobytes() for x in found], pa.binary())], ["fit", "loss", "sums"])
 
     def add(table: pa.Table) -> pa.Table:
         total = np.sum([np.frombuffer(x) for x in table["sums"].to_pylist()], axis=0)
@@ -267,8 +300,7 @@ def newton_fits(encoded: DataFrame, fits: list[Fit], widths: list[int], tol: flo
         # One row per fit comes back, however many rows and tasks there are.
         for r in encoded.mapInArrow(sums, schema).groupBy("fit").applyInArrow(add, schema).collect():
             found = np.frombuffer(r.sums)
-            half = found[size:].reshape(size, size)
-            fits[r.fit].advance(r.loss, found[:size], half + half.T - np.diag(np.diag(half)), tol)
+            fits[r.fit].advance(r.loss, found[:size], found[size:].reshape(size, size) if len(found) > size else None, tol)
     if all(f.done for f in fits):
         return fits
     raise NotConverged(f"{sum(not f.done for f in fits)} of {len(fits)} fits still move after {steps} steps")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+import uuid
 from functools import cache
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  AQE re-plans joins from runtime sizes
 # (a small side is broadcast only when its measured size is under the
@@ -72,6 +73,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder.
+
+    The copy is Parquet, so rows that are read several times, a few columns at a
+    time, are computed once and take little space.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/rows/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Default folder for written tables, reports, prediction files and streams.
 

@@ -142,6 +142,22 @@ def test_all_search_fits_converge_however_many_rows_there_are(spark, tiny, monke
     assert np.allclose(alone.beta, fits[-1].beta, atol=1e-4)
 
 
+def test_the_search_seldom_sums_the_curvature(spark, tiny, monkeypatch):
+    """Summing it costs far more than the rest of a pass, once for each fit."""
+    weighted = M.collapsed_rows(M.assign(J.training_features(spark, tiny)).where("split = 'train'"), ["fold"])
+    levels = level_lists(weighted, M.FEATURES)
+    advance, summed = Fit.advance, []
+
+    def counted(self, loss, gradient, curvature, tol):
+        summed.append(curvature is not None)
+        advance(self, loss, gradient, curvature, tol)
+
+    monkeypatch.setattr(Fit, "advance", counted)
+    encoded = M.encoded_rows(weighted.withColumn(M.WEIGHT, F.col(M.WEIGHT) * 20), levels)
+    newton_fits(encoded, [Fit(c, fold) for c in M.C_GRID for fold in range(5)], list(map(len, levels)))
+    assert sum(summed) < 0.6 * len(summed) and sum(summed) < 50 * 8
+
+
 def test_a_fit_that_stops_early_is_an_error(spark):
     rows = spark.createDataFrame([([0, 2], 1, 3.0, -1), ([1, 2], 0, 2.0, -1), ([0, 2], 0, 1.0, -1)],
                                  "slots array<int>, label int, weight double, fold int")
