@@ -45,7 +45,7 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 def cv_folds(spark: SparkSession, root: str) -> DataFrame:
     """Five stratified folds of the train rows."""
-    assigned = M.assign(training_features(spark, root))
+    assigned = M.assign(training_features(spark, root).select(M.ROW_KEY, LABEL))
     return assigned.where(F.col("split") == "train").select(M.ROW_KEY, LABEL, "fold")
 
 

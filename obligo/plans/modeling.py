@@ -17,7 +17,7 @@ from obligo.operators.model import (Fit, OneHotLogistic, as_table, binary_f1, co
                                     held_out_accuracy, held_out_loss, level_counts, level_lists, newton_fits)
 from obligo.operators.sampling import exact_split, fold_column, split_condition
 from obligo.plans.assemble import FEATURES, ID, LABEL
-from obligo.session import checkpoint_dir
+from obligo.session import checkpoint_dir, written
 
 # Ten regularisation strengths, log-spaced from 1e-4 to 1e4.
 C_GRID = [10 ** (-4 + 8 * k / 9) for k in range(10)]
@@ -28,7 +28,7 @@ N_FOLDS = 5
 ROW_KEY = "pay_src_seq"
 WEIGHT = "weight"
 # Weighted rows per task of a fitting pass.
-ROWS_PER_PARTITION = 20_000
+ROWS_PER_PARTITION = 100_000
 
 
 def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
@@ -98,11 +98,13 @@ def assign(training: DataFrame, by_obligation: bool = False) -> DataFrame:
     """Every training row with its ``split`` and, in the train split, its ``fold``.
 
     Payment rows are drawn one by one, or whole obligations (IDs) with
-    ``by_obligation``.  Only keys and labels are read to find the cut-offs.
+    ``by_obligation``.  The rows are assembled and written once; only keys and labels
+    are read to find the cut-offs.
     """
+    training = written(training)
     key = ID if by_obligation else ROW_KEY
     keys = training.select(key, LABEL)
-    keys = (keys.distinct() if by_obligation else keys).checkpoint()
+    keys = keys.distinct().checkpoint() if by_obligation else keys
     test = split_condition(keys, key, TEST_SHARE, SPLIT_SEED)
     fold = fold_column(keys.where(~test), key, LABEL, N_FOLDS, FOLD_SEED)
     return training.withColumns({"split": F.when(test, F.lit("test")).otherwise(F.lit("train")),

@@ -158,6 +158,13 @@ def test_the_search_seldom_sums_the_curvature(spark, tiny, monkeypatch):
     assert sum(summed) < 0.6 * len(summed) and sum(summed) < 50 * 8
 
 
+def test_training_rows_are_assembled_once_for_split_and_folds(spark, tiny):
+    training = J.training_features(spark, tiny)
+    assigned = M.assign(training)
+    assert "Join" not in assigned._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(repr, assigned.select(*training.columns).collect())) == sorted(map(repr, training.collect()))
+
+
 def test_a_fit_that_stops_early_is_an_error(spark):
     rows = spark.createDataFrame([([0, 2], 1, 3.0, -1), ([1, 2], 0, 2.0, -1), ([0, 2], 0, 1.0, -1)],
                                  "slots array<int>, label int, weight double, fold int")
