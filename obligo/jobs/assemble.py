@@ -10,20 +10,18 @@ from obligo.operators.joins import lookup_join
 from obligo.operators.profile import union_all
 from obligo.plans import assemble as A
 from obligo.plans import prepare as P
-from obligo.session import checkpoint_dir
+from obligo.session import written
 from obligo.sources.tables import KEY, NIT, read_sources, read_table
 
 
-def _cleaned(spark: SparkSession, root: str) -> A.Cleaned:
+def _cleaned(spark: SparkSession, root: str, **options) -> A.Cleaned:
     return A.prepare_inputs(read_sources(spark, root, ["labelled_months", "payment_months",
-                                                       "customer_loads", "model_probabilities"]))
+                                                       "customer_loads", "model_probabilities"]), **options)
 
 
 def stored_inputs(spark: SparkSession, root: str) -> A.Cleaned:
     """The cleaned inputs written to the shared checkpoint folder once, for jobs that assemble both frames."""
-    checkpoint_dir(spark)
-    cleaned = _cleaned(spark, root)
-    return A.Cleaned(**{name: df.checkpoint() for name, df in vars(cleaned).items()})
+    return _cleaned(spark, root, keep=written)
 
 
 def training_features(spark: SparkSession, root: str) -> DataFrame:

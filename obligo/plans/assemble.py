@@ -8,6 +8,7 @@ row per obligation to score, with left lookups of the same sources.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,16 +45,21 @@ class Cleaned:
     latest_score: DataFrame
 
 
-def prepare_inputs(sources: dict[str, DataFrame]) -> Cleaned:
+def prepare_inputs(sources: dict[str, DataFrame], keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> Cleaned:
+    """Clean and reduce the sources.
+
+    ``keep`` may store each result; the latest payments then come from the stored
+    monthly ones.  Active payments are a filter over their source and are not stored.
+    """
     active = P.active_payments(sources["payment_months"])
-    monthly = P.monthly_payments(active)
+    monthly = keep(P.monthly_payments(active))
     return Cleaned(
-        latest_label=P.latest_label(P.clean_labelled(sources["labelled_months"])),
+        latest_label=keep(P.latest_label(P.clean_labelled(sources["labelled_months"]))),
         active_payments=active,
         monthly_payments=monthly,
-        latest_payment=P.latest_payment(monthly),
-        latest_snapshot=P.latest_snapshot(sources["customer_loads"]),
-        latest_score=P.latest_score(sources["model_probabilities"]),
+        latest_payment=keep(P.latest_payment(monthly)),
+        latest_snapshot=keep(P.latest_snapshot(sources["customer_loads"])),
+        latest_score=keep(P.latest_score(sources["model_probabilities"])),
     )
 
 

@@ -14,7 +14,9 @@ from obligo.operators.model import (MISSING_LEVEL, Fit, NotConverged, OneHotLogi
 from obligo.operators import model as model_operator
 from obligo.operators import sampling
 from obligo.operators.sampling import exact_split, stratified_folds
+from obligo.plans import assemble as A
 from obligo.plans import modeling as M
+from obligo.sources.tables import read_sources
 from tests.compare import assert_same, duck
 
 
@@ -165,6 +167,15 @@ def test_training_rows_are_assembled_once_for_split_and_folds(spark, tiny):
     assert sorted(map(repr, assigned.select(*training.columns).collect())) == sorted(map(repr, training.collect()))
 
 
+def test_stored_inputs_are_read_by_column(spark, tiny):
+    stored = vars(J.stored_inputs(spark, tiny))
+    plain = vars(A.prepare_inputs(read_sources(spark, tiny)))
+    for name, df in stored.items():
+        plan = df.select("nit_enmascarado")._jdf.queryExecution().optimizedPlan().toString()
+        assert "Relation [" in plan and "Aggregate" not in plan and "Join" not in plan
+        assert sorted(map(repr, df.collect())) == sorted(map(repr, plain[name].collect()))
+
+
 def test_a_fit_that_stops_early_is_an_error(spark):
     rows = spark.createDataFrame([([0, 2], 1, 3.0, -1), ([1, 2], 0, 2.0, -1), ([0, 2], 0, 1.0, -1)],
                                  "slots array<int>, label int, weight double, fold int")
