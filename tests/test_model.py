@@ -176,6 +176,13 @@ def test_stored_inputs_are_read_by_column(spark, tiny):
         assert sorted(map(repr, df.collect())) == sorted(map(repr, plain[name].collect()))
 
 
+def test_sources_are_cleaned_once_to_train_save_and_score(spark, tiny, monkeypatch):
+    prepare, calls = A.prepare_inputs, []
+    monkeypatch.setattr(A, "prepare_inputs", lambda *args, **options: calls.append(1) or prepare(*args, **options))
+    assert J.score_with_saved_model(spark, tiny).count() == read_sources(spark, tiny)["scoring_list"].count()
+    assert len(calls) == 1
+
+
 def test_a_fit_that_stops_early_is_an_error(spark):
     rows = spark.createDataFrame([([0, 2], 1, 3.0, -1), ([1, 2], 0, 2.0, -1), ([0, 2], 0, 1.0, -1)],
                                  "slots array<int>, label int, weight double, fold int")
