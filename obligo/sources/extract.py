@@ -119,10 +119,11 @@ def csv_records(spark, path: str) -> tuple[str, DataFrame]:
     counts of the parts before it, every line is known to be whole or a piece of a
     longer record.  Only if there are pieces are lines shuffled.
     """
+    value = F.col("value")
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("line"), F.regexp_replace("value", "\r$", "").alias("text"),
-        (F.length(F.regexp_replace("value", '[^"]', "")) % 2).alias("odd"))
+        F.monotonically_increasing_id().alias("line"), F.when(value.contains("\r"), F.regexp_replace(value, "\r$", "")).otherwise(value).alias("text"),
+        ((F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))) % 2).alias("odd"))
     # One row for each part of a file.
     parts = lines.groupBy("file", "start").agg(
         F.min("line").alias("first"), F.min_by("text", "line").alias("header"), F.sum("odd").alias("odd_lines")).checkpoint()
