@@ -67,13 +67,10 @@ def replay(spark: SparkSession, root: str, folds: bool = False) -> Replay:
     months = label_months(src["labelled_months"])
     training = R.training_as_of(src, months)
     if folds:
-        training = written(training)
-        keys = training.select(MONTH, M.ROW_KEY, A.LABEL)
-        fold = F.lit(None).cast("int")
-        for m in months:
-            own = fold_column(keys.where(F.col(MONTH) == m), M.ROW_KEY, A.LABEL, M.N_FOLDS, M.FOLD_SEED)
-            fold = F.when(F.col(MONTH) == m, own).otherwise(fold)
-        training = training.withColumn("fold", fold)
+        # Each month and label is a stratum of its own, so all months are dealt together.
+        stratum = F.concat_ws("/", F.col(MONTH).cast("string"), F.col(A.LABEL).cast("string"))
+        training = written(training.withColumn("stratum", stratum))
+        training = training.withColumn("fold", fold_column(training, M.ROW_KEY, "stratum", M.N_FOLDS, M.FOLD_SEED))
     weighted = M.materialize(M.collapsed_rows(training, [MONTH, *(["fold"] if folds else [])]))
     asked = M.materialize(M.collapsed_rows(R.features_as_of(src), [MONTH]))
     counts: dict = {m: {} for m in months}
