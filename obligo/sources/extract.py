@@ -10,6 +10,7 @@ ends up in exactly one of the typed output and the quarantine.
 from __future__ import annotations
 
 import csv
+import re
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -119,19 +120,21 @@ def csv_records(spark, path: str) -> tuple[str, DataFrame]:
     counts of the parts before it, every line is known to be whole or a piece of a
     longer record.  Only if there are pieces are lines shuffled.
     """
-    value = F.col("value")
+    value, quote = F.col("value"), F.lit('"')
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("line"), F.when(value.contains("\r"), F.regexp_replace(value, "\r$", "")).otherwise(value).alias("text"),
-        ((F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))) % 2).alias("odd"))
-    # One row for each part of a file.
+        F.when(value.contains(quote), (F.length(value) - F.length(F.replace(value, quote, F.lit("")))) % 2).otherwise(0).alias("odd"))
+    # One row for each part of a file.  Spark would sort all lines to keep a text for each group,
+    # unless a collected set is among the results.
     parts = lines.groupBy("file", "start").agg(
-        F.min("line").alias("first"), F.min_by("text", "line").alias("header"), F.sum("odd").alias("odd_lines")).checkpoint()
+        F.min("line").alias("first"), F.min_by("text", "line").alias("header"), F.sum("odd").alias("odd_lines"),
+        F.collect_set("odd").alias("kinds")).drop("kinds").checkpoint()
     headers = parts.where(F.col("start") == 0).groupBy(F.ltrim("header", F.lit(BOM)).alias("header")).count().limit(2).collect()
     if len(headers) != 1:
         raise UnreadableCsv(f"{path}: " + ("files have different headers" if headers else "no header"))
     titles = parts.where(F.col("start") == 0).select(F.col("first").alias("line"))
-    body = lines.join(titles, "line", "left_anti")
+    body = lines.join(F.broadcast(titles), "line", "left_anti")
     if not parts.agg(F.sum("odd_lines")).first()[0]:
         return headers[0].header, body.select(F.col("text").alias("record"))
 
@@ -148,25 +151,37 @@ def csv_records(spark, path: str) -> tuple[str, DataFrame]:
     return headers[0].header, placed.where(~piece).select(F.col("text").alias("record")).unionByName(longer)
 
 
+def split_record(record: Column, width: int, sep: str) -> Column:
+    """The fields of a record as an array; only records with quotes need the CSV parser."""
+    options = {"sep": sep, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+    parsed = F.from_csv(record, ", ".join(f"_{i} string" for i in range(width)), options)
+    # Within the function the parsed record is a value, so it is parsed once for all fields.
+    unquoted = F.get(F.transform(F.array(parsed), lambda row: F.array(*[row[f"_{i}"] for i in range(width)])), F.lit(0))
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, re.escape(sep), -1))
+
+
 def csv_columns(spark, path: str, schema: T.StructType, sep: str = ",") -> tuple[DataFrame, dict[str, Column]]:
-    """Declared columns of delimited files as text, and per typed column the values that do not convert."""
+    """Declared columns of delimited files, and per typed column the texts that do not convert."""
     header, records = csv_records(spark, path)
     names = next(csv.reader([header], delimiter=sep))
     missing = [f.name for f in schema.fields if f.name not in names]
     if missing:
         raise UnreadableCsv(f"{path}: missing column {', '.join(missing)}")
-    options = {"sep": sep, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false"}
-    parsed = records.where(F.col("record") != "").select(
-        F.from_csv("record", ", ".join(f"_{i} string" for i in range(len(names))), options).alias("row"))
-    found = {f.name: F.col(f"row._{names.index(f.name)}") for f in schema.fields}
-    texts = parsed.select(*[F.when(~c.isin(NULL_TOKENS), c).alias(name) for name, c in found.items()])
-    return texts, {f.name: F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.col(f.name))
-                   for f in schema.fields if f.dataType != T.StringType()}
+    values = records.where(F.col("record") != "").select(split_record(F.col("record"), len(names), sep).alias("all fields"))
+    texts = {f.name: F.get("all fields", F.lit(names.index(f.name))) for f in schema.fields}
+    return (values.select("*", *[typed(texts[f.name], f.dataType).alias(f.name) for f in schema.fields]),
+            {f.name: F.when(F.col(f.name).isNull() & ~texts[f.name].isin(NULL_TOKENS), texts[f.name])
+             for f in schema.fields if f.dataType != T.StringType()})
 
 
-def typed(texts: DataFrame, schema: T.StructType) -> DataFrame:
-    return texts.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+def typed(text: Column, dtype: T.DataType) -> Column:
+    """A field's value, null for missing-value tokens and for text that does not convert."""
+    if dtype == T.StringType():
+        return F.when((F.octet_length(text) > max(map(len, NULL_TOKENS))) | ~text.isin(NULL_TOKENS), text)
+    value = text.try_cast(dtype)
+    # Of the tokens, only the spellings of NaN convert to a number.
+    return F.nanvl(value, F.when(~text.isin(NULL_TOKENS), F.lit(float("nan")))) if dtype == T.DoubleType() else value
 
 
 def faults(wrong: dict[str, Column]) -> list[Column]:
@@ -192,10 +207,10 @@ def read_csv(spark, path: str, schema: T.StructType, sep: str = ",") -> DataFram
     to their column's type are counted and reported by ``UnreadableCsv``, with
     the first example of each column.
     """
-    texts, wrong = csv_columns(spark, path, schema, sep)
+    values, wrong = csv_columns(spark, path, schema, sep)
     if wrong:
-        raise_faults(path, wrong, texts.agg(*faults(wrong)).first().asDict())
-    return typed(texts, schema)
+        raise_faults(path, wrong, values.agg(*faults(wrong)).first().asDict())
+    return values.select(*schema.names)
 
 
 def convert_csv(spark, path: str, schema: T.StructType, target: str, sep: str = ",") -> None:
@@ -203,7 +218,11 @@ def convert_csv(spark, path: str, schema: T.StructType, target: str, sep: str =
 
     Reads like ``read_csv`` and raises the same error, after the write.
     """
-    texts, wrong = csv_columns(spark, path, schema, sep)
+    values, wrong = csv_columns(spark, path, schema, sep)
+    any_wrong = F.coalesce(*wrong.values(), F.lit(None)).isNotNull()
     checked = Observation()
-    typed(texts.observe(checked, F.count(F.lit(1)).alias("rows"), *faults(wrong)), schema).write.parquet(target)
-    raise_faults(path, wrong, checked.get)
+    # While writing, rows with a fault are only counted; what is wrong with them is looked up if there are any.
+    (values.select(*schema.names, any_wrong.alias("any wrong")).observe(checked, F.count_if("any wrong").alias("rows"))
+     .select(*schema.names).write.parquet(target))
+    if checked.get["rows"]:
+        raise_faults(path, wrong, values.agg(*faults(wrong)).first().asDict())

@@ -120,3 +120,17 @@ def test_one_file_is_read_by_several_tasks(spark, tmp_path):
     finally:
         for key, value in usual.items():
             spark.conf.set(key, value)
+
+
+def test_lines_are_not_shuffled_to_leave_out_the_header(spark, tmp_path):
+    path = tmp_path / "t.csv"
+    path.write_text("a,b\n" + "1,x\n" * 50)
+    # As with large files, where sizes are not known to be small.
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = csv_records(spark, str(path))[1]
+        assert "SortMergeJoin" not in records._jdf.queryExecution().executedPlan().toString()
+        assert records.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
