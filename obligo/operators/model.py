@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -230,8 +231,27 @@ class Fit:
 
 def rows_of(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Slots as a matrix, then label, weight and fold of each encoded row."""
-    slots = batch.column("slots").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-    return slots, *(batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in ("label", "weight", "fold"))
+    return matrix_of(batch, "slots"), *(batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in ("label", "weight", "fold"))
+
+
+def shared_rows(encoded: DataFrame, left_out: list[int | None]) -> DataFrame:
+    """Encoded rows with equal slots as one row, as the passes of several fits read them.
+
+    ``weights`` and ``ones`` hold, for each fold of ``left_out`` (None for no fold), the weight of
+    the rows outside that fold and how much of it has label 1.
+    """
+    kept = [F.col("weight") if fold is None else F.when(F.col("fold") != fold, F.col("weight")).otherwise(0.0)
+            for fold in left_out]
+    sums = [F.sum(c).alias(f"weight_{i}") for i, c in enumerate(kept)]
+    ones = [F.sum(c * F.col("label")).alias(f"ones_{i}") for i, c in enumerate(kept)]
+    rows = encoded.repartition(encoded.rdd.getNumPartitions(), "slots").groupBy("slots").agg(*sums, *ones)
+    return rows.select("slots", F.array(*[f"weight_{i}" for i in range(len(kept))]).alias("weights"),
+                       F.array(*[f"ones_{i}" for i in range(len(kept))]).alias("ones"))
+
+
+def matrix_of(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    """A column of equally long arrays as a matrix."""
+    return batch.column(column).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
 
 
 def newton_fits(encoded: DataFrame, fits: list[Fit], widths: list[int], tol: float = 1e-8,
@@ -239,47 +259,55 @@ def newton_fits(encoded: DataFrame, fits: list[Fit], widths: list[int], tol: flo
     """Fit all of ``fits`` on the same encoded rows, each on the folds it does not leave out.
 
     ``encoded`` has ``slots``, ``label``, ``weight`` and ``fold``; ``widths`` counts the levels
-    of each feature.  Fits share their passes over the rows as far as their sums
-    fit in memory.  Those that leave out a fold begin near the fit on all rows with the
+    of each feature.  Rows that differ only in label and fold are read as one, and fits
+    share their passes over the rows as far as their sums fit in memory.  Those that leave out a fold begin near the fit on all rows with the
     same strength, which is close to theirs; where a fit begins does not change where it
     ends.  Raises ``NotConverged`` if a fit still moves after ``steps`` passes.
     """
     send_package(encoded.sparkSession)
+    left_out = list(dict.fromkeys([None, *(f.held_out for f in fits)]))
+    rows = shared_rows(encoded, left_out).persist(StorageLevel.MEMORY_AND_DISK)
+    together = max(1, CURVATURE_BYTES // (8 * (1 + sum(widths)) ** 2))
+    for i in range(0, len(fits), together):
+        fit_together(rows, left_out, fits[i:i + together], widths, tol, steps)
+    rows.unpersist()
+    return fits
+
+
+def fit_together(rows: DataFrame, left_out: list[int | None], fits: list[Fit], widths: list[int], tol: float,
+                 steps: int) -> None:
+    """Fit ``fits`` on rows made by ``shared_rows``, all in the same passes."""
     size = 1 + sum(widths)
-    together = max(1, CURVATURE_BYTES // (8 * size * size))
-    if len(fits) > together:
-        return [f for i in range(0, len(fits), together)
-                for f in newton_fits(encoded, fits[i:i + together], widths, tol, steps)]
     whole = {(f.c, f.without): Fit(f.c, without=f.without) for f in fits if f.held_out is not None}
     for f in [*whole.values(), *fits]:
         f.start(widths)
     if len(whole) < len(fits):
-        descend(encoded, list(whole.values()), size, NEAR, steps)
+        descend(rows, left_out, list(whole.values()), size, NEAR, steps)
         for f in fits:
             if f.held_out is not None:
                 f.beta = whole[f.c, f.without].beta.copy()
-    return descend(encoded, fits, size, tol, steps)
+    descend(rows, left_out, fits, size, tol, steps)
 
 
-def descend(encoded: DataFrame, fits: list[Fit], size: int, tol: float, steps: int) -> list[Fit]:
+def descend(shared: DataFrame, left_out: list[int | None], fits: list[Fit], size: int, tol: float, steps: int) -> None:
     """Take shared passes over the rows until each of the started ``fits`` moves less than ``tol``."""
     def sums(batches):
         beta = np.stack([f.beta for _, f in open_fits], axis=1)
-        held_out = np.array([np.nan if f.held_out is None else f.held_out for _, f in open_fits])
+        own = [left_out.index(f.held_out) for _, f in open_fits]
         loss, slopes = np.zeros(len(open_fits)), np.zeros(beta.shape)
         curves = {at: np.zeros((size, size)) for at, (_, f) in enumerate(open_fits) if f.curved}
         rows = max(1, ONE_HOT_CELLS // size)
         for part in (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows)):
-            slots, y, weight, fold = rows_of(part)
-            y = y[:, None]
+            slots, weights, ones = (matrix_of(part, c) for c in ("slots", "weights", "ones"))
             one_hot = np.zeros((len(slots), size))
             one_hot[np.arange(len(slots))[:, None], slots] = 1.0
-            used = np.where(fold[:, None] == held_out, 0.0, weight[:, None])
+            used, of_one = weights[:, own], ones[:, own]
             score = one_hot @ beta
             odds = np.exp(-np.abs(score))
             p = np.where(score > 0, 1.0, odds) / (1 + odds)
-            loss += (used * (np.maximum(score, 0) + np.log1p(odds) - y * score)).sum(axis=0)
-            slopes += one_hot.T @ (used * (p - y))
+            # All parts of the loss are positive, so none is lost in the rounding of another.
+            loss += (used * np.log1p(odds) + np.where(score > 0, used - of_one, of_one) * np.abs(score)).sum(axis=0)
+            slopes += one_hot.T @ (used * p - of_one)
             for at, total in curves.items():
                 root = one_hot * np.sqrt(used[:, at] * p[:, at] * (1 - p[:, at]))[:, None]
                 total += root.T @ root
@@ -296,14 +324,13 @@ def descend(encoded: DataFrame, fits: list[Fit], size: int, tol: float, steps: i
     for _ in range(steps):
         open_fits = [(i, f) for i, f in enumerate(fits) if not f.done]
         if not open_fits:
-            return fits
+            return
         # One row per fit comes back, however many rows and tasks there are.
-        for r in encoded.mapInArrow(sums, schema).groupBy("fit").applyInArrow(add, schema).collect():
+        for r in shared.mapInArrow(sums, schema).groupBy("fit").applyInArrow(add, schema).collect():
             found = np.frombuffer(r.sums)
             fits[r.fit].advance(r.loss, found[:size], found[size:].reshape(size, size) if len(found) > size else None, tol)
-    if all(f.done for f in fits):
-        return fits
-    raise NotConverged(f"{sum(not f.done for f in fits)} of {len(fits)} fits still move after {steps} steps")
+    if not all(f.done for f in fits):
+        raise NotConverged(f"{sum(not f.done for f in fits)} of {len(fits)} fits still move after {steps} steps")
 
 
 def held_out_accuracy(encoded: DataFrame, fits: list[Fit]) -> list[float]:

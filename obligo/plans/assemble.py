@@ -49,10 +49,10 @@ def prepare_inputs(sources: dict[str, DataFrame], keep: Callable[[DataFrame], Da
     """Clean and reduce the sources.
 
     ``keep`` may store each result; the latest payments then come from the stored
-    monthly ones.  Active payments are a filter over their source and are not stored.
+    monthly ones, which have only the columns that the frames use.  Active payments are a filter over their source and are not stored.
     """
     active = P.active_payments(sources["payment_months"])
-    monthly = keep(P.monthly_payments(active))
+    monthly = keep(P.monthly_payments(active).select(*P.LATEST_PAYMENT_COLUMNS))
     return Cleaned(
         latest_label=keep(P.latest_label(P.clean_labelled(sources["labelled_months"]))),
         active_payments=active,

@@ -17,7 +17,7 @@ from obligo.operators.model import (Fit, OneHotLogistic, as_table, binary_f1, co
                                     held_out_accuracy, held_out_loss, level_counts, level_lists, newton_fits)
 from obligo.operators.sampling import exact_split, fold_column, split_condition
 from obligo.plans.assemble import FEATURES, ID, LABEL
-from obligo.session import checkpoint_dir, written
+from obligo.session import written
 
 # Ten regularisation strengths, log-spaced from 1e-4 to 1e4.
 C_GRID = [10 ** (-4 + 8 * k / 9) for k in range(10)]
@@ -35,8 +35,7 @@ def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) ->
     """Write ``df`` to the shared checkpoint folder (cutting its lineage, so a
     lost executor recomputes from stored data), with a partition count sized
     to its row count, and keep it cached until ``unpersist``."""
-    checkpoint_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    stored = written(df)
     rows = stored.count()
     spread = min(df.sparkSession.sparkContext.defaultParallelism, -(-rows // 1000))
     return stored.repartition(max(1, spread, -(-rows // rows_per_partition))).persist(StorageLevel.MEMORY_AND_DISK)
@@ -156,7 +155,9 @@ def train_and_evaluate(training: DataFrame, cs: list[float] = C_GRID, by_obligat
     instead, stratified by their label, so no test obligation is seen in
     fitting and test F1 measures scoring of unseen obligations.
     """
-    weighted = materialize(collapsed_rows(assign(training, by_obligation), ["split", "fold"]))
+    # IDs are nearly all different and long, so they are stored only if they are drawn.
+    drawn = training if by_obligation else training.drop(ID)
+    weighted = materialize(collapsed_rows(assign(drawn, by_obligation), ["split", "fold"]))
     train = weighted.where(F.col("split") == "train")
     cv = search(train, cs)
     model = fit(train, best_strength(cv))

@@ -271,3 +271,10 @@ def test_obligation_split_evaluation_reports_both_sides(spark, tiny):
     assert set(rows) == {"train", "test"}
     assert rows["train"].n_rows + rows["test"].n_rows == training_features(spark, tiny).count()
     assert all(0.0 <= r.f1 <= 1.0 for r in rows.values())
+
+
+def test_rows_that_differ_in_label_and_fold_are_read_as_one(spark):
+    rows = spark.createDataFrame([([0, 2], 1, 2.0, 0), ([0, 2], 0, 3.0, 1), ([0, 2], 1, 5.0, 1), ([1, 2], 0, 7.0, 0)],
+                                 "slots array<int>, label int, weight double, fold int")
+    found = {tuple(r.slots): (r.weights, r.ones) for r in model_operator.shared_rows(rows, [None, 0, 1]).collect()}
+    assert found == {(0, 2): ([10.0, 8.0, 2.0], [7.0, 5.0, 2.0]), (1, 2): ([7.0, 0.0, 7.0], [0.0, 0.0, 0.0])}
